@@ -34,7 +34,7 @@ def sparse_columns(df: DataFrame, max_null_share: float = config.SPARSE_NULL_SHA
     return nc.select(
         "column_name", "position", F.col("nulls").alias("null_count"), "rows",
         (F.col("nulls") / F.col("rows")).alias("null_share"),
-        ~(F.col("nulls") > F.col("rows") * F.lit(max_null_share)).alias("kept"))
+        (~(F.col("nulls") > F.col("rows") * F.lit(max_null_share))).alias("kept"))
 
 
 def kept_columns(df: DataFrame, max_null_share: float = config.SPARSE_NULL_SHARE) -> list[str]:
