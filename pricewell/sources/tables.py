@@ -28,3 +28,18 @@ def store_item_train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_item_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "store_item_test")
+
+
+def is_folder(path: str) -> bool:
+    from pyarrow import fs
+    p = path.removeprefix("file:")
+    filesystem, root = fs.FileSystem.from_uri(p) if "://" in p else (fs.LocalFileSystem(), p)
+    return filesystem.get_file_info(root).type == fs.FileType.Directory
+
+
+def table_stream_source(data_dir: str, name: str) -> tuple[str, str]:
+    """(folder, file pattern) that a file stream reads to receive one table's files."""
+    path = table_path(data_dir, name)
+    if is_folder(path):
+        return path, "*.parquet"
+    return data_dir.rstrip("/"), f"{name}.parquet"
