@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import math
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -49,7 +50,7 @@ def make_estimator(name: str, seed: int):
     if name == "random_forest":
         return RandomForestRegressor(numTrees=20, maxDepth=8, subsamplingRate=0.8, seed=seed, **common)
     if name == "gbt":
-        return GBTRegressor(maxIter=20, maxDepth=5, stepSize=0.2, seed=seed, **common)
+        return GBTRegressor(maxIter=15, maxDepth=5, stepSize=0.25, seed=seed, **common)
     raise ValueError(f"unknown candidate {name!r}")
 
 
@@ -70,10 +71,13 @@ class GroupMean:
 
     @classmethod
     def fit(cls, rows: DataFrame, key: str, label: str = LABEL) -> "GroupMean":
-        means = rows.groupBy(F.col(key).alias("_gkey")).agg(F.avg(label).alias("_gmean")).persist()
-        stats = means.agg(F.count(F.lit(1)).alias("g")).first()
-        overall = rows.agg(F.avg(label).alias("m")).first()["m"]
-        return cls(key, means, int(stats["g"]), overall)
+        """Group means and the overall mean from one rollup pass over `rows`."""
+        agg = (rows.rollup(F.col(key).alias("_gkey"))
+                   .agg(F.avg(label).alias("_gmean"), F.grouping_id().alias("_all")).persist())
+        stats = agg.agg(F.count_if(F.col("_all") == 0).alias("g"),
+                        F.max(F.when(F.col("_all") == 1, F.col("_gmean"))).alias("m")).first()
+        means = agg.where(F.col("_all") == 0).select("_gkey", "_gmean")
+        return cls(key, means, int(stats["g"]), stats["m"])
 
     def apply(self, df: DataFrame, out: str) -> DataFrame:
         means = F.broadcast(self.means) if self.groups <= BROADCAST_MAX_GROUPS else self.means
@@ -132,18 +136,22 @@ class Predictor:
 
     # ------------------------------------------------------- persistence
     def save(self, path: str) -> str:
+        """Write stages, models, group means and metadata; the parts are written concurrently."""
         spark = self.group_mean.means.sparkSession
-        self.feature_model.write().overwrite().save(f"{path}/features")
-        for name, model in self.models.items():
-            model.write().overwrite().save(f"{path}/models/{name}")
-        self.group_mean.means.write.mode("overwrite").parquet(f"{path}/group_mean")
         meta = {"inputs": self.inputs, "spec": self.spec.to_json(), "models": list(self.models),
                 "weights": self.weights, "chosen": self.chosen, "id_col": self.id_col,
                 "kept_columns": self.kept_columns, "holdout": self.holdout,
                 "group_key": self.group_mean.key, "groups": self.group_mean.groups,
                 "overall": self.group_mean.overall}
-        spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1) \
-             .write.mode("overwrite").text(f"{path}/meta")
+        parts = [lambda: self.feature_model.write().overwrite().save(f"{path}/features"),
+                 lambda: self.group_mean.means.write.mode("overwrite").parquet(f"{path}/group_mean"),
+                 lambda: spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1)
+                              .write.mode("overwrite").text(f"{path}/meta")]
+        parts += [(lambda n=n, m=m: m.write().overwrite().save(f"{path}/models/{n}"))
+                  for n, m in self.models.items()]
+        with ThreadPoolExecutor(max_workers=len(parts)) as pool:
+            for f in [pool.submit(p) for p in parts]:
+                f.result()
         return path
 
     @classmethod

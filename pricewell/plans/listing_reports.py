@@ -397,3 +397,27 @@ EXPAND_SALE_DATE_SQL = (
     "isodow(d)::INTEGER AS weekday, dayofyear(d)::INTEGER AS day_of_year, "
     "(d - DATE '1970-01-01')::INTEGER AS days_since_epoch "
     f"FROM (SELECT id, {R.sale_date('sold_on')} AS d FROM house_listings)")
+
+
+def _row_audit_sql() -> str:
+    lab_b = f"coalesce({R.label(R.money('sold_price'), 1.0)} BETWEEN 4 AND 8, false)"
+    lab_e = f"coalesce({R.label(R.money('sold_price'), 0.0)} BETWEEN 4 AND 8, false)"
+    d = R.sale_date("sold_on")
+    b_train = f"coalesce({d} >= DATE '2021-01-01' AND {d} < DATE '2021-02-15', false)"
+    e_train = f"coalesce({d} >= DATE '2020-06-01' AND {d} < DATE '2021-02-15', false)"
+    test = f"coalesce({d} >= DATE '2021-02-15' AND {d} < DATE '2021-03-01', false)"
+    keep = f"NOT {R.lot_outlier('lot_size')}"
+    kept = " + ".join(f"CASE WHEN count_if({c} IS NULL) > 0.3 * count(*) THEN 0 ELSE 1 END" for c in R.RAW_COLUMNS)
+    stages = [("baseline", "raw", "true", str(len(R.RAW_COLUMNS))), ("baseline", "selected", "true", "6"),
+              ("baseline", "price_filtered", lab_b, "6"), ("baseline", "train", f"{lab_b} AND {b_train}", "6"),
+              ("baseline", "test", f"{lab_b} AND {test}", "6"), ("enriched", "raw", "true", str(len(R.RAW_COLUMNS))),
+              ("enriched", "pruned", "true", f"({kept})"), ("enriched", "outliers_removed", keep, f"({kept})"),
+              ("enriched", "selected", keep, "10"), ("enriched", "price_filtered", f"{keep} AND {lab_e}", "10"),
+              ("enriched", "train", f"{keep} AND {lab_e} AND {e_train}", "10"),
+              ("enriched", "test", f"{keep} AND {lab_e} AND {test}", "10")]
+    return " UNION ALL ".join(
+        f"SELECT '{j}' AS job, '{s}' AS stage, count_if({p})::BIGINT AS rows, ({c})::INTEGER AS columns "
+        f"FROM house_listings" for j, s, p, c in stages)
+
+
+ROW_AUDIT_SQL = _row_audit_sql()

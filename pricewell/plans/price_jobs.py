@@ -12,12 +12,14 @@ saved predictor instead of fitting again.
 
 from __future__ import annotations
 
+import threading
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewell import config, storage
+from pricewell.functions import text
 from pricewell.models import importance
 from pricewell.models.predictor import ENSEMBLE, GROUP_MEAN, LABEL, Predictor, fit_predictor, rmse_by_model
 from pricewell.operators import listings, profile
@@ -46,21 +48,27 @@ class JobRun:
         return Predictor.load(spark, f"{self.folder}/predictor")
 
     def split_rows(self, spark: SparkSession, split: str) -> DataFrame:
-        return spark.read.parquet(f"{self.folder}/{split}")
+        return spark.read.parquet(f"{self.folder}/rows/split={split}")
 
 
 _RUNS: dict[tuple, JobRun] = {}
 
 
-def _job_input(raw: DataFrame, job: config.PriceJob) -> tuple[DataFrame, list[str] | None]:
+def _job_input(raw: DataFrame, job: config.PriceJob) -> tuple[DataFrame, list[str] | None, int | None]:
+    """Pruned raw table, kept column list and outlier count, from one aggregation pass."""
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    aggs += [F.count_if(F.col(f"`{c}`").isNull()).alias(f"_n{i}") for i, c in enumerate(raw.columns)]
+    aggs.append(F.count_if(listings.lot_outlier(text.area_sqft("lot_size"))).alias("_outliers"))
+    stats = raw.agg(*aggs).first()
     kept = None
     if job.prune_sparse:
-        kept = profile.kept_columns(raw)
+        limit = stats["_rows"] * config.SPARSE_NULL_SHARE
+        kept = [c for i, c in enumerate(raw.columns) if not stats[f"_n{i}"] > limit]
         missing = [c for c in job.inputs if c not in kept]
         if missing:
             raise ValueError(f"inputs {missing} were dropped as too sparse; the {job.name} job cannot run")
         raw = raw.select(*kept)
-    return raw, kept
+    return raw, kept, (int(stats["_outliers"]) if job.drop_lot_outliers else None)
 
 
 def run_job(spark: SparkSession, data_dir: str, job: config.PriceJob, refit: bool = False) -> JobRun:
@@ -70,32 +78,40 @@ def run_job(spark: SparkSession, data_dir: str, job: config.PriceJob, refit: boo
         return _RUNS[key]
     raw = tables.listings(spark, data_dir)
     folder = storage.run_folder(spark, f"{job.name}_price_model")
-    pruned, kept = _job_input(raw, job)
-    outliers = None
-    if job.drop_lot_outliers:
-        outliers = listings.flag_lot_outliers(pruned).agg(F.count_if("is_outlier")).first()[0]
+    pruned, kept, outliers = _job_input(raw, job)
     rows = listings.job_rows(pruned, job)
     keep_cols = ["id", LABEL, "split", "region"] + [c for c in job.inputs if c not in ("id",)]
     if "type" not in keep_cols:
         keep_cols.append("type")
     rows = rows.select(*dict.fromkeys(keep_cols))
-    for split in ("train", "test"):
-        storage.write_table(rows.where(F.col("split") == split).drop("split"), f"{folder}/{split}")
-    train = spark.read.parquet(f"{folder}/train")
-    test = spark.read.parquet(f"{folder}/test")
+    rows.write.mode("overwrite").partitionBy("split").parquet(f"{folder}/rows")
+    train = _split(spark, folder, "train", rows.schema)
+    test = _split(spark, folder, "test", rows.schema)
     report = fit_predictor(train, list(job.inputs), kept_columns=kept)
     predictor = report.predictor
-    predictor.save(f"{folder}/predictor")
+    saving = threading.Thread(target=predictor.save, args=(f"{folder}/predictor",))
+    saving.start()
     names = predictor.candidate_names() + [ENSEMBLE]
     scored = predictor.predict_all(test, keep=[LABEL])
     test_rows, test_rmse = rmse_by_model(scored, names)
-    run = JobRun(job, folder, kept, train.count(), test_rows, report.fit_rows, report.holdout_rows,
-                 report.holdout_rmse, test_rmse, predictor.weights, predictor.chosen, outliers, predictor)
+    run = JobRun(job, folder, kept, report.fit_rows + report.holdout_rows, test_rows, report.fit_rows,
+                 report.holdout_rows, report.holdout_rmse, test_rmse, predictor.weights, predictor.chosen,
+                 outliers, predictor)
     leaderboard_frame(spark, run).write.mode("overwrite").parquet(f"{folder}/leaderboard")
+    saving.join()
     _RUNS[key] = run
     return run
 
 
+def _split(spark: SparkSession, folder: str, split: str, schema) -> DataFrame:
+    path = f"{folder}/rows/split={split}"
+    if tables.is_folder(path):
+        return spark.read.parquet(path)
+    fields = [f for f in schema.fields if f.name != "split"]
+    from pyspark.sql.types import StructType
+    return spark.createDataFrame([], StructType(fields))
+
+
 def _ranked(metric: dict) -> dict[str, int]:
     order = sorted(metric, key=lambda m: (metric[m] is None, metric[m] if metric[m] is not None else 0.0, m))
     return {m: i + 1 for i, m in enumerate(order)}
@@ -212,7 +228,7 @@ def auto_features_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kinds inferred from the raw columns of the enriched training rows, with kept levels."""
     from pricewell.models.features import infer_kinds, learn_spec
     raw = tables.listings(spark, data_dir)
-    pruned, _ = _job_input(raw, config.ENRICHED)
+    pruned, _, _ = _job_input(raw, config.ENRICHED)
     train = listings.job_rows(pruned, config.ENRICHED).where(F.col("split") == "train")
     inputs = [c for c in pruned.columns if c not in ("id", "sold_price")]
     spec = learn_spec(train, inputs)

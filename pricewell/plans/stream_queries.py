@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricewell import config, storage
 from pricewell.plans import price_jobs
+from pricewell.plans import sql_rules as R
 from pricewell.sources import tables
 from pricewell.streaming import jobs, snapshots
 
@@ -46,3 +47,9 @@ def stream_store_item_daily_totals_table(spark: SparkSession, data_dir: str) ->
     run = storage.run_folder(spark, "stream_store_item_daily_totals")
     jobs.daily_totals_stream(_stream(spark, data_dir, "store_item_train"), f"{run}/result", f"{run}/_checkpoint")
     return snapshots.latest(spark, f"{run}/result")
+
+
+WEEKLY_SALES_BY_REGION_SQL = (
+    "SELECT CAST(date_trunc('week', d) AS DATE) AS week, region, count(*)::BIGINT AS sales, avg(label) AS mean_label "
+    f"FROM (SELECT region, {R.sale_date('sold_on')} AS d, {R.label(R.money('sold_price'), 0.0)} AS label "
+    "FROM house_listings) WHERE label BETWEEN 4 AND 8 AND d IS NOT NULL GROUP BY ALL")

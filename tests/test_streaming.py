@@ -12,10 +12,7 @@ from pricewell.streaming import jobs, snapshots
 
 from conftest import assert_same_rows, duck, rows_of_spark
 
-WEEKLY_SQL = (
-    "SELECT CAST(date_trunc('week', d) AS DATE) AS week, region, count(*)::BIGINT AS sales, avg(label) AS mean_label "
-    "FROM (SELECT region, " + L.R.sale_date("sold_on") + " AS d, " + L.R.label(L.R.money("sold_price"), 0.0)
-    + " AS label FROM house_listings) WHERE label BETWEEN 4 AND 8 AND d IS NOT NULL GROUP BY ALL")
+WEEKLY_SQL = Q.WEEKLY_SALES_BY_REGION_SQL
 
 
 def test_clean_stream_matches_batch(spark, data_dir):
