@@ -221,6 +221,9 @@ def fit_predictor(train: DataFrame, inputs: list[str], id_col: str = "id", group
     ranked = sorted((v, k) for k, v in rmse.items() if v is not None)
     predictor.chosen = ranked[0][1] if ranked else GROUP_MEAN
     predictor.holdout = {"rows": holdout_rows, "rmse": rmse}
+    # The group-mean yardstick is exact and cheap: after selection it is refitted on
+    # every training row, so its test error is the plain per-group training mean's.
+    predictor.group_mean = GroupMean.fit(rows.select(group_key, LABEL), group_key)
     assembled.unpersist()
     rows.unpersist()
     return FitReport(predictor, fit_rows, holdout_rows, rmse, selection)
