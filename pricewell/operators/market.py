@@ -1,7 +1,9 @@
 """Market statistics over cleaned listings: price per area, indexes, ratios, growth.
 
-Each report is one grouped aggregation with partial (map-side) aggregation,
-after the exact-repeat removal the reports are defined on.
+Each report is a grouped aggregation with partial (map-side) aggregation,
+after the exact-repeat removal the reports are defined on. Medians use the
+two-pass exact selection of `operators.quantiles`, so a city holding a large
+share of all rows never lands whole in one task.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from pyspark.sql.window import Window
 from pricewell import config
 from pricewell.functions import text
 from pricewell.operators import listings
+from pricewell.operators.quantiles import exact_quantiles
 
 PRICE_LO, PRICE_HI = 10 ** config.LABEL_RANGE[0], 10 ** config.LABEL_RANGE[1]
 
@@ -24,20 +27,19 @@ def price_per_sqft(raw: DataFrame) -> DataFrame:
     ppsf = (rows.select("region", "type", price.alias("price"), area.alias("area"))
                 .where(F.col("price").between(PRICE_LO, PRICE_HI) & (F.col("area") > 0))
                 .select("region", "type", (F.col("price") / F.col("area")).alias("ppsf")))
-    return ppsf.groupBy("region", "type").agg(
-        F.count(F.lit(1)).alias("rows"), F.avg("ppsf").alias("mean_ppsf"),
-        F.median("ppsf").alias("median_ppsf"))
+    return exact_quantiles(ppsf, ["region", "type"], "ppsf", [0.5], names=["median_ppsf"],
+                           value_aggs={"mean_ppsf": F.avg}).select(
+        "region", "type", F.col("n").alias("rows"), "mean_ppsf", "median_ppsf")
 
 
 def monthly_price_index(raw: DataFrame) -> DataFrame:
     rows = listings.distinct_rows(raw, ["type", "sold_price", "sold_on"])
     labelled = listings.with_price_label(rows, config.ENRICHED.label_offset)
     month = F.trunc(text.sale_date("sold_on"), "month")
-    return (labelled.select(month.alias("month"), "type", "label")
-                    .where(F.col("month").isNotNull())
-                    .groupBy("month", "type")
-                    .agg(F.count(F.lit(1)).alias("sales"), F.median("label").alias("median_label"),
-                         F.avg("label").alias("mean_label")))
+    rows = labelled.select(month.alias("month"), "type", "label").where(F.col("month").isNotNull())
+    return exact_quantiles(rows, ["month", "type"], "label", [0.5], names=["median_label"],
+                           value_aggs={"mean_label": F.avg}).select(
+        "month", "type", F.col("n").alias("sales"), "median_label", "mean_label")
 
 
 def region_price_quantiles(raw: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -95,6 +97,6 @@ def repeat_sale_appreciation(raw: DataFrame) -> DataFrame:
     r = r.withColumn("days", F.datediff("d1", "d0")).where(
         (F.col("p1") > 0) & (F.col("p0") > 0) & (F.col("days") >= 365))
     g = F.pow(F.col("p1") / F.col("p0"), F.lit(365.25) / F.col("days")) - 1
-    return r.select("region", g.alias("growth")).groupBy("region").agg(
-        F.count(F.lit(1)).alias("rows"), F.avg("growth").alias("mean_growth"),
-        F.median("growth").alias("median_growth"))
+    return exact_quantiles(r.select("region", g.alias("growth")), ["region"], "growth", [0.5],
+                           names=["median_growth"], value_aggs={"mean_growth": F.avg}).select(
+        "region", F.col("n").alias("rows"), "mean_growth", "median_growth")

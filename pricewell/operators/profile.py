@@ -82,25 +82,29 @@ def describe_numeric(df: DataFrame, cols: list[str] | None = None, exact: bool =
     """count, mean, std (n-1), min, q1, median, q3, max per numeric column.
 
     `exact=True` interpolates quartiles between order statistics (position
-    p(n-1)); `exact=False` uses the bounded-memory quantile sketch, for very
-    large tables, with rank error about 1/accuracy.
+    p(n-1)) with the two-pass exact selection of `operators.quantiles`;
+    `exact=False` uses the bounded-memory quantile sketch alone, with rank
+    error about 1/accuracy. Both start from one unpivot of the columns.
     """
+    from pricewell.operators.quantiles import exact_quantiles
     cols = cols or numeric_columns(df)
+    cells = [F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("double").alias("v")) for c in cols]
+    long = df.select(F.inline(F.array(*cells)))
+    stats = {"mean": F.avg, "std": F.stddev_samp, "min": F.min, "max": F.max}
+    names = ["q1", "median", "q3"]
     ps = [0.25, 0.5, 0.75]
-    aggs, entries = [], []
-    for i, c in enumerate(cols):
-        x = F.col(f"`{c}`").cast("double")
-        x = F.nanvl(x, F.lit(None).cast("double"))
-        q = (F.percentile(x, F.array(*[F.lit(p) for p in ps])) if exact
-             else F.percentile_approx(x, ps, accuracy).cast("array<double>"))
-        aggs += [F.count(x).alias(f"c{i}"), F.avg(x).alias(f"m{i}"), F.stddev_samp(x).alias(f"s{i}"),
-                 F.min(x).alias(f"lo{i}"), q.alias(f"q{i}"), F.max(x).alias(f"hi{i}")]
-        entries.append(F.struct(
-            F.lit(c).alias("column_name"), F.col(f"c{i}").alias("count"),
-            F.col(f"m{i}").alias("mean"), F.col(f"s{i}").alias("std"), F.col(f"lo{i}").alias("min"),
-            F.col(f"q{i}")[0].alias("q1"), F.col(f"q{i}")[1].alias("median"),
-            F.col(f"q{i}")[2].alias("q3"), F.col(f"hi{i}").alias("max")))
-    return _per_column(df, aggs, entries)
+    if exact:
+        q = exact_quantiles(long, ["column_name"], "v", ps, names=names, value_aggs=stats, accuracy=accuracy)
+    else:
+        x = F.nanvl(F.col("v"), F.lit(None).cast("double"))
+        q = long.groupBy("column_name").agg(
+            F.count(x).alias("n"), *[fn(x).alias(k) for k, fn in stats.items()],
+            F.percentile_approx(x, ps, accuracy).cast("array<double>").alias("_q")).select(
+            "column_name", "n", *stats, *[F.col("_q")[i].alias(nm) for i, nm in enumerate(names)])
+    all_cols = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    return all_cols.join(q, "column_name", "left").select(
+        "column_name", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("count"),
+        "mean", "std", "min", "q1", "median", "q3", "max")
 
 
 def distinct_estimates(df: DataFrame, rsd: float = 0.01) -> DataFrame:

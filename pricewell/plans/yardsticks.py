@@ -175,18 +175,22 @@ _IMPUTED = {"listed_price": text.money, "annual_tax_amount": text.money,
 
 def impute_medians_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lower-middle median of each numeric feature over training rows, and the nulls it fills."""
+    from pricewell.operators.quantiles import exact_quantiles
     rows = _job(spark, data_dir, config.ENRICHED)
     vals = rows.select("split", *[fn(name).cast("double").alias(name) for name, fn in _IMPUTED.items()])
     train = F.col("split") == "train"
     aggs, entries = [F.count_if(train).alias("_n")], []
     for i, c in enumerate(_IMPUTED):
         aggs += [F.count_if(train & F.col(c).isNull()).alias(f"tn{i}"),
-                 F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY CASE WHEN split = 'train' THEN {c} END)").alias(f"m{i}"),
                  F.count_if((F.col("split") == "test") & F.col(c).isNull()).alias(f"xn{i}")]
         entries.append(F.struct(F.lit(c).alias("feature"), F.col("_n").alias("train_rows"),
-                                F.col(f"tn{i}").alias("train_nulls"), F.col(f"m{i}").cast("double").alias("median"),
-                                F.col(f"xn{i}").alias("test_nulls")))
-    return vals.agg(*aggs).select(F.inline(F.array(*entries)))
+                                F.col(f"tn{i}").alias("train_nulls"), F.col(f"xn{i}").alias("test_nulls")))
+    counts = vals.agg(*aggs).select(F.inline(F.array(*entries)))
+    cells = [F.struct(F.lit(c).alias("feature"), F.col(c).alias("v")) for c in _IMPUTED]
+    long = vals.where(train).select(F.inline(F.array(*cells)))
+    med = exact_quantiles(long, ["feature"], "v", [0.5], discrete=True, names=["median"])
+    return counts.join(med.select("feature", "median"), "feature", "left").select(
+        "feature", "train_rows", "train_nulls", "median", "test_nulls")
 
 
 _IMPUTED_SQL = {"listed_price": R.money("listed_price"), "annual_tax_amount": R.money("annual_tax_amount"),
