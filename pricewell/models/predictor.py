@@ -22,6 +22,7 @@ from pyspark.ml.regression import (DecisionTreeRegressionModel, DecisionTreeRegr
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricewell.functions import metrics
 from pricewell.models import blend
 from pricewell.models.features import FeatureSpec, feature_stages, learn_spec, prepare
 
@@ -177,7 +178,7 @@ class FitReport:
 def rmse_by_model(scored: DataFrame, names: list[str], label: str = LABEL) -> tuple[int, dict]:
     """Row count and RMSE of every `pred_<name>` column, in one aggregation."""
     aggs = [F.count(F.lit(1)).alias("_n")]
-    aggs += [F.sqrt(F.avg(F.pow(F.col(f"pred_{n}") - F.col(label), 2))).alias(n) for n in names]
+    aggs += [metrics.rmse(F.col(f"pred_{n}"), F.col(label)).alias(n) for n in names]
     row = scored.agg(*aggs).first()
     return int(row["_n"]), {n: row[n] for n in names}
 

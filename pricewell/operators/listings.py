@@ -43,6 +43,25 @@ def clean_listings(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+def clean_inputs(df: DataFrame, inputs, keep=("id",)) -> DataFrame:
+    """Typed values of the given raw columns by their role (money, area, date, count, text)."""
+    cols = [F.col(k) for k in keep]
+    for c in inputs:
+        if c in config.ALL_MONEY_COLUMNS:
+            cols.append(text.money(c).alias(c))
+        elif c in config.AREA_COLUMNS:
+            cols.append(text.area_sqft(c).alias(config.AREA_COLUMNS[c]))
+        elif c == "sold_on":
+            cols.append(text.sale_date(c).alias(c))
+        elif c in config.ISO_DATE_COLUMNS:
+            cols.append(text.iso_date(c).alias(c))
+        elif c in config.COUNT_COLUMNS:
+            cols.append(text.whole_number(c).alias(c))
+        else:
+            cols.append(F.col(c))
+    return df.select(*cols)
+
+
 def _rules(columns) -> list[tuple[str, Column, Column]]:
     """(raw column, is-blank test, parsed value) for every checked column present."""
     out = []

@@ -85,6 +85,9 @@ def run_job(spark: SparkSession, data_dir: str, job: config.PriceJob, refit: boo
         keep_cols.append("type")
     rows = rows.select(*dict.fromkeys(keep_cols))
     rows.write.mode("overwrite").partitionBy("split").parquet(f"{folder}/rows")
+    staged = spark.read.parquet(f"{folder}/rows")
+    listings.clean_inputs(staged, job.inputs, keep=("id", "split", LABEL)) \
+        .write.mode("overwrite").partitionBy("split").parquet(f"{folder}/clean")
     train = _split(spark, folder, "train", rows.schema)
     test = _split(spark, folder, "test", rows.schema)
     report = fit_predictor(train, list(job.inputs), kept_columns=kept)
@@ -98,11 +101,21 @@ def run_job(spark: SparkSession, data_dir: str, job: config.PriceJob, refit: boo
                  report.holdout_rows, report.holdout_rmse, test_rmse, predictor.weights, predictor.chosen,
                  outliers, predictor)
     leaderboard_frame(spark, run).write.mode("overwrite").parquet(f"{folder}/leaderboard")
+    job_report(spark, run).write.mode("overwrite").parquet(f"{folder}/report")
     saving.join()
     _RUNS[key] = run
     return run
 
 
+def job_report(spark: SparkSession, run: JobRun) -> DataFrame:
+    """One row: kept columns, outliers removed, split sizes and the chosen model's test error."""
+    return spark.createDataFrame(
+        [(run.job.name, run.kept_columns, run.outliers_removed, run.train_rows, run.test_rows, run.chosen,
+          run.test_rmse.get(run.chosen))],
+        "job string, kept_columns array<string>, outliers_removed bigint, train_rows bigint, test_rows bigint, "
+        "chosen string, chosen_test_rmse double")
+
+
 def _split(spark: SparkSession, folder: str, split: str, schema) -> DataFrame:
     path = f"{folder}/rows/split={split}"
     if tables.is_folder(path):

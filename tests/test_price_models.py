@@ -110,3 +110,14 @@ def test_permutation_keeps_each_column_multiset(spark):
             other = "x" if feat == "type" else "type"
             assert sorted(((r.id, r[other]) for r in got), key=repr) == sorted(
                 ((r.id, r[other]) for r in df.collect()), key=repr)
+
+
+def test_job_side_outputs(spark, sf):
+    from pricewell import config
+    run = P.run_job(spark, sf, config.ENRICHED)
+    rep = spark.read.parquet(f"{run.folder}/report").first()
+    assert "heating" not in rep.kept_columns and "lot_size" in rep.kept_columns
+    assert rep.outliers_removed > 0 and rep.chosen == run.chosen
+    clean = spark.read.parquet(f"{run.folder}/clean")
+    assert dict(clean.dtypes)["listed_price"] == "double" and dict(clean.dtypes)["lot_size_sqft"] == "double"
+    assert clean.count() == run.train_rows + run.test_rows
