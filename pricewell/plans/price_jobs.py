@@ -22,7 +22,7 @@ from pricewell import config, storage
 from pricewell.functions import text
 from pricewell.models import importance
 from pricewell.models.predictor import ENSEMBLE, GROUP_MEAN, LABEL, Predictor, fit_predictor, rmse_by_model
-from pricewell.operators import listings, profile
+from pricewell.operators import listings
 from pricewell.sources import tables
 
 LEADERBOARD_SCHEMA = "model string, train_rows bigint, test_rows bigint, test_rmse double, rank int, chosen boolean"
@@ -218,14 +218,23 @@ def score_new_listings_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def save_and_reload_predictor_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predictions of the in-memory predictor and of its saved copy, reloaded, on the test rows."""
+    """Predictions of the in-memory predictor and of its saved copy reloaded in a new session.
+
+    The new session shares only the cluster: it loads the predictor folder,
+    reads the staged test rows and writes its predictions, which the original
+    session then pairs row by row with its own.
+    """
     run = run_job(spark, data_dir, config.ENRICHED)
     fitted = run.fitted or run.predictor(spark)
-    reloaded = Predictor.load(spark, f"{run.folder}/predictor")
+    check = f"{run.folder}/reload_check/{storage.uuid.uuid4().hex}"
     keyed = storage.stage(run.split_rows(spark, "test").withColumn("_row", F.monotonically_increasing_id()),
-                          f"{run.folder}/reload_check/{storage.uuid.uuid4().hex}")
+                          f"{check}/rows")
+    fresh = spark.newSession()
+    reloaded = Predictor.load(fresh, f"{run.folder}/predictor")
+    reloaded.predict(fresh.read.parquet(f"{check}/rows"), keep=["_row"]) \
+        .select("_row", F.col("prediction").alias("after")).write.mode("overwrite").parquet(f"{check}/after")
     before = fitted.predict(keyed, keep=["_row"]).select("id", "_row", F.col("prediction").alias("before"))
-    after = reloaded.predict(keyed, keep=["_row"]).select("_row", F.col("prediction").alias("after"))
+    after = spark.read.parquet(f"{check}/after")
     return before.join(after, "_row").select("id", "before", "after")
 
 

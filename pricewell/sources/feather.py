@@ -56,7 +56,6 @@ class FeatherWriter(DataSourceArrowWriter):
         self.schema = schema
 
     def write(self, iterator):
-        import pyarrow as pa
         from pyarrow import ipc
         from pyspark import TaskContext
         ctx = TaskContext.get()

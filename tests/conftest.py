@@ -37,10 +37,7 @@ def spark():
 
 @pytest.fixture(scope="session", params=["sf0.01", "odd"])
 def data_dir(request):
-    path = os.path.join(data_root(), request.param)
-    if not os.path.isdir(path):
-        path = os.path.join(os.path.dirname(data_root().rstrip("/")), request.param)
-    return path
+    return os.path.join(data_root(), request.param)
 
 
 def duck(data_dir: str):
