@@ -203,10 +203,12 @@ def fit_predictor(train: DataFrame, inputs: list[str], id_col: str = "id", group
     assembled = feature_model.transform(prepared).select(id_col, LABEL, group_key, "_holdout", "features")
     assembled = assembled.persist(StorageLevel.MEMORY_AND_DISK)
     fit_vec = assembled.where(~F.col("_holdout"))
-    models = {}
-    for name in candidates:
-        models[name] = make_estimator(name, seed).fit(fit_vec)
-    group_mean = GroupMean.fit(fit.select(group_key, LABEL), group_key)
+    # Candidates are independent Spark jobs over the same cached rows: fit them concurrently.
+    with ThreadPoolExecutor(max_workers=len(candidates) + 1) as pool:
+        futures = {name: pool.submit(make_estimator(name, seed).fit, fit_vec) for name in candidates}
+        gm_future = pool.submit(GroupMean.fit, fit.select(group_key, LABEL), group_key)
+        models = {name: futures[name].result() for name in candidates}
+        group_mean = gm_future.result()
     predictor = Predictor(list(inputs), spec, feature_model, models, group_mean, {}, GROUP_MEAN,
                           id_col, kept_columns)
     names = predictor.candidate_names()
