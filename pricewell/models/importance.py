@@ -1,12 +1,12 @@
 """Permutation importance of raw input columns, computed as Spark jobs.
 
-For every repeat, rows are hashed into buckets of bounded size (one shuffle
-per repeat); inside a bucket each input column gets its own random order, and
-every row takes the value of the next row in that order, wrapping to the
-first. That is a permutation of each column's multiset of values. All
-(column, repeat) copies are scored by one prediction pass and one grouped
-aggregation, which also carries the unpermuted error of the same rows, so a
-column the model ignores gets exactly zero.
+Rows are hashed into buckets of bounded size (one shuffle); inside a bucket
+every repeat draws its own random order, and every row takes the values of
+the next row in that order, wrapping to the first. That is a permutation of
+each column's multiset of values. All (column, repeat) copies are scored by
+one prediction pass and one grouped aggregation, which also carries the
+unpermuted error of the same rows, so a column the model ignores gets
+exactly zero.
 """
 
 from __future__ import annotations
@@ -29,35 +29,30 @@ IMPORTANCE_SCHEMA = ("feature string, importance double, stddev double, p_value
 
 
 def permuted_copies(rows: DataFrame, columns: list[str], repeats: int, seed: int, n_rows: int) -> DataFrame:
-    """Union over repeats of rows with one column permuted, tagged `_feature` and `_repeat`.
+    """Rows copied once per (column, repeat) with that column permuted, tagged `_feature` and `_repeat`.
 
-    `rows` must carry a unique `_row` key.
+    `rows` must carry a unique `_row` key. One shuffle into buckets of bounded
+    size; per repeat one random order inside each bucket shifts a struct of
+    all permuted columns by one row (wrapping), and each copy takes only its
+    own column from that shift. All copies come out of a single projection.
     """
     buckets = max(1, math.ceil(n_rows / BUCKET_ROWS))
-    copies = []
+    d = rows.withColumn("_bucket", F.pmod(F.xxhash64(F.col("_row"), F.lit(seed)), F.lit(buckets)))
+    cell = F.struct(*[F.col(f"`{c}`").alias(f"v{i}") for i, c in enumerate(columns)])
+    shifted = []
+    for r in range(repeats):
+        order = F.xxhash64(F.col("_row"), F.lit(seed + 1), F.lit(r))
+        w = Window.partitionBy("_bucket").orderBy(order, F.col("_row"))
+        whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        shifted.append(F.coalesce(F.lead(cell, 1).over(w), F.first(cell).over(whole)).alias(f"_perm{r}"))
+    d = d.select("*", *shifted)
+    variants = []
     for r in range(repeats):
-        b = F.pmod(F.xxhash64(F.col("_row"), F.lit(seed), F.lit(r)), F.lit(buckets))
-        d = rows.withColumn("_bucket", b)
-        shifted = {}
-        for i, c in enumerate(columns):
-            order = F.xxhash64(F.col("_row"), F.lit(seed + 1), F.lit(r), F.lit(i))
-            w = Window.partitionBy("_bucket").orderBy(order, F.col("_row"))
-            whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-            cell = F.struct(F.col(f"`{c}`").alias("v"))
-            nxt = F.coalesce(F.lead(cell, 1).over(w), F.first(cell).over(whole))
-            shifted[c] = nxt["v"]
-        d = d.select("*", *[shifted[c].alias(f"_perm{i}") for i, c in enumerate(columns)])
-        variants = []
         for i, c in enumerate(columns):
-            fields = [F.lit(c).alias("_feature")]
-            fields += [(F.col(f"_perm{i}") if k == c else F.col(f"`{k}`")).alias(k)
-                       for k in rows.columns]
+            fields = [F.lit(c).alias("_feature"), F.lit(r).alias("_repeat")]
+            fields += [(F.col(f"_perm{r}.v{i}") if k == c else F.col(f"`{k}`")).alias(k) for k in rows.columns]
             variants.append(F.struct(*fields))
-        copies.append(d.select(F.inline(F.array(*variants))).withColumn("_repeat", F.lit(r)))
-    out = copies[0]
-    for c in copies[1:]:
-        out = out.unionByName(c)
-    return out
+    return d.select(F.inline(F.array(*variants)))
 
 
 def permutation_importance(predictor: Predictor, test: DataFrame, columns: list[str], repeats: int = 5,

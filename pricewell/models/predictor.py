@@ -158,10 +158,14 @@ class Predictor:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Predictor":
         meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
-        models = {n: _MODEL_CLASSES[n].load(f"{path}/models/{n}") for n in meta["models"]}
+        with ThreadPoolExecutor(max_workers=len(meta["models"]) + 1) as pool:
+            futures = {n: pool.submit(_MODEL_CLASSES[n].load, f"{path}/models/{n}") for n in meta["models"]}
+            stages = pool.submit(PipelineModel.load, f"{path}/features")
+            models = {n: futures[n].result() for n in meta["models"]}
+            feature_model = stages.result()
         means = spark.read.parquet(f"{path}/group_mean")
         gm = GroupMean(meta["group_key"], means, meta["groups"], meta["overall"])
-        return cls(meta["inputs"], FeatureSpec.from_json(meta["spec"]), PipelineModel.load(f"{path}/features"),
+        return cls(meta["inputs"], FeatureSpec.from_json(meta["spec"]), feature_model,
                    models, gm, meta["weights"], meta["chosen"], meta["id_col"], meta["kept_columns"],
                    meta["holdout"])
 
