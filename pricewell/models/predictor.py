@@ -144,11 +144,11 @@ class Predictor:
                 "kept_columns": self.kept_columns, "holdout": self.holdout,
                 "group_key": self.group_mean.key, "groups": self.group_mean.groups,
                 "overall": self.group_mean.overall}
-        parts = [lambda: self.feature_model.write().overwrite().save(f"{path}/features"),
-                 lambda: self.group_mean.means.write.mode("overwrite").parquet(f"{path}/group_mean"),
+        parts = [lambda: self.feature_model.write().save(f"{path}/features"),
+                 lambda: self.group_mean.means.write.parquet(f"{path}/group_mean"),
                  lambda: spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1)
-                              .write.mode("overwrite").text(f"{path}/meta")]
-        parts += [(lambda n=n, m=m: m.write().overwrite().save(f"{path}/models/{n}"))
+                              .write.text(f"{path}/meta")]
+        parts += [(lambda n=n, m=m: m.write().save(f"{path}/models/{n}"))
                   for n, m in self.models.items()]
         with ThreadPoolExecutor(max_workers=len(parts)) as pool:
             for f in [pool.submit(p) for p in parts]:

@@ -84,10 +84,10 @@ def run_job(spark: SparkSession, data_dir: str, job: config.PriceJob, refit: boo
     if "type" not in keep_cols:
         keep_cols.append("type")
     rows = rows.select(*dict.fromkeys(keep_cols))
-    rows.write.mode("overwrite").partitionBy("split").parquet(f"{folder}/rows")
+    rows.write.partitionBy("split").parquet(f"{folder}/rows")
     staged = spark.read.parquet(f"{folder}/rows")
     listings.clean_inputs(staged, job.inputs, keep=("id", "split", LABEL)) \
-        .write.mode("overwrite").partitionBy("split").parquet(f"{folder}/clean")
+        .write.partitionBy("split").parquet(f"{folder}/clean")
     train = _split(spark, folder, "train", rows.schema)
     test = _split(spark, folder, "test", rows.schema)
     report = fit_predictor(train, list(job.inputs), kept_columns=kept)
@@ -100,8 +100,8 @@ def run_job(spark: SparkSession, data_dir: str, job: config.PriceJob, refit: boo
     run = JobRun(job, folder, kept, report.fit_rows + report.holdout_rows, test_rows, report.fit_rows,
                  report.holdout_rows, report.holdout_rmse, test_rmse, predictor.weights, predictor.chosen,
                  outliers, predictor)
-    leaderboard_frame(spark, run).write.mode("overwrite").parquet(f"{folder}/leaderboard")
-    job_report(spark, run).write.mode("overwrite").parquet(f"{folder}/report")
+    leaderboard_frame(spark, run).write.parquet(f"{folder}/leaderboard")
+    job_report(spark, run).write.parquet(f"{folder}/report")
     saving.join()
     _RUNS[key] = run
     return run
@@ -232,7 +232,7 @@ def save_and_reload_predictor_table(spark: SparkSession, data_dir: str) -> DataF
     fresh = spark.newSession()
     reloaded = Predictor.load(fresh, f"{run.folder}/predictor")
     reloaded.predict(fresh.read.parquet(f"{check}/rows"), keep=["_row"]) \
-        .select("_row", F.col("prediction").alias("after")).write.mode("overwrite").parquet(f"{check}/after")
+        .select("_row", F.col("prediction").alias("after")).write.parquet(f"{check}/after")
     before = fitted.predict(keyed, keep=["_row"]).select("id", "_row", F.col("prediction").alias("before"))
     after = spark.read.parquet(f"{check}/after")
     return before.join(after, "_row").select("id", "before", "after")

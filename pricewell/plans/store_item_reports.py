@@ -117,7 +117,7 @@ def store_item_forecast_table(spark: SparkSession, data_dir: str) -> DataFrame:
     out = storage.run_folder(spark, "store_item_forecast")
     for name in ("level", "weekday", "month"):
         storage.write_table(model[name], f"{out}/model/{name}")
-    spark.createDataFrame([(model["growth"],)], "growth double").write.mode("overwrite").parquet(f"{out}/model/growth")
+    spark.createDataFrame([(model["growth"],)], "growth double").write.parquet(f"{out}/model/growth")
     saved = {n: spark.read.parquet(f"{out}/model/{n}") for n in ("level", "weekday", "month")}
     saved["growth"] = model["growth"]
     forecast = S.apply_seasonal_model(saved, tables.store_item_test(spark, data_dir), FORECAST_ORIGIN)

@@ -30,9 +30,9 @@ def read_csv_text(spark: SparkSession, path: str, tokens=NA_TOKENS) -> DataFrame
 
 
 def write_csv_text(df: DataFrame, path: str, null_token: str = "NA") -> str:
-    """Write a table as CSV with a header row: values quoted, quotes doubled, NULL as `null_token`."""
+    """Write a table as CSV files into a new folder: header row, values quoted, quotes doubled, NULL as `null_token`."""
     text = df.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in df.columns])
-    (text.write.mode("overwrite").option("header", True).option("quoteAll", True).option("escape", '"')
+    (text.write.option("header", True).option("quoteAll", True).option("escape", '"')
          .option("nullValue", null_token).option("ignoreLeadingWhiteSpace", False)
          .option("ignoreTrailingWhiteSpace", False).csv(path))
     return path

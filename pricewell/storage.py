@@ -42,8 +42,8 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return path
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> str:
-    """Write a DataFrame as Parquet and return its path."""
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
+    """Write a DataFrame as Parquet to a new path and return the path (an existing path is an error)."""
     df.write.mode(mode).parquet(path)
     return path
 
