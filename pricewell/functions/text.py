@@ -1,9 +1,10 @@
 """Column rules that turn scraped listing text into typed values.
 
 Every rule is a plain Spark column expression, so a whole cleaning step stays
-inside one whole-stage-codegen projection and never raises on dirty input:
-text that a rule cannot read becomes NULL, and the quarantine helpers below
-report which present values were lost that way.
+inside one whole-stage-codegen projection. By default no rule raises on dirty
+input: text that a rule cannot read becomes NULL, and the quarantine helpers
+report which present values were lost that way (`to_number` and the
+`errors='raise'` cleaners fail the job instead).
 """
 
 from __future__ import annotations
@@ -119,3 +120,34 @@ def outside(c, lo: float, hi: float) -> Column:
     """Null-safe 'value lies outside [lo, hi]': NULL and NaN give False."""
     v = nan_to_null(c)
     return F.coalesce((v < F.lit(lo)) | (v > F.lit(hi)), F.lit(False))
+
+
+def strip_pattern(c, regex: str) -> Column:
+    """Delete every match of `regex`; NULL stays NULL."""
+    return F.regexp_replace(_col(c), regex, "")
+
+
+def contains_text(c, needle: str) -> Column:
+    """Case-sensitive containment test; NULL text gives False."""
+    return F.coalesce(_col(c).contains(needle), F.lit(False))
+
+
+def to_number(c, errors: str = "coerce") -> Column:
+    """Plain-number text to double; `errors='raise'` fails the job on present, non-blank unreadable text."""
+    c = _col(c)
+    value = plain_number(c)
+    if errors == "raise":
+        bad = c.isNotNull() & ~is_blank(c) & value.isNull()
+        return F.when(bad, F.raise_error(F.concat(F.lit("unreadable number: "), c))).otherwise(value)
+    return value
+
+
+def scale_where(c, cond: Column, factor: float) -> Column:
+    """Multiply only the rows where `cond` holds."""
+    c = _col(c)
+    return F.when(F.coalesce(cond, F.lit(False)), c * F.lit(factor)).otherwise(c)
+
+
+def log_target(c, offset: float = 0.0) -> Column:
+    """log10(x + offset): NULL for NULL or non-positive arguments (base 10, not natural log)."""
+    return F.log10(_col(c) + F.lit(float(offset)))

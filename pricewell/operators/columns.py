@@ -113,3 +113,11 @@ def parse_timestamp(col: Column, formats: list[str]) -> Column:
     """First format that parses the trimmed text, as a zone-less timestamp; NULL if none does."""
     t = text.utrim(col)
     return F.coalesce(*[F.try_to_timestamp(t, F.lit(f)) for f in formats]).cast("timestamp_ntz")
+
+
+def stage_sizes(df: DataFrame, stages: dict[str, Column]) -> DataFrame:
+    """Rows passing each (cumulative) stage predicate, from one aggregation pass: stage, rows."""
+    aggs = [F.count_if(F.coalesce(p, F.lit(False))).alias(f"_s{i}") for i, p in enumerate(stages.values())]
+    entries = [F.struct(F.lit(name).alias("stage"), F.col(f"_s{i}").alias("rows"))
+               for i, name in enumerate(stages)]
+    return df.agg(*aggs).select(F.inline(F.array(*entries)))

@@ -159,8 +159,19 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(FeatherDataSource)
 
 
-def write_feather(df: DataFrame, path: str) -> str:
-    """Write `df` as a folder of Arrow IPC files, one per task."""
+def write_feather(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
+    """Write `df` as a folder of Arrow IPC files, one per task.
+
+    `mode="errorifexists"` refuses a folder that already holds Arrow files;
+    `mode="append"` adds new files beside them (existing files are never removed).
+    """
+    from pyarrow import fs as pafs
+    if mode not in ("errorifexists", "append"):
+        raise ValueError("mode must be 'errorifexists' or 'append'")
+    filesystem, root = _fs(path)
+    if mode == "errorifexists" and filesystem.get_file_info(root).type == pafs.FileType.Directory \
+            and list_files(path):
+        raise ValueError(f"{path} already holds Arrow IPC files")
     register(df.sparkSession)
     df.write.format(FORMAT).mode("append").save(path)
     return path

@@ -62,3 +62,22 @@ def test_rmsle_report(spark):
     assert metrics.rmsle_report(nul).first().rmse is None
     empty = spark.createDataFrame([], "prediction double, label double")
     assert metrics.rmsle_report(empty).first().rmse is None
+
+
+def test_scalar_helpers(spark):
+    from pricewell.functions import text
+    df = spark.createDataFrame([("1,5 Acres", 2.0), (None, 100.0)], "s string, x double")
+    r = df.select(text.strip_pattern("s", ",").alias("a"), text.contains_text("s", "Acres").alias("b"),
+                  text.scale_where("x", F.col("s").contains("Acres"), 10).alias("c"),
+                  text.log_target("x", 0.0).alias("d")).collect()
+    assert [(x.a, x.b, x.c, x.d) for x in r] == [("15 Acres", True, 20.0, r[0].d), (None, False, 100.0, 2.0)]
+    nums = spark.createDataFrame([("12",), (" 3.5 ",), ("",), ("12d",)], "s string")
+    assert [x[0] for x in nums.select(text.to_number("s")).collect()] == [12.0, 3.5, None, None]
+    with pytest.raises(Exception, match="unreadable number"):
+        nums.select(text.to_number("s", errors="raise")).collect()
+
+
+def test_stage_sizes(spark):
+    df = spark.createDataFrame([(i,) for i in range(10)], "x long")
+    got = {r.stage: r.rows for r in C.stage_sizes(df, {"all": F.lit(True), "big": F.col("x") > 6}).collect()}
+    assert got == {"all": 10, "big": 3}
