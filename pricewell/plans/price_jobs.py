@@ -74,7 +74,7 @@ def _job_input(raw: DataFrame, job: config.PriceJob) -> tuple[DataFrame, list[st
 def run_job(spark: SparkSession, data_dir: str, job: config.PriceJob, refit: bool = False) -> JobRun:
     """Fit (or reuse the fit of) one price job over the listings of `data_dir`."""
     key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), job.name)
-    if not refit and key in _RUNS:
+    if not refit and key in _RUNS and tables.is_folder(f"{_RUNS[key].folder}/predictor"):
         return _RUNS[key]
     raw = tables.listings(spark, data_dir)
     folder = storage.run_folder(spark, f"{job.name}_price_model")
