@@ -52,3 +52,12 @@ def test_daily_totals_restart_counts_resent_rows_once(spark, data_dir):
         jobs.daily_totals_stream(stream, f"{out}/result", f"{out}/_checkpoint", once=once)
     got = snapshots.latest(spark, f"{out}/result")
     assert_same_rows(got, duck(data_dir), SI.STORE_ITEM_DAILY_TOTALS_SQL)
+
+
+def test_weekly_restart_keeps_late_rows(spark, data_dir):
+    folder, schema = _split_files(spark, data_dir, "house_listings", 4)
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    for once in (True, True, False):
+        stream = jobs.file_stream(spark, folder, "*.parquet", schema, max_files=1)
+        jobs.weekly_sales_stream(stream, f"{out}/result", f"{out}/_checkpoint", once=once)
+    assert_same_rows(snapshots.latest(spark, f"{out}/result"), duck(data_dir), WEEKLY_SQL)
