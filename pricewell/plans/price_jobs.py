@@ -210,11 +210,18 @@ def score_listings(predictor: Predictor, raw: DataFrame) -> DataFrame:
 
 
 def score_new_listings_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Price estimates for the listings awaiting one, written beside the saved predictor."""
+    """Price estimates for the listings awaiting one, with their unreadable values beside them.
+
+    Loads the saved predictor, writes `predictions` and `quarantine` into one
+    scoring folder under the job's run folder, and returns the predictions.
+    Rows with unreadable values are scored with those values treated as missing.
+    """
     run = run_job(spark, data_dir, config.ENRICHED)
     predictor = run.predictor(spark)
     new = tables.listings_to_score(spark, data_dir)
-    return storage.stage(score_listings(predictor, new), f"{run.folder}/predictions/{storage.uuid.uuid4().hex}")
+    out = f"{run.folder}/scoring/{storage.uuid.uuid4().hex}"
+    storage.write_table(listings.quarantine_bad_values(new), f"{out}/quarantine")
+    return storage.stage(score_listings(predictor, new), f"{out}/predictions")
 
 
 def save_and_reload_predictor_table(spark: SparkSession, data_dir: str) -> DataFrame:
