@@ -267,3 +267,19 @@ def auto_features_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return kinds.join(levels, "column_name", "left").select(
         "column_name", "kind", "present", "dates", "money", "areas", "numbers", "distinct_estimate",
         F.coalesce("levels", F.lit(0)).alias("levels"))
+
+
+def model_error_by_region_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test error and bias of the enriched job's chosen model per city, beside the per-type mean's.
+
+    Shows where the model is weak or systematically high or low: rows, rmse,
+    mean_residual (prediction minus label) and type_mean_rmse per `region`
+    (NULL a group of its own).
+    """
+    run = run_job(spark, data_dir, config.ENRICHED)
+    scored = run.predictor(spark).predict_all(run.split_rows(spark, "test"), keep=[LABEL, "region"])
+    pred, base = F.col(f"pred_{run.chosen}"), F.col(f"pred_{GROUP_MEAN}")
+    return scored.groupBy("region").agg(
+        F.count(F.lit(1)).alias("rows"), F.sqrt(F.avg(F.pow(pred - F.col(LABEL), 2))).alias("rmse"),
+        F.avg(pred - F.col(LABEL)).alias("mean_residual"),
+        F.sqrt(F.avg(F.pow(base - F.col(LABEL), 2))).alias("type_mean_rmse"))

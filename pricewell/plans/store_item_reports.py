@@ -124,8 +124,7 @@ def store_item_forecast_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage.stage(forecast, f"{out}/forecast")
 
 
-def store_item_forecast_backtest_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """SMAPE of each method on the last HORIZON training days, fitted on the days before."""
+def _backtest_forecasts(spark: SparkSession, data_dir: str):
     one = S.collapse_copies(tables.store_item_train(spark, data_dir))
     fit = one.where(F.col("date") < F.lit(BACKTEST_ORIGIN))
     hold = (one.where((F.col("date") >= F.lit(BACKTEST_ORIGIN)) & F.col("sales").isNotNull())
@@ -136,6 +135,12 @@ def store_item_forecast_backtest_table(spark: SparkSession, data_dir: str) -> Da
         "moving_average_28": S.moving_average(fit, hold, BACKTEST_ORIGIN, MOVING_AVERAGE_DAYS),
         "seasonal_model": S.apply_seasonal_model(S.fit_seasonal_model(fit, BACKTEST_ORIGIN), hold, BACKTEST_ORIGIN),
     }
+    return hold, methods
+
+
+def store_item_forecast_backtest_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SMAPE of each method on the last HORIZON training days, fitted on the days before."""
+    hold, methods = _backtest_forecasts(spark, data_dir)
     parts = []
     for name, fc in methods.items():
         scored = hold.select("id", "sales").join(fc.withColumnRenamed("sales", "f"), "id", "left")
@@ -145,3 +150,20 @@ def store_item_forecast_backtest_table(spark: SparkSession, data_dir: str) -> Da
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def store_item_backtest_by_item_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per item: backtest SMAPE of the seasonal model and of the seasonal-naive forecast, and their gap.
+
+    Points stock planners at the items whose forecasts deserve the least trust.
+    """
+    hold, methods = _backtest_forecasts(spark, data_dir)
+    model = methods["seasonal_model"].withColumnRenamed("sales", "f_model")
+    naive = methods["seasonal_naive"].withColumnRenamed("sales", "f_naive")
+    scored = hold.select("id", "item", "sales").join(model, "id", "left").join(naive, "id", "left")
+    zero = F.lit(0.0)
+    out = scored.groupBy("item").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg(S.smape(F.coalesce(F.col("f_model"), zero), F.col("sales"))).alias("smape_model"),
+        F.avg(S.smape(F.coalesce(F.col("f_naive"), zero), F.col("sales"))).alias("smape_naive"))
+    return out.withColumn("improvement", F.col("smape_naive") - F.col("smape_model"))

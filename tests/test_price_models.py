@@ -121,3 +121,15 @@ def test_job_side_outputs(spark, sf):
     clean = spark.read.parquet(f"{run.folder}/clean")
     assert dict(clean.dtypes)["listed_price"] == "double" and dict(clean.dtypes)["lot_size_sqft"] == "double"
     assert clean.count() == run.train_rows + run.test_rows
+
+
+def test_model_error_by_region_adds_up(spark, sf):
+    rows = P.model_error_by_region_table(spark, sf).collect()
+    board = {r.model: r for r in P.enriched_price_model_table(spark, sf).collect()}
+    chosen = next(r for r in board.values() if r.chosen)
+    n = sum(r.rows for r in rows)
+    assert n == chosen.test_rows
+    mse = sum(r.rows * r.rmse ** 2 for r in rows) / n
+    assert math.sqrt(mse) == pytest.approx(chosen.test_rmse, rel=1e-9)
+    base = sum(r.rows * r.type_mean_rmse ** 2 for r in rows) / n
+    assert math.sqrt(base) == pytest.approx(board["type_mean"].test_rmse, rel=1e-9)

@@ -47,3 +47,14 @@ def test_forecast_beats_naive_methods(spark, data_dir):
     got = fc.collect()
     assert len(got) == n_test and len({r.id for r in got}) == n_test
     assert all(r.sales is not None and r.sales >= 0 for r in got)
+
+
+def test_backtest_by_item_adds_up(spark, data_dir):
+    total = {r.method: r for r in SI.store_item_forecast_backtest_table(spark, data_dir).collect()}
+    items = SI.store_item_backtest_by_item_table(spark, data_dir).collect()
+    n = sum(r.rows for r in items)
+    assert n == total["seasonal_model"].rows
+    model = sum(r.rows * r.smape_model for r in items) / n
+    naive = sum(r.rows * r.smape_naive for r in items) / n
+    assert model == pytest.approx(total["seasonal_model"].smape, rel=1e-9)
+    assert naive == pytest.approx(total["seasonal_naive"].smape, rel=1e-9)
