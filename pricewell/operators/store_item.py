@@ -1,9 +1,9 @@
 """Daily store-item sales: feed checks, aggregates, naive and seasonal forecasts.
 
 Keys: (date, store, item). Resent rows repeat a key; they are collapsed
-before any total. Every operator shuffles on a key that holds a bounded
-number of rows (one series, or one store-day), never on `item` alone, whose
-few values would cap parallelism and concentrate skewed items.
+before any total, by aggregations that combine on the map side first, so a
+key sent many times never lands whole in one task. Totals over few keys
+(items, weekdays) are pre-aggregated the same way before their shuffle.
 """
 
 from __future__ import annotations
@@ -15,28 +15,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from pricewell.functions import calendar
+from pricewell.operators.joins import broadcast_if_small
 
 KEY = ("date", "store", "item")
 
 
-def collapse_copies(train: DataFrame, *cluster: str | Column) -> DataFrame:
+def collapse_copies(train: DataFrame) -> DataFrame:
     """One row per (date, store, item); copies agree, so any copy's sales is kept.
 
-    With `cluster` columns the input is first hash-partitioned on them, which
-    also satisfies every later aggregation on a superset of those columns, so
-    callers that regroup on the same columns shuffle only once.
+    A hash aggregation with map-side combine: copies of a key are collapsed
+    inside each input partition before the shuffle, so even a key sent very
+    many times never reaches one task whole.
     """
-    df = train.repartition(*cluster) if cluster else train
-    return df.groupBy(*KEY).agg(F.max("sales").alias("sales"))
+    return train.groupBy(*KEY).agg(F.max("sales").alias("sales"))
 
 
 def validate(train: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Per-series completeness report, and the rows of dates whose copies disagree.
 
-    Both aggregations run on one hash partitioning by series.
+    Per (store, item, date): copies, any non-null sales and the number of
+    different sales values (NULL counting as a value), pre-aggregated on the
+    map side; then per series.
     """
-    by_series = train.repartition("store", "item")
-    days = by_series.groupBy("store", "item", "date").agg(
+    days = train.groupBy("store", "item", "date").agg(
         F.count(F.lit(1)).alias("n"), F.max("sales").alias("any_sales"),
         F.count_distinct(F.struct("sales")).alias("values"))
     report = days.groupBy("store", "item").agg(
@@ -49,12 +50,12 @@ def validate(train: DataFrame) -> tuple[DataFrame, DataFrame]:
         (F.datediff("last_date", "first_date") + 1 - F.col("days")).cast("bigint").alias("missing_days"),
         "null_sales", (F.col("rows") - F.col("days")).alias("repeated"), "conflicting")
     conflicts = days.where(F.col("values") > 1).select("store", "item", "date")
-    conflicting_rows = by_series.join(conflicts, ["store", "item", "date"], "left_semi")
+    conflicting_rows = train.join(conflicts, ["store", "item", "date"], "left_semi")
     return report, conflicting_rows
 
 
 def daily_totals(train: DataFrame) -> DataFrame:
-    one = collapse_copies(train, "date", "store")
+    one = collapse_copies(train)
     return one.groupBy("date", "store").agg(F.sum("sales").alias("sales"), F.count("sales").alias("items"))
 
 
@@ -69,11 +70,9 @@ def weekday_profile(train: DataFrame) -> DataFrame:
 
 
 def monthly_sales(train: DataFrame) -> DataFrame:
-    month = F.trunc("date", "month")
-    one = (train.withColumn("month", month).repartition("store", "item", "month")
-                .groupBy("store", "item", "month", "date").agg(F.max("sales").alias("sales")))
-    return one.groupBy("store", "item", "month").agg(F.sum("sales").alias("sales"),
-                                                     F.count("sales").alias("days"))
+    one = collapse_copies(train)
+    return one.groupBy("store", "item", F.trunc("date", "month").alias("month")).agg(
+        F.sum("sales").alias("sales"), F.count("sales").alias("days"))
 
 
 def yearly_growth(train: DataFrame) -> DataFrame:
@@ -164,14 +163,19 @@ def fit_seasonal_model(history: DataFrame, origin: date) -> dict[str, DataFrame]
 
 
 def apply_seasonal_model(model: dict[str, DataFrame], targets: DataFrame, origin: date) -> DataFrame:
-    """Forecast (id, sales) for target rows; factors missing for a target default to one."""
+    """Forecast (id, sales) for target rows; factors missing for a target default to one.
+
+    The per-item factor tables (items x 7 and items x 12 rows) are broadcast
+    after a size check; a shuffle join on their few keys would cap parallelism
+    and send a best-selling item's rows to one task.
+    """
     mid = origin - timedelta(days=182)
     growth = F.lit(model["growth"])
     t = (targets.select("id", "store", "item", "date",
                         calendar.iso_weekday(F.col("date")).alias("weekday"), F.month("date").alias("month"))
                 .join(model["level"], ["store", "item"], "left")
-                .join(model["weekday"], ["item", "weekday"], "left")
-                .join(model["month"], ["item", "month"], "left"))
+                .join(broadcast_if_small(model["weekday"]), ["item", "weekday"], "left")
+                .join(broadcast_if_small(model["month"]), ["item", "month"], "left"))
     years = F.datediff(F.col("date"), F.lit(mid)) / F.lit(364.0)
     f = (F.coalesce(F.col("level"), F.lit(0.0)) * F.pow(growth, years)
          * F.coalesce(F.col("weekday_factor"), F.lit(1.0)) * F.coalesce(F.col("month_factor"), F.lit(1.0)))

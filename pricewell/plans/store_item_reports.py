@@ -30,7 +30,7 @@ def store_item_validate_table(spark: SparkSession, data_dir: str) -> DataFrame:
     report, conflicts = S.validate(train)
     out = storage.run_folder(spark, "store_item_validate")
     storage.write_table(conflicts, f"{out}/conflicting_rows")
-    storage.write_table(S.collapse_copies(train, "store", "item"), f"{out}/deduplicated")
+    storage.write_table(S.collapse_copies(train), f"{out}/deduplicated")
     return report
 
 
