@@ -62,7 +62,8 @@ def describe_text(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
         F.max("n").alias("freq"))
     spark = df.sparkSession
     all_cols = spark.createDataFrame([(c, i) for i, c in enumerate(cols)], "column_name string, _pos int")
-    return (all_cols.join(summary, "column_name", "left")
+    # One summary row per column: as long as the table is wide, a proven-small broadcast.
+    return (all_cols.join(F.broadcast(summary), "column_name", "left")
                     .select("column_name",
                             F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
                             F.coalesce("distinct", F.lit(0)).cast("bigint").alias("distinct"),
@@ -102,7 +103,7 @@ def describe_numeric(df: DataFrame, cols: list[str] | None = None, exact: bool =
             F.percentile_approx(x, ps, accuracy).cast("array<double>").alias("_q")).select(
             "column_name", "n", *stats, *[F.col("_q")[i].alias(nm) for i, nm in enumerate(names)])
     all_cols = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
-    return all_cols.join(q, "column_name", "left").select(
+    return all_cols.join(F.broadcast(q), "column_name", "left").select(
         "column_name", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("count"),
         "mean", "std", "min", "q1", "median", "q3", "max")
 

@@ -21,9 +21,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricewell.operators.joins import broadcast_if_small
+
 DEFAULT_ACCURACY = 10_000
 _MARGIN = 3.0
 SMALL_GROUP = 2
+# Most groups whose brackets are broadcast (one small row each).
+BRACKET_BROADCAST_ROWS = 100_000
 
 
 def _pick(rank: Column, below: Column, at_lo: Column, inner: Column, at_hi: Column,
@@ -66,7 +70,10 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, ps: list[float],
     small = F.col("_n") <= F.lit(SMALL_GROUP * accuracy)
     bounds = F.array(*[F.when(small, F.col("_min" if j % 2 == 0 else "_max")).otherwise(F.col("_b")[j])
                        for j in range(len(probes))])
-    s = sketch.select(*[F.col(k).alias(f"_k_{k}") for k in keys], "_n", bounds.alias("_b"))
+    s = sketch.select(*[F.col(k).alias(f"_k_{k}") for k in keys], "_n", bounds.alias("_b")).persist()
+    # One bracket row per group: broadcast when the groups are few, so a hot group's
+    # rows are never gathered by a shuffle join on few keys.
+    s = broadcast_if_small(s, BRACKET_BROADCAST_ROWS)
     cond = F.lit(True)
     for k in keys:
         cond = cond & base[k].eqNullSafe(s[f"_k_{k}"])
