@@ -12,11 +12,12 @@ saved predictor instead of fitting again.
 
 from __future__ import annotations
 
-import threading
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pricewell import config, storage
 from pricewell.functions import text
@@ -92,8 +93,9 @@ def run_job(spark: SparkSession, data_dir: str, job: config.PriceJob, refit: boo
     test = _split(spark, folder, "test", rows.schema)
     report = fit_predictor(train, list(job.inputs), kept_columns=kept)
     predictor = report.predictor
-    saving = threading.Thread(target=predictor.save, args=(f"{folder}/predictor",))
-    saving.start()
+    # Save on a second thread while the test rows are scored; a failed save fails the job.
+    pool = ThreadPoolExecutor(max_workers=1)
+    saving = pool.submit(predictor.save, f"{folder}/predictor")
     names = predictor.candidate_names() + [ENSEMBLE]
     scored = predictor.predict_all(test, keep=[LABEL])
     test_rows, test_rmse = rmse_by_model(scored, names)
@@ -102,7 +104,8 @@ def run_job(spark: SparkSession, data_dir: str, job: config.PriceJob, refit: boo
                  outliers, predictor)
     leaderboard_frame(spark, run).write.parquet(f"{folder}/leaderboard")
     job_report(spark, run).write.parquet(f"{folder}/report")
-    saving.join()
+    saving.result()
+    pool.shutdown()
     _RUNS[key] = run
     return run
 
@@ -121,7 +124,6 @@ def _split(spark: SparkSession, folder: str, split: str, schema) -> DataFrame:
     if tables.is_folder(path):
         return spark.read.parquet(path)
     fields = [f for f in schema.fields if f.name != "split"]
-    from pyspark.sql.types import StructType
     return spark.createDataFrame([], StructType(fields))
 
 
