@@ -40,10 +40,9 @@ def type_mean_baseline_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _type_mean_sql(job: str) -> str:
-    return (f"WITH r AS ({R.job_rows(job)}), m AS (SELECT type, avg(label) AS m FROM r WHERE split = 'train' GROUP BY type), "
-            "o AS (SELECT avg(label) AS o FROM r WHERE split = 'train') "
-            "SELECT r.id, r.type, r.label, coalesce(m.m, o.o) AS prediction FROM r LEFT JOIN m "
-            "ON r.type IS NOT DISTINCT FROM m.type CROSS JOIN o WHERE r.split = 'test'")
+    return (f"WITH r AS ({R.job_rows(job)}), m AS (SELECT type, avg(label) AS m FROM r WHERE split = 'train' GROUP BY type) "
+            "SELECT r.id, r.type, r.label, coalesce(m.m, (SELECT avg(label) FROM r WHERE split = 'train')) AS prediction "
+            "FROM r LEFT JOIN m ON r.type IS NOT DISTINCT FROM m.type WHERE r.split = 'test'")
 
 
 TYPE_MEAN_BASELINE_SQL = _type_mean_sql("enriched")
