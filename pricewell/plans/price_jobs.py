@@ -256,19 +256,34 @@ def feature_importance_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def auto_features_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Kinds inferred from the raw columns of the enriched training rows, with kept levels."""
-    from pricewell.models.features import infer_kinds, learn_spec
+    """Feature kinds inferred from the raw columns of the enriched training rows, with fitted encodings.
+
+    Per raw column: the inferred kind and the counts behind it, the category
+    levels kept, and the median the fitted imputer fills in (for numeric kinds,
+    of the first derived feature). Everything is learned on training rows only.
+    """
+    from pricewell.models.features import feature_stages, infer_kinds, learn_spec, prepare
     raw = tables.listings(spark, data_dir)
     pruned, _, _ = _job_input(raw, config.ENRICHED)
     train = listings.job_rows(pruned, config.ENRICHED).where(F.col("split") == "train")
     inputs = [c for c in pruned.columns if c not in ("id", "sold_price")]
     spec = learn_spec(train, inputs)
+    fitted = feature_stages(spec).fit(prepare(train, spec, []))
+    fills = {}
+    for stage in fitted.stages:
+        if hasattr(stage, "surrogateDF"):
+            fills = stage.surrogateDF.first().asDict()
+    first_feature = {}
+    for name in spec.numeric_columns():
+        raw_col = next(c for c in spec.kinds if name.startswith(f"f_{c}"))
+        first_feature.setdefault(raw_col, name)
+    enc = spark.createDataFrame(
+        [(c, len(spec.categories.get(c, [])), fills.get(first_feature.get(c))) for c in spec.kinds]
+        or [("", 0, None)], "column_name string, levels int, fill_value double")
     kinds = infer_kinds(train, inputs)
-    levels = spark.createDataFrame([(c, len(v)) for c, v in spec.categories.items()] or [("", 0)],
-                                   "column_name string, levels int")
-    return kinds.join(levels, "column_name", "left").select(
+    return kinds.join(F.broadcast(enc), "column_name", "left").select(
         "column_name", "kind", "present", "dates", "money", "areas", "numbers", "distinct_estimate",
-        F.coalesce("levels", F.lit(0)).alias("levels"))
+        F.coalesce("levels", F.lit(0)).alias("levels"), "fill_value")
 
 
 def model_error_by_region_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,3 +30,9 @@ def test_auto_feature_kinds(spark, data_dir):
     assert kinds["type"] == "category"
     assert kinds["summary"] == "text" and kinds["address"] == "text"
     assert "heating" not in kinds
+
+
+def test_auto_feature_fills_are_training_medians(spark, data_dir):
+    rows = {r.column_name: r for r in P.auto_features_table(spark, data_dir).collect()}
+    assert rows["bedrooms"].fill_value is not None and rows["bedrooms"].fill_value >= 1
+    assert rows["type"].levels >= 2 and rows["type"].fill_value is None
