@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricewell import storage
 from pricewell.operators.joins import broadcast_if_small
 
 DEFAULT_ACCURACY = 10_000
@@ -59,6 +60,9 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, ps: list[float],
     eps = _MARGIN / accuracy
     v = F.col(value).cast("double")
     base = df.select(*keys, v.alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan(F.col("_v")))
+    # Both passes read the (keys, value) rows: stage them once in the shared folder so the
+    # upstream plan runs once and a lost executor re-reads files instead of recomputing it.
+    base = storage.stage(base, f"{storage.run_folder(df.sparkSession, 'quantiles')}/values")
     probes = []
     for p in ps:
         probes += [max(0.0, p - eps), min(1.0, p + eps)]
