@@ -12,7 +12,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewell import config
+from pricewell import config, storage
 from pricewell.functions import text
 from pricewell.models import blend
 from pricewell.models.predictor import GroupMean
@@ -23,9 +23,16 @@ from pricewell.sources import tables
 TEST_WINDOW = (config.ENRICHED.test_start, config.ENRICHED.test_end)
 
 
+# Columns of a job's split rows that the yardsticks read.
+_YARDSTICK_COLUMNS = ("id", "type", "region", "split", "label", "sold_date", "listed_price", "annual_tax_amount",
+                      "total_interior_livable_area", "lot_size", "year_built", "bedrooms", "bathrooms")
+
+
 def _job(spark: SparkSession, data_dir: str, job: config.PriceJob, raw: DataFrame | None = None) -> DataFrame:
+    """A job's labelled split rows (narrow columns), staged once: fitting and scoring both read the files."""
     raw = tables.listings(spark, data_dir) if raw is None else raw
-    return listings.job_rows(raw, job)
+    rows = listings.job_rows(raw, job).select(*_YARDSTICK_COLUMNS)
+    return storage.stage(rows, f"{storage.run_folder(spark, f'{job.name}_split_rows')}/rows")
 
 
 def type_mean_predictions(rows: DataFrame) -> DataFrame:
