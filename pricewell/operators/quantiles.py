@@ -62,7 +62,8 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, ps: list[float],
     base = df.select(*keys, v.alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan(F.col("_v")))
     # Both passes read the (keys, value) rows: stage them once in the shared folder so the
     # upstream plan runs once and a lost executor re-reads files instead of recomputing it.
-    base = storage.stage(base, f"{storage.run_folder(df.sparkSession, 'quantiles')}/values")
+    folder = storage.run_folder(df.sparkSession, "quantiles")
+    base = storage.stage(base, f"{folder}/values")
     probes = []
     for p in ps:
         probes += [max(0.0, p - eps), min(1.0, p + eps)]
@@ -74,7 +75,8 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, ps: list[float],
     small = F.col("_n") <= F.lit(SMALL_GROUP * accuracy)
     bounds = F.array(*[F.when(small, F.col("_min" if j % 2 == 0 else "_max")).otherwise(F.col("_b")[j])
                        for j in range(len(probes))])
-    s = sketch.select(*[F.col(k).alias(f"_k_{k}") for k in keys], "_n", bounds.alias("_b")).persist()
+    s = storage.stage(sketch.select(*[F.col(k).alias(f"_k_{k}") for k in keys], "_n", bounds.alias("_b")),
+                      f"{folder}/brackets")
     # One bracket row per group: broadcast when the groups are few, so a hot group's
     # rows are never gathered by a shuffle join on few keys.
     s = broadcast_if_small(s, BRACKET_BROADCAST_ROWS)
