@@ -78,3 +78,10 @@ def test_t_distribution():
 def test_money_round_trip(spark, n):
     formatted = "${:,}".format(n)
     assert _one(spark, [formatted], text.money) == [float(n)]
+
+
+def test_describe_ties_break_by_code_point(spark):
+    # Made-up values: "é" (U+00E9) sorts after "z" and "Z" before both, in code-point order.
+    df = spark.createDataFrame([("é",), ("z",), ("Z",), ("é",), ("z",), ("Z",)], "v string")
+    r = profile.describe_text(df).collect()[0]
+    assert (r["count"], r["distinct"], r.top, r.freq) == (6, 3, "Z", 2)
