@@ -10,6 +10,7 @@ training rows only.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline
@@ -103,11 +104,15 @@ def learn_spec(train: DataFrame, inputs: list[str], max_categories: int = MAX_CA
     found = {r.column_name: r.kind for r in infer_kinds(train, inputs).collect()}
     kinds = {c: found.get(c, "drop") for c in inputs}
     kinds = {c: k for c, k in kinds.items() if k not in ("drop", "text")}
-    cats = {}
-    for c in [c for c, k in kinds.items() if k == "category"]:
+    def top_levels(c: str) -> list[str]:
         top = (train.select(F.coalesce(F.col(f"`{c}`").cast("string"), F.lit(MISSING)).alias("v"))
                     .groupBy("v").count().orderBy(F.col("count").desc(), F.col("v")).limit(max_categories))
-        cats[c] = [r.v for r in top.collect()]
+        return [r.v for r in top.collect()]
+
+    names = [c for c, k in kinds.items() if k == "category"]
+    # Independent small jobs: run them concurrently.
+    with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
+        cats = dict(zip(names, pool.map(top_levels, names)))
     return FeatureSpec(kinds, cats)
 
 
