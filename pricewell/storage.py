@@ -7,7 +7,6 @@ with no such setting gets a fresh private folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -34,11 +33,30 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """(file system, path object) of a path on any storage that Spark itself can reach."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), p
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = hadoop_path(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
-    """A new folder for one run of a job, unique per call."""
+    """A new folder for one run of a job, unique per call; it stays after the run."""
     path = f"{shared_root(spark)}/pricewell/{job}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    fs, p = hadoop_path(spark, path)
+    fs.mkdirs(p)
+    return path
+
+
+def scratch_folder(spark: SparkSession, job: str) -> str:
+    """A new folder for intermediate tables of one run, removed when the application ends."""
+    path = run_folder(spark, job)
+    fs, p = hadoop_path(spark, path)
+    fs.deleteOnExit(p)
     return path
 
 
