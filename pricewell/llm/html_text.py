@@ -40,25 +40,17 @@ BESIDE = re.compile(r"""(?:^|[\s_-])(?:ad|ads|advert\w*|adsense|sponsor\w*|promo
     login|signup|toolbar|skip-link)(?:$|[\s_-])""", re.I | re.X)
 
 
-def page_lines(html: str) -> tuple[list[str], int, int]:
-    """The text of each block in page order, empty where something beside the main text stood.
+def page_lines(html: str) -> list[str]:
+    """The text of each block in page order, with WINDOW empty lines where something beside the main text stood.
 
-    Also the range of lines inside article or main elements, or of the whole page
-    if it has none with text.
+    Only the blocks inside article or main elements, if the page has such with text.
     """
-    lines: list[list[str]] = [[]]
-    skipped: list[str] = []  # open elements inside the skipped one, the skipped one first
-    inside, first, last, at = 0, -1, -1, 0
-
-    def text(part: str) -> None:
-        nonlocal first, last
-        if part and not skipped:
-            lines[-1].append(part)
-            if inside and not part.isspace():
-                first, last = len(lines) - 1 if first < 0 else first, len(lines)
-
+    blocks: list[tuple[list[str] | None, bool]] = [([], False)]  # parts (None: a gap), whether inside an article
+    skipped: list[str] = []  # the skipped element and those of its kind that are open inside
+    inside = at = 0
     for m in TOKEN.finditer(html):
-        text(html[at:m.start()])
+        if not skipped:
+            blocks[-1][0].append(html[at:m.start()])
         at = m.end()
         if not m["tag"]:
             continue
@@ -67,31 +59,30 @@ def page_lines(html: str) -> tuple[list[str], int, int]:
             inside = max(0, inside + (-1 if m["close"] else 1))
             skipped.clear()
         if skipped and (skipped[0] == "p" and tag not in INLINE and not (m["close"] and tag == "p")
-                        or skipped[0] == "li" and tag == "li" and not m["close"] and len(skipped) == 1):
+                        or skipped == ["li"] and tag == "li" and not m["close"]):
             skipped.clear()  # paragraphs and list items may end without an end tag
         if skipped:
-            if m["close"]:
-                if tag in skipped:
-                    del skipped[len(skipped) - 1 - skipped[::-1].index(tag):]
-            elif tag == skipped[0]:
-                skipped.append(tag)
+            if tag == skipped[0]:
+                skipped.pop() if m["close"] else skipped.append(tag)
             continue
         if not m["close"] and tag not in VOID and tag not in MAIN and tag not in ("html", "body") and (
                 tag in ASIDE or tag == "header" and not inside
-                or any(BESIDE.search(next(filter(None, n.groups()), "")) for n in NAMES.finditer(m["attributes"] or ""))):
+                or any(BESIDE.search(next(filter(None, n.groups()), "")) for n in NAMES.finditer(m["attributes"]))):
             skipped.append(tag)
-            lines += [[] for _ in range(WINDOW)] + [[]]
+            blocks += [(None, False)] * WINDOW + [([], inside > 0)]
         elif tag not in INLINE:
-            lines.append([])
-    text(html[at:])
-    whole = [" ".join(unescape("".join(parts)).split()) for parts in lines]
-    return whole, max(first, 0), last if last > 0 else len(whole)
+            blocks.append(([], inside > 0))
+    if not skipped:
+        blocks[-1][0].append(html[at:])
+    lines = [("" if parts is None else " ".join(unescape("".join(parts)).split()), parts is None, within)
+             for parts, within in blocks]
+    article = [text for text, _, within in lines if within and text]
+    return article or [text for text, gap, _ in lines if text or gap]
 
 
 def main_text(html: str | None) -> str:
     """The main text of a page, blocks joined by one space."""
-    lines, start, stop = page_lines(html or "")
-    lines = lines[start:stop]
+    lines = page_lines(html or "")
     lengths = [len(x) for x in lines]
     sums, total = [], 0
     for i, n in enumerate(lengths):  # of the lines i - WINDOW + 1 to i
@@ -101,7 +92,7 @@ def main_text(html: str | None) -> str:
     full = [i for i, n in enumerate(sums) if n and n >= enough]
     if not full:
         return ""
-    surge, dive = max(0, full[0] - WINDOW + 1), full[-1]
+    surge, dive = full[0], full[-1]
     while surge and sums[surge - 1]:  # short lines next to the surge belong to it, as titles do
         surge -= 1
     while dive + 1 < len(lines) and sums[dive + 1]:

@@ -28,7 +28,6 @@ RULES = {
     "exclamations": "length(text) - length(translate(text, '!', '')) > 0.3 * n_words",
     "few_letters": "length(regexp_replace(text, '[^\\\\p{L}]+', '')) < 0.6 * word_chars",
     "capitals": "length(regexp_replace(text, '[^\\\\p{Lu}]+', '')) > 0.5 * word_chars",
-    "few_distinct_words": "size(array_distinct(words)) < 0.1 * n_words",
 }
 
 
