@@ -16,14 +16,13 @@ from pricewell import storage
 
 SPACE = "[\\x20\\x09-\\x0D]+"
 SYMBOLS = "#*$%&|<>"
-SAMPLE_ROWS = 2000
-"""Documents on which the rules' costs and rejections are estimated."""
+SAMPLE_ROWS = 1000
+"""Documents on which the rules' costs and rejections are estimated; they pass through the driver."""
 
 #: Each rule rejects where its expression is true; `text`, `words` and the measures of `text_measures` are at hand.
 RULES = {
     "symbols": "n_symbols > 0.1 * n_words",
-    "repeated_lines": "n_dup_lines > 0.3 * size(split(text, '\n'))",
-    "repeated_words": "n_repeat_words > 0.3 * n_words",
+    "repeated_lines": "n_dup_lines > 3 and n_dup_lines > 0.3 * size(split(text, '\n'))",
     "word_length": "word_chars < 2 * n_words or word_chars > 20 * n_words",
     "exclamations": "length(text) - length(translate(text, '!', '')) > 0.3 * n_words",
     "few_letters": "length(regexp_replace(text, '[^\\\\p{L}]+', '')) < 0.6 * word_chars",
@@ -80,10 +79,14 @@ def text_measures(docs: DataFrame) -> DataFrame:
         repeated_window_words(F.col("words")).alias("n_repeat_words"))
 
 
-def rule_order(measured: DataFrame, rules: dict[str, str]) -> list[str]:
-    """The rules' names, those first that reject most of a sample for the time they take."""
-    folder = storage.scratch_folder(measured.sparkSession, "quality_rules")
-    sample = storage.stage(measured.limit(SAMPLE_ROWS), f"{folder}/sample").coalesce(1)
+def rule_order(docs: DataFrame, rules: dict[str, str]) -> list[str]:
+    """The rules' names, those first that reject most of a sample for the time they take.
+
+    The sample is the first rows that Spark reads, so no more of the table is touched.
+    """
+    spark = docs.sparkSession
+    first = spark.createDataFrame(docs.select("doc_id", "text").take(SAMPLE_ROWS), docs.select("doc_id", "text").schema)
+    sample = storage.stage(text_measures(first).coalesce(1), f"{storage.scratch_folder(spark, 'quality_rules')}/sample")
 
     def run(condition: str) -> tuple[float, float]:
         began = time.perf_counter()
@@ -109,7 +112,7 @@ def quality_verdicts(docs: DataFrame, rules: dict[str, str] | None = None) -> Da
     measured = text_measures(docs)
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     kept = F.when(F.col("base_failed"), False)
-    for name in rule_order(measured, rules) if rules else []:
+    for name in rule_order(docs, rules) if rules else []:
         kept = kept.when(F.expr(rules[name]), False)
     return (measured.withColumn("base_failed", failed).withColumn("kept", kept.otherwise(True))
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"))

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import json
+import re
 from functools import lru_cache
 
 import numpy as np
 
-REMEMBERED = 800_000
+REMEMBERED = 1_000_000
 """Words whose ids a Python worker remembers; beyond that it starts afresh."""
 
 
@@ -22,20 +23,32 @@ class Encoder(dict):
         from tokenizers import Tokenizer
         super().__init__()
         self.tokenizer = Tokenizer.from_str(specification)
-        special = "".join(t["content"] for t in json.loads(specification).get("added_tokens", []))
-        self.endings = bytes(c for c in b".,;:!?#*$%&|" if chr(c) not in special)
+        special = [t["content"] for t in json.loads(specification).get("added_tokens", [])]
+        self.endings = bytes(c for c in b".,;:!?#*$%&|" if chr(c) not in "".join(special))
+        self.special = re.compile("|".join(map(re.escape, special)).encode() or b"(?!)", re.I)
+        self.any_case = self._ids("ABC Xyz") == self._ids("abc xyz")
         self.by_word = self._ids("a1, b.\nc") == b"".join(map(self._ids, ("a", "1", ",", "b", ".", "c")))
+        self.model = self.tokenizer.model
+        #: Words of plain lower-case letters need no normalizing and splitting, if a few prove it.
+        self.direct = self.by_word and all(self._ids(w) == self._plain(w) for w in ("a", "the", "unheardof", "xqzt"))
 
     def _ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def _plain(self, word: str) -> bytes:
+        return np.array([t.id for t in self.model.tokenize(word)], "<u4").tobytes()
+
     def __missing__(self, word: bytes) -> bytes:
-        core = word.rstrip(self.endings)
+        core, plain = word.rstrip(self.endings), word.lower() if self.any_case else word
         if len(core) < len(word) and core and core.decode()[-1].isalnum():
-            return self[core] + self[word[len(core):]]
+            ids = self[core] + self[word[len(core):]]
+        elif plain != word and not self.special.search(word):
+            ids = self[plain]
+        else:
+            ids = (self._plain if self.direct and word.isalpha() and word.islower() else self._ids)(word.decode())
         if len(self) >= REMEMBERED:
             self.clear()
-        self[word] = ids = self._ids(word.decode())
+        self[word] = ids
         return ids
 
     def encode(self, text: bytes) -> bytes:

@@ -26,7 +26,7 @@ def test_closest_fill_matches_all_subsets():
 
 
 def test_encoder_matches_whole_text():
-    texts = ["Don't stop, now!!! it's 12:30.", "Éa né... (x)", "<|endoftext|>, a<|endoftext|>.", "a b c\x1cd", "",
+    texts = ["Don't stop, now!!! it's 12:30.", "Éa né... (x)", "<|endoftext|>, a<|endoftext|>. <|ENDOFTEXT|> THE Cat, CAT!", "a b c\x1cd", "",
              "é. ́x ΑΣ. ΑΣ", "snow☃, ☃.", "1.5 2,5. #tag$$ a|b|"]
     whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
     encoder = Encoder(tokenizer_file())
