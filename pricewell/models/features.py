@@ -4,38 +4,36 @@
 aggregation and decides, per column, whether it holds dates, money, areas,
 plain numbers or categories. `prepare` turns raw columns into typed feature
 columns with the cleaning rules, and `feature_stages` builds the MLlib stages
-(median imputation, one-hot encoding, vector assembly) that are fitted on
+(median imputation, hashing of categories and words, vector assembly) that are fitted on
 training rows only.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, HashingTF, Imputer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricewell import config
 from pricewell.functions import calendar, text
 
 # Share of present values a rule must read for a column to get that kind.
 KIND_SHARE = 0.5
-# Categories kept per column (most frequent on training rows); the rest share one level.
-MAX_CATEGORIES = 30
-OTHER = "__other__"
-# A column with more distinct values than this and than half its present values is free text.
-TEXT_MIN_DISTINCT = 100
+# Values with more words than this on average are free text, whatever the number of rows.
+TEXT_WORDS = 2.5
+# Length of the hashed vectors of categories and of free-text words; no level or word is left out.
+CATEGORY_SLOTS, WORD_SLOTS = 256, 512
 MISSING = "__missing__"
 
 
 @dataclass
 class FeatureSpec:
-    """Kinds and category levels of the raw input columns, learned on training rows."""
+    """Kinds of the raw input columns: by the role of a known column, else learned on training rows."""
 
     kinds: dict[str, str]
-    categories: dict[str, list[str]] = field(default_factory=dict)
 
     def numeric_columns(self) -> list[str]:
         out = []
@@ -51,12 +49,15 @@ class FeatureSpec:
     def category_columns(self) -> list[str]:
         return [f"c_{c}" for c, k in self.kinds.items() if k == "category"]
 
+    def text_columns(self) -> list[str]:
+        return [f"t_{c}" for c, k in self.kinds.items() if k == "text"]
+
     def to_json(self) -> dict:
-        return {"kinds": self.kinds, "categories": self.categories}
+        return {"kinds": self.kinds}
 
     @classmethod
     def from_json(cls, d: dict) -> "FeatureSpec":
-        return cls(dict(d["kinds"]), {k: list(v) for k, v in d.get("categories", {}).items()})
+        return cls(dict(d["kinds"]))
 
 
 def _log10_positive(x: Column) -> Column:
@@ -73,8 +74,8 @@ def infer_kinds(train: DataFrame, inputs: list[str]) -> DataFrame:
     """One row per input column with its counts of values each rule can read.
 
     Columns: column_name, present, dates, money, areas, numbers, distinct_estimate, kind.
-    Kinds: date, money, area, number, category, text (free text with nearly
-    one value per row, not used as a feature) and drop (empty or constant).
+    Kinds: date, money, area, number, category, text (values of several words)
+    and drop (empty or constant).
     """
     x = F.col("v")
     prof = _long(train, inputs).groupBy("column_name").agg(
@@ -83,6 +84,7 @@ def infer_kinds(train: DataFrame, inputs: list[str]) -> DataFrame:
         F.count_if(x.startswith("$") & text.money(x).isNotNull()).alias("money"),
         F.count_if((x.contains(" sqft") | x.contains(" Acres")) & text.area_sqft(x).isNotNull()).alias("areas"),
         F.count(text.plain_number(x)).alias("numbers"),
+        F.avg(F.size(F.split(F.trim(x), r"\s+"))).alias("words"),
         F.approx_count_distinct(x, 0.01).cast("bigint").alias("distinct_estimate"))
     share = F.lit(KIND_SHARE) * F.col("present")
     kind = (F.when((F.col("present") == 0) | (F.col("distinct_estimate") <= 1), F.lit("drop"))
@@ -90,30 +92,29 @@ def infer_kinds(train: DataFrame, inputs: list[str]) -> DataFrame:
              .when(F.col("money") > share, F.lit("money"))
              .when(F.col("areas") > share, F.lit("area"))
              .when(F.col("numbers") > share, F.lit("number"))
-             .when(F.col("distinct_estimate") > F.greatest(F.lit(TEXT_MIN_DISTINCT), share), F.lit("text"))
+             .when(F.col("words") > TEXT_WORDS, F.lit("text"))
              .otherwise(F.lit("category")))
-    return prof.withColumn("kind", kind)
+    return prof.withColumn("kind", kind).drop("words")
 
 
-def learn_spec(train: DataFrame, inputs: list[str], max_categories: int = MAX_CATEGORIES) -> FeatureSpec:
-    """Kinds from `infer_kinds` plus the most frequent levels of each category column.
+def known_kind(column: str) -> str | None:
+    """Kind of a listings column whose cleaning rule is settled."""
+    if column in config.ALL_MONEY_COLUMNS:
+        return "money"
+    if column in config.AREA_COLUMNS:
+        return "area"
+    if column == "sold_on" or column in config.ISO_DATE_COLUMNS:
+        return "date"
+    return "number" if column in config.COUNT_COLUMNS else "category" if column == "type" else None
 
-    Only aggregates reach the driver: one row per input column and, from a
-    distributed top-k per category column, at most `max_categories` levels.
-    """
-    found = {r.column_name: r.kind for r in infer_kinds(train, inputs).collect()}
-    kinds = {c: found.get(c, "drop") for c in inputs}
-    kinds = {c: k for c, k in kinds.items() if k not in ("drop", "text")}
-    def top_levels(c: str) -> list[str]:
-        top = (train.select(F.coalesce(F.col(f"`{c}`").cast("string"), F.lit(MISSING)).alias("v"))
-                    .groupBy("v").count().orderBy(F.col("count").desc(), F.col("v")).limit(max_categories))
-        return [r.v for r in top.collect()]
 
-    names = [c for c, k in kinds.items() if k == "category"]
-    # Independent small jobs: run them concurrently.
-    with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
-        cats = dict(zip(names, pool.map(top_levels, names)))
-    return FeatureSpec(kinds, cats)
+def learn_spec(train: DataFrame, inputs: list[str]) -> FeatureSpec:
+    """Kinds of the inputs: the settled ones of known columns, and those `infer_kinds` finds for the others."""
+    kinds = {c: known_kind(c) for c in inputs}
+    unknown = [c for c, k in kinds.items() if k is None]
+    if unknown:
+        kinds |= {r.column_name: r.kind for r in infer_kinds(train, unknown).collect()}
+    return FeatureSpec({c: k for c, k in kinds.items() if k not in (None, "drop")})
 
 
 def prepare(df: DataFrame, spec: FeatureSpec, keep: list[str]) -> DataFrame:
@@ -133,14 +134,14 @@ def prepare(df: DataFrame, spec: FeatureSpec, keep: list[str]) -> DataFrame:
                      F.month(d).cast("double").alias(f"f_{c}_month"),
                      calendar.iso_weekday(d).cast("double").alias(f"f_{c}_weekday")]
         elif kind == "category":
-            v = F.coalesce(x, F.lit(MISSING))
-            levels = spec.categories.get(c, [])
-            cols.append(F.when(v.isin(levels), v).otherwise(F.lit(OTHER)).alias(f"c_{c}"))
+            cols.append(F.coalesce(x, F.lit(MISSING)).alias(f"c_{c}"))
+        elif kind == "text":
+            cols.append(F.split(F.lower(F.coalesce(x, F.lit(""))), r"[^\p{L}\p{N}]+").alias(f"t_{c}"))
     return df.select(*cols)
 
 
 def feature_stages(spec: FeatureSpec, relative_error: float = 0.001) -> Pipeline:
-    """Median imputation, one-hot encoding and assembly into `features`."""
+    """Median imputation, hashed categories and words, and assembly into `features`."""
     num = spec.numeric_columns()
     cat = spec.category_columns()
     stages = []
@@ -150,10 +151,10 @@ def feature_stages(spec: FeatureSpec, relative_error: float = 0.001) -> Pipeline
                               relativeError=relative_error))
         assembled += [f"{c}_imp" for c in num]
     if cat:
-        stages.append(StringIndexer(inputCols=cat, outputCols=[f"{c}_idx" for c in cat],
-                                    handleInvalid="keep", stringOrderType="alphabetAsc"))
-        stages.append(OneHotEncoder(inputCols=[f"{c}_idx" for c in cat], outputCols=[f"{c}_vec" for c in cat],
-                                    handleInvalid="keep", dropLast=True))
-        assembled += [f"{c}_vec" for c in cat]
+        stages.append(FeatureHasher(inputCols=cat, outputCol="categories", numFeatures=CATEGORY_SLOTS))
+        assembled.append("categories")
+    for c in spec.text_columns():
+        stages.append(HashingTF(inputCol=c, outputCol=f"{c}_words", numFeatures=WORD_SLOTS, binary=True))
+        assembled.append(f"{c}_words")
     stages.append(VectorAssembler(inputCols=assembled, outputCol="features", handleInvalid="keep"))
     return Pipeline(stages=stages)

@@ -22,6 +22,7 @@ from pyspark.ml.regression import (DecisionTreeRegressionModel, DecisionTreeRegr
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricewell import storage
 from pricewell.functions import metrics
 from pricewell.models import blend
 from pricewell.models.features import FeatureSpec, feature_stages, learn_spec, prepare
@@ -74,7 +75,8 @@ class GroupMean:
     def fit(cls, rows: DataFrame, key: str, label: str = LABEL) -> "GroupMean":
         """Group means and the overall mean from one rollup pass over `rows`."""
         agg = (rows.rollup(F.col(key).alias("_gkey"))
-                   .agg(F.avg(label).alias("_gmean"), F.grouping_id().alias("_all")).persist())
+                   .agg(F.avg(label).alias("_gmean"), F.grouping_id().alias("_all")))
+        agg = storage.stage(agg, f"{storage.scratch_folder(rows.sparkSession, 'group_mean')}/means")
         stats = agg.agg(F.count_if(F.col("_all") == 0).alias("g"),
                         F.max(F.when(F.col("_all") == 1, F.col("_gmean"))).alias("m")).first()
         means = agg.where(F.col("_all") == 0).select("_gkey", "_gmean")

@@ -62,7 +62,7 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, ps: list[float],
     base = df.select(*keys, v.alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan(F.col("_v")))
     # Both passes read the (keys, value) rows: stage them once in the shared folder so the
     # upstream plan runs once and a lost executor re-reads files instead of recomputing it.
-    folder = storage.run_folder(df.sparkSession, "quantiles")
+    folder = storage.scratch_folder(df.sparkSession, "quantiles")
     base = storage.stage(base, f"{folder}/values")
     probes = []
     for p in ps:

@@ -5,9 +5,9 @@ sparse columns, removes lot-size outliers, labels and splits the rows by sale
 date, stages the split rows as Parquet under the shared run folder, fits the
 predictor on the training rows and ranks every candidate on the test rows.
 
-A fitted job is remembered per session and data folder, so the reports that
-need the same fit (leaderboard, blend weights, importance, scoring) load the
-saved predictor instead of fitting again.
+A fitted job is remembered for as long as the listings' files stay the same, so
+reports on one fit (leaderboard, importance, scoring) load the saved predictor
+instead of fitting again. Jobs whose result is the fit itself always fit anew.
 """
 
 from __future__ import annotations
@@ -43,6 +43,7 @@ class JobRun:
     weights: dict
     chosen: str
     outliers_removed: int | None
+    rows_schema: StructType
     fitted: Predictor | None = None
 
     def predictor(self, spark: SparkSession) -> Predictor:
@@ -73,9 +74,9 @@ def _job_input(raw: DataFrame, job: config.PriceJob) -> tuple[DataFrame, list[st
 
 
 def run_job(spark: SparkSession, data_dir: str, job: config.PriceJob, refit: bool = False) -> JobRun:
-    """Fit (or reuse the fit of) one price job over the listings of `data_dir`."""
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), job.name)
-    if not refit and key in _RUNS and tables.is_folder(f"{_RUNS[key].folder}/predictor"):
+    """Fit one price job over the listings of `data_dir`, or reuse its fit if the table's files are the same."""
+    key = (spark.sparkContext.applicationId, job.name, tables.table_version(spark, data_dir, "house_listings"))
+    if not refit and key in _RUNS and storage.is_folder(spark, f"{_RUNS[key].folder}/predictor"):
         return _RUNS[key]
     raw = tables.listings(spark, data_dir)
     folder = storage.run_folder(spark, f"{job.name}_price_model")
@@ -101,7 +102,7 @@ def run_job(spark: SparkSession, data_dir: str, job: config.PriceJob, refit: boo
     test_rows, test_rmse = rmse_by_model(scored, names)
     run = JobRun(job, folder, kept, report.fit_rows + report.holdout_rows, test_rows, report.fit_rows,
                  report.holdout_rows, report.holdout_rmse, test_rmse, predictor.weights, predictor.chosen,
-                 outliers, predictor)
+                 outliers, rows.schema, predictor)
     leaderboard_frame(spark, run).write.parquet(f"{folder}/leaderboard")
     job_report(spark, run).write.parquet(f"{folder}/report")
     saving.result()
@@ -121,7 +122,7 @@ def job_report(spark: SparkSession, run: JobRun) -> DataFrame:
 
 def _split(spark: SparkSession, folder: str, split: str, schema) -> DataFrame:
     path = f"{folder}/rows/split={split}"
-    if tables.is_folder(path):
+    if storage.is_folder(spark, path):
         return spark.read.parquet(path)
     fields = [f for f in schema.fields if f.name != "split"]
     return spark.createDataFrame([], StructType(fields))
@@ -144,35 +145,37 @@ def leaderboard_frame(spark: SparkSession, run: JobRun) -> DataFrame:
 
 def baseline_price_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leaderboard of the baseline job (five raw features, 2021 training window)."""
-    run = run_job(spark, data_dir, config.BASELINE)
+    run = run_job(spark, data_dir, config.BASELINE, refit=True)
     return spark.read.parquet(f"{run.folder}/leaderboard")
 
 
 def enriched_price_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leaderboard of the enriched job (pruned, cleaned, outliers removed, nine features)."""
-    run = run_job(spark, data_dir, config.ENRICHED)
+    run = run_job(spark, data_dir, config.ENRICHED, refit=True)
     return spark.read.parquet(f"{run.folder}/leaderboard")
 
 
 def fit_regressor_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = run_job(spark, data_dir, config.ENRICHED)
+    run = run_job(spark, data_dir, config.ENRICHED, refit=True)
     rows = [(m, run.fit_rows, run.holdout_rows, run.holdout_rmse[m]) for m in run.holdout_rmse if m != ENSEMBLE]
     return spark.createDataFrame(rows, "model string, fit_rows bigint, holdout_rows bigint, holdout_rmse double")
 
 
 def weighted_ensemble_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = run_job(spark, data_dir, config.ENRICHED)
+    run = run_job(spark, data_dir, config.ENRICHED, refit=True)
     rows = [(m, float(run.weights.get(m, 0.0)), run.holdout_rmse[m]) for m in run.holdout_rmse if m != ENSEMBLE]
     rows.append((ENSEMBLE, 1.0, run.holdout_rmse[ENSEMBLE]))
     return spark.createDataFrame(rows, "model string, weight double, holdout_rmse double")
 
 
 def leaderboard_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every candidate's and the blend's error on the test rows, which are scored each time."""
     run = run_job(spark, data_dir, config.ENRICHED)
-    ranks = _ranked(run.test_rmse)
-    rows = [(m, run.test_rmse[m], run.holdout_rmse.get(m),
-             None if run.test_rmse[m] is None else -run.test_rmse[m], ranks[m], run.test_rows)
-            for m in run.test_rmse]
+    scored = run.predictor(spark).predict_all(_split(spark, run.folder, "test", run.rows_schema), keep=[LABEL])
+    test_rows, rmse = rmse_by_model(scored, list(run.test_rmse))
+    ranks = _ranked(rmse)
+    rows = [(m, rmse[m], run.holdout_rmse.get(m), None if rmse[m] is None else -rmse[m], ranks[m], test_rows)
+            for m in rmse]
     return spark.createDataFrame(
         rows, "model string, test_rmse double, holdout_rmse double, score_test double, rank int, test_rows bigint")
 
@@ -258,8 +261,8 @@ def feature_importance_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def auto_features_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature kinds inferred from the raw columns of the enriched training rows, with fitted encodings.
 
-    Per raw column: the inferred kind and the counts behind it, the category
-    levels kept, and the median the fitted imputer fills in (for numeric kinds,
+    Per raw column: the inferred kind and the counts behind it, the number of
+    levels of a category, and the median the fitted imputer fills in (for numeric kinds,
     of the first derived feature). Everything is learned on training rows only.
     """
     from pricewell.models.features import feature_stages, infer_kinds, learn_spec, prepare
@@ -278,12 +281,12 @@ def auto_features_table(spark: SparkSession, data_dir: str) -> DataFrame:
         raw_col = next(c for c in spec.kinds if name.startswith(f"f_{c}"))
         first_feature.setdefault(raw_col, name)
     enc = spark.createDataFrame(
-        [(c, len(spec.categories.get(c, [])), fills.get(first_feature.get(c))) for c in spec.kinds]
-        or [("", 0, None)], "column_name string, levels int, fill_value double")
+        [(c, fills.get(first_feature.get(c))) for c in spec.kinds] or [("", None)],
+        "column_name string, fill_value double")
     kinds = infer_kinds(train, inputs)
     return kinds.join(F.broadcast(enc), "column_name", "left").select(
         "column_name", "kind", "present", "dates", "money", "areas", "numbers", "distinct_estimate",
-        F.coalesce("levels", F.lit(0)).alias("levels"), "fill_value")
+        F.when(F.col("kind") == "category", F.col("distinct_estimate")).otherwise(0).alias("levels"), "fill_value")
 
 
 def model_error_by_region_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pricewell.streaming import jobs, snapshots
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    folder, pattern = tables.table_stream_source(data_dir, name)
+    folder, pattern = tables.table_stream_source(spark, data_dir, name)
     schema = tables.read_table(spark, data_dir, name).schema
     return jobs.file_stream(spark, folder, pattern, schema, max_files)
 

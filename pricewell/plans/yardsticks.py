@@ -32,7 +32,7 @@ def _job(spark: SparkSession, data_dir: str, job: config.PriceJob, raw: DataFram
     """A job's labelled split rows (narrow columns), staged once: fitting and scoring both read the files."""
     raw = tables.listings(spark, data_dir) if raw is None else raw
     rows = listings.job_rows(raw, job).select(*_YARDSTICK_COLUMNS)
-    return storage.stage(rows, f"{storage.run_folder(spark, f'{job.name}_split_rows')}/rows")
+    return storage.stage(rows, f"{storage.scratch_folder(spark, f'{job.name}_split_rows')}/rows")
 
 
 def type_mean_predictions(rows: DataFrame) -> DataFrame:

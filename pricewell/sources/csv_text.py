@@ -21,8 +21,12 @@ def null_tokens(c: Column, tokens=NA_TOKENS) -> Column:
 
 
 def read_csv_text(spark: SparkSession, path: str, tokens=NA_TOKENS) -> DataFrame:
-    """Read CSV files with a header row; every column as text, missing tokens as NULL."""
+    """Read CSV files with a header row; every column as text, missing tokens as NULL.
+
+    All files must have the same columns in the same order; a file that differs stops the job.
+    """
     df = (spark.read.option("header", True).option("inferSchema", False).option("multiLine", True)
+               .option("enforceSchema", False)
                .option("quote", '"').option("escape", '"').option("mode", "FAILFAST")
                .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
                .csv(path))

@@ -18,15 +18,12 @@ from pyspark.sql.datasource import (DataSource, DataSourceArrowWriter, DataSourc
                                     WriterCommitMessage)
 from pyspark.sql.types import StructType
 
+from pricewell.sources.paths import file_system
+
 FORMAT = "feather"
 MANIFEST = "_manifest.json"
 
 
-def _fs(path: str):
-    from pyarrow import fs
-    return fs.FileSystem.from_uri(path) if "://" in path else (fs.LocalFileSystem(), path)
-
-
 def _join(folder: str, name: str) -> str:
     return folder.rstrip("/") + "/" + name
 
@@ -34,12 +31,12 @@ def _join(folder: str, name: str) -> str:
 def list_files(folder: str) -> list[str]:
     """Committed files of a folder (from its manifest), else every `.arrow`/`.feather` file."""
     from pyarrow import fs as pafs
-    filesystem, root = _fs(folder)
+    filesystem, root = file_system(folder)
     man = _join(root, MANIFEST)
     if filesystem.get_file_info(man).type == pafs.FileType.File:
         with filesystem.open_input_stream(man) as f:
             return [_join(folder, n) for n in json.loads(f.read().decode())["files"]]
-    infos = filesystem.get_file_info(pafs.FileSelector(root))
+    infos = filesystem.get_file_info(pafs.FileSelector(root, allow_not_found=True))
     return sorted(_join(folder, i.base_name) for i in infos
                   if i.type == pafs.FileType.File and i.base_name.endswith((".arrow", ".feather")))
 
@@ -54,6 +51,8 @@ class FeatherWriter(DataSourceArrowWriter):
     def __init__(self, path: str, schema: StructType):
         self.path = path
         self.schema = schema
+        # Files that are there before this write stay part of the table.
+        self.earlier = [f.rpartition("/")[2] for f in list_files(path)]
 
     def write(self, iterator):
         from pyarrow import ipc
@@ -61,7 +60,7 @@ class FeatherWriter(DataSourceArrowWriter):
         ctx = TaskContext.get()
         part = ctx.partitionId() if ctx else 0
         name = f"part-{part:05d}-{uuid.uuid4().hex}.arrow"
-        filesystem, root = _fs(self.path)
+        filesystem, root = file_system(self.path)
         filesystem.create_dir(root, recursive=True)
         rows = 0
         with filesystem.open_output_stream(_join(root, name)) as sink:
@@ -78,13 +77,13 @@ class FeatherWriter(DataSourceArrowWriter):
         return _Written(name, rows)
 
     def commit(self, messages):
-        filesystem, root = _fs(self.path)
-        names = sorted(m.name for m in messages if m is not None)
+        filesystem, root = file_system(self.path)
+        names = self.earlier + sorted(m.name for m in messages if m is not None)
         with filesystem.open_output_stream(_join(root, MANIFEST)) as f:
             f.write(json.dumps({"files": names}).encode())
 
     def abort(self, messages):
-        filesystem, root = _fs(self.path)
+        filesystem, root = file_system(self.path)
         for m in messages:
             if m is not None:
                 filesystem.delete_file(_join(root, m.name))
@@ -106,7 +105,7 @@ class FeatherReader(DataSourceReader):
         from pyarrow import ipc
         parts = []
         for file in list_files(self.path):
-            filesystem, p = _fs(file)
+            filesystem, p = file_system(file)
             with filesystem.open_input_file(p) as f:
                 n = ipc.open_file(f).num_record_batches
             parts += [_Batch(file, i) for i in range(n)]
@@ -116,7 +115,7 @@ class FeatherReader(DataSourceReader):
         from pyarrow import ipc
         if partition.index < 0:
             return
-        filesystem, p = _fs(partition.file)
+        filesystem, p = file_system(partition.file)
         with filesystem.open_input_file(p) as f:
             batch = ipc.open_file(f).get_batch(partition.index)
             yield batch.select(self.names)
@@ -135,7 +134,7 @@ class FeatherDataSource(DataSource):
         files = list_files(self.options["path"])
         if not files:
             raise ValueError(f"no Arrow IPC files under {self.options['path']}")
-        filesystem, p = _fs(files[0])
+        filesystem, p = file_system(files[0])
         with filesystem.open_input_file(p) as f:
             schema = ipc.open_file(f).schema
         wanted = self.options.get("columns")
@@ -168,7 +167,7 @@ def write_feather(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     from pyarrow import fs as pafs
     if mode not in ("errorifexists", "append"):
         raise ValueError("mode must be 'errorifexists' or 'append'")
-    filesystem, root = _fs(path)
+    filesystem, root = file_system(path)
     if mode == "errorifexists" and filesystem.get_file_info(root).type == pafs.FileType.Directory \
             and list_files(path):
         raise ValueError(f"{path} already holds Arrow IPC files")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricewell import storage
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -30,16 +32,19 @@ def store_item_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "store_item_test")
 
 
-def is_folder(path: str) -> bool:
-    from pyarrow import fs
-    p = path.removeprefix("file:")
-    filesystem, root = fs.FileSystem.from_uri(p) if "://" in p else (fs.LocalFileSystem(), p)
-    return filesystem.get_file_info(root).type == fs.FileType.Directory
+def table_version(spark: SparkSession, data_dir: str, name: str) -> tuple:
+    """(path, size, time of change) of each of a table's files: differs once the table does."""
+    fs, path = storage.hadoop_path(spark, table_path(data_dir, name))
+    files, found = fs.listFiles(path, True), []
+    while files.hasNext():
+        f = files.next()
+        found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return tuple(sorted(found))
 
 
-def table_stream_source(data_dir: str, name: str) -> tuple[str, str]:
+def table_stream_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
     """(folder, file pattern) that a file stream reads to receive one table's files."""
     path = table_path(data_dir, name)
-    if is_folder(path):
+    if storage.is_folder(spark, path):
         return path, "*.parquet"
     return data_dir.rstrip("/"), f"{name}.parquet"

@@ -21,18 +21,15 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from pricewell.sources.csv_text import NA_TOKENS
 
-FORMAT = "zipped_csv"
-
+from pricewell.sources.paths import file_system
 
-def _fs(path: str):
-    from pyarrow import fs
-    return fs.FileSystem.from_uri(path) if "://" in path else (fs.LocalFileSystem(), path)
+FORMAT = "zipped_csv"
 
 
 def list_archives(path: str) -> list[str]:
     """The `.zip` files at `path` (a file or a folder, searched recursively), sorted."""
     from pyarrow import fs as pafs
-    filesystem, root = _fs(path)
+    filesystem, root = file_system(path)
     info = filesystem.get_file_info(root)
     if info.type == pafs.FileType.File:
         return [path]
@@ -43,7 +40,7 @@ def list_archives(path: str) -> list[str]:
 
 
 def _open_zip(archive: str) -> zipfile.ZipFile:
-    filesystem, p = _fs(archive)
+    filesystem, p = file_system(archive)
     try:
         return zipfile.ZipFile(filesystem.open_input_file(p))
     except (zipfile.BadZipFile, OSError) as e:

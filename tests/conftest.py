@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session and DuckDB views over the test tables.
+"""Shared fixtures: one local Spark session and the folders of the test tables.
 
 The folder holding the sf0.001 / sf0.01 / sf0.1 table folders comes from the
 TEST_DATA_DIR environment variable.
@@ -6,16 +6,12 @@ TEST_DATA_DIR environment variable.
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("house_listings", "listings_to_score", "store_item_train", "store_item_test")
-
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -38,33 +34,3 @@ def spark():
 @pytest.fixture(scope="session", params=["sf0.01", "odd"])
 def data_dir(request):
     return os.path.join(data_root(), request.param)
-
-
-def duck(data_dir: str):
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6) + 0.0
-    return v
-
-
-def rows_of_spark(df):
-    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=repr)
-
-
-def rows_of_duck(con, sql):
-    return sorted((tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()), key=repr)
-
-
-def assert_same_rows(df, con, sql):
-    got, want = rows_of_spark(df), rows_of_duck(con, sql)
-    assert len(got) == len(want), (len(got), len(want))
-    diff = [(g, w) for g, w in zip(got, want) if g != w]
-    assert not diff, diff[:5]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pricewell.plans import listing_reports as L
 
-from conftest import duck
+from table_comparison import duck
 
 
 def _within_rank(values, v, p, tol=0.01):

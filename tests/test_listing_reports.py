@@ -6,7 +6,7 @@ import pytest
 
 from pricewell.plans import listing_reports as L
 
-from conftest import assert_same_rows, duck
+from table_comparison import assert_same_rows, duck
 
 CASES = [
     (L.clean_currency_table, L.CLEAN_CURRENCY_SQL),

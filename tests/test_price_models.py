@@ -12,7 +12,7 @@ from pricewell.plans import price_jobs as P
 from pricewell.plans import stream_queries as ST
 from pricewell.plans import yardsticks as Y
 
-from conftest import duck, rows_of_spark
+from table_comparison import duck, rows_of_spark
 
 
 @pytest.fixture(scope="module")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pricewell.plans import listing_reports as L
 from pricewell.plans import price_jobs as P
 
-from conftest import duck
+from table_comparison import duck
 
 
 def test_schema_report(spark, data_dir):

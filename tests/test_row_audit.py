@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pricewell.plans import listing_reports as L
 
-from conftest import assert_same_rows, duck
+from table_comparison import assert_same_rows, duck
 
 
 def test_row_audit_matches_sql(spark, data_dir):

@@ -6,7 +6,7 @@ import pytest
 
 from pricewell.plans import store_item_reports as SI
 
-from conftest import assert_same_rows, duck
+from table_comparison import assert_same_rows, duck
 
 CASES = [
     (SI.store_item_validate_table, SI.STORE_ITEM_VALIDATE_SQL),

@@ -10,7 +10,7 @@ from pricewell.plans import stream_queries as Q
 from pricewell.sources import tables
 from pricewell.streaming import jobs, snapshots
 
-from conftest import assert_same_rows, duck
+from table_comparison import assert_same_rows, duck
 
 WEEKLY_SQL = Q.WEEKLY_SALES_BY_REGION_SQL
 

@@ -8,7 +8,7 @@ import pytest
 
 from pricewell.plans import yardsticks as Y
 
-from conftest import assert_same_rows, duck
+from table_comparison import assert_same_rows, duck
 
 CASES = [
     (Y.type_mean_baseline_table, Y.TYPE_MEAN_BASELINE_SQL),
