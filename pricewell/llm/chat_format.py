@@ -76,8 +76,10 @@ def reply_paths(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     paths = leaves.select("tree", F.col("message").alias("leaf"), "rank", F.lit(0).alias("place"), "message")
     for k in reversed(range(len(jumps) - 1)):
         up = jumps[k].where("up is not null").select("tree", "message", "up")
-        paths = paths.union(paths.join(up, ["tree", "message"])
-                            .select("tree", "leaf", "rank", F.col("place") + (1 << k), F.col("up").alias("message")))
+        both = F.array(F.struct("place", "message"),
+                       F.struct((F.col("place") + (1 << k)).alias("place"), F.col("up").alias("message")))
+        paths = (paths.join(up, ["tree", "message"], "left").select("tree", "leaf", "rank", F.inline(both))
+                 .where("message is not null"))
     return paths
 
 
