@@ -55,27 +55,30 @@ def reply_paths(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     folder = storage.scratch_folder(messages.sparkSession, "reply_paths")
     nodes = messages.select("tree", "message", "parent", F.coalesce("score", F.lit(0.0)).alias("score"))
     known = messages.select("tree", F.col("message").alias("parent"), F.lit(True).alias("known")).distinct()
-    jumps = [storage.stage(
+    first = storage.stage(
         nodes.join(known, ["tree", "parent"], "left")
         .select("tree", "message", F.when(F.col("known"), F.col("parent")).alias("up"), "score", F.lit(1).alias("length")),
-        f"{folder}/jump0")]
-    limit = jumps[0].count().bit_length() + 1  # a chain that is longer runs in a circle
-    while len(jumps) <= limit and jumps[-1].where("up is not null").limit(1).count():
-        upper = jumps[-1].select("tree", F.col("message").alias("up"), F.col("up").alias("next"),
-                                 F.col("score").alias("more"), F.col("length").alias("further"))
-        jumps.append(storage.stage(
-            jumps[-1].join(upper, ["tree", "up"], "left")
-            .select("tree", "message", F.col("next").alias("up"),
-                    (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score"),
-                    (F.col("length") + F.coalesce("further", F.lit(0))).alias("length")),
-            f"{folder}/jump{len(jumps)}"))
-    answered = jumps[0].where("up is not null").select("tree", F.col("up").alias("message")).distinct()
+        f"{folder}/jump0")
+    limit = first.count().bit_length() + 1  # a chain that is longer runs in a circle
+    jumps, ended = [first.where("up is not null")], first.where("up is null")
+    while len(jumps) <= limit and not jumps[-1].isEmpty():
+        upper = jumps[-1].union(ended).select(
+            "tree", F.col("message").alias("up"), F.col("up").alias("next"),
+            F.col("score").alias("more"), F.col("length").alias("further"))
+        longer = storage.stage(
+            jumps[-1].join(upper, ["tree", "up"])
+            .select("tree", "message", F.col("next").alias("up"), (F.col("score") + F.col("more")).alias("score"),
+                    (F.col("length") + F.col("further")).alias("length")),
+            f"{folder}/jump{len(jumps)}")
+        ended = ended.union(longer.where("up is null"))
+        jumps.append(longer.where("up is not null"))
+    answered = jumps[0].select("tree", F.col("up").alias("message")).distinct()
     best = Window.partitionBy("tree").orderBy(F.desc(F.col("score") / F.col("length")), F.desc("length"), "message")
-    leaves = (jumps[-1].where("up is null").join(answered, ["tree", "message"], "left_anti")
+    leaves = (ended.join(answered, ["tree", "message"], "left_anti")
               .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= per_tree))
     paths = leaves.select("tree", F.col("message").alias("leaf"), "rank", F.lit(0).alias("place"), "message")
     for k in reversed(range(len(jumps) - 1)):
-        up = jumps[k].where("up is not null").select("tree", "message", "up")
+        up = jumps[k].select("tree", "message", "up")
         both = F.array(F.struct("place", "message"),
                        F.struct((F.col("place") + (1 << k)).alias("place"), F.col("up").alias("message")))
         paths = (paths.join(up, ["tree", "message"], "left").select("tree", "leaf", "rank", F.inline(both))
