@@ -1,4 +1,4 @@
-"""Join helpers that broadcast a side only after checking its size."""
+"""Join helpers: broadcasts behind a size check, and joins in which null equals null."""
 
 from __future__ import annotations
 
@@ -17,3 +17,12 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on equal keys, null being a value of its own; the keys of the left side are kept."""
+    names = {k: f"_right_{k}" for k in keys}
+    on = F.lit(True)
+    for k, r in names.items():
+        on = on & F.col(f"`{k}`").eqNullSafe(F.col(f"`{r}`"))
+    return left.join(right.withColumnsRenamed(names), on, how).drop(*names.values())

@@ -2,8 +2,8 @@
 
 Each report is a grouped aggregation with partial (map-side) aggregation,
 after the exact-repeat removal the reports are defined on. Medians use the
-two-pass exact selection of `operators.quantiles`, so a city holding a large
-share of all rows never lands whole in one task.
+exact ranks of `operators.quantiles`, so a city holding a large share of all
+rows never lands whole in one task.
 """
 
 from __future__ import annotations
@@ -20,14 +20,32 @@ from pricewell.operators.quantiles import exact_quantiles
 PRICE_LO, PRICE_HI = 10 ** config.LABEL_RANGE[0], 10 ** config.LABEL_RANGE[1]
 
 
-def price_per_sqft(raw: DataFrame) -> DataFrame:
-    rows = listings.distinct_rows(raw, ["region", "type", "sold_price", "total_interior_livable_area"])
+def sales_per_sqft(raw: DataFrame) -> DataFrame:
+    """region, type, sold_on and price per square foot of every plausible sale, repeated rows counted once."""
+    rows = listings.distinct_rows(raw, ["region", "type", "sold_on", "sold_price", "total_interior_livable_area"])
     price = text.money("sold_price")
     area = text.area_sqft("total_interior_livable_area")
-    ppsf = (rows.select("region", "type", price.alias("price"), area.alias("area"))
+    return (rows.select("region", "type", text.sale_date("sold_on").alias("sold_on"), price.alias("price"),
+                        area.alias("area"))
                 .where(F.col("price").between(PRICE_LO, PRICE_HI) & (F.col("area") > 0))
-                .select("region", "type", (F.col("price") / F.col("area")).alias("ppsf")))
-    return exact_quantiles(ppsf, ["region", "type"], "ppsf", [0.5], names=["median_ppsf"],
+                .select("region", "type", "sold_on", (F.col("price") / F.col("area")).alias("ppsf")))
+
+
+def price_trend(raw: DataFrame) -> DataFrame:
+    """Median price per square foot by city, type and month, with the change from the month just before.
+
+    The change is null after a month without sales. Rows without a readable sale date are left out.
+    """
+    sales = sales_per_sqft(raw).where("sold_on is not null").withColumn("month", F.trunc("sold_on", "month"))
+    months = exact_quantiles(sales, ["region", "type", "month"], "ppsf", [0.5], names=["median_ppsf"])
+    series = Window.partitionBy("region", "type").orderBy("month")
+    follows = F.lag("month").over(series) == F.add_months("month", -1)
+    change = F.when(follows, F.col("median_ppsf") / F.lag("median_ppsf").over(series) - 1)
+    return months.select("region", "type", "month", F.col("n").alias("sales"), "median_ppsf", change.alias("change"))
+
+
+def price_per_sqft(raw: DataFrame) -> DataFrame:
+    return exact_quantiles(sales_per_sqft(raw), ["region", "type"], "ppsf", [0.5], names=["median_ppsf"],
                            value_aggs={"mean_ppsf": F.avg}).select(
         "region", "type", F.col("n").alias("rows"), "mean_ppsf", "median_ppsf")
 

@@ -83,7 +83,7 @@ def describe_numeric(df: DataFrame, cols: list[str] | None = None, exact: bool =
     """count, mean, std (n-1), min, q1, median, q3, max per numeric column.
 
     `exact=True` interpolates quartiles between order statistics (position
-    p(n-1)) with the two-pass exact selection of `operators.quantiles`;
+    p(n-1)) by the exact ranks of `operators.quantiles`;
     `exact=False` uses the bounded-memory quantile sketch alone, with rank
     error about 1/accuracy. Both start from one unpivot of the columns.
     """
@@ -95,7 +95,7 @@ def describe_numeric(df: DataFrame, cols: list[str] | None = None, exact: bool =
     names = ["q1", "median", "q3"]
     ps = [0.25, 0.5, 0.75]
     if exact:
-        q = exact_quantiles(long, ["column_name"], "v", ps, names=names, value_aggs=stats, accuracy=accuracy)
+        q = exact_quantiles(long, ["column_name"], "v", ps, names=names, value_aggs=stats)
     else:
         x = F.nanvl(F.col("v"), F.lit(None).cast("double"))
         q = long.groupBy("column_name").agg(

@@ -1,55 +1,48 @@
-"""Exact per-group quantiles without gathering a whole group in one task.
+"""Exact ranks and quantiles of groups of any size, without gathering a group in one task.
 
-Two passes:
-
-1. A bounded-memory quantile sketch per group (`percentile_approx`, rank
-   error at most n/accuracy) gives, for every wanted quantile, a value
-   bracket [lo, hi] that surely contains the exact order statistic.
-2. One aggregation over the rows, joined to their group's brackets, counts
-   the values below lo, equal to lo and equal to hi, and collects only the
-   values strictly between lo and hi: about 6n/accuracy values, however
-   skewed the group and however many ties sit on the bracket ends. Groups of
-   at most 2 x accuracy values use their whole range as the bracket.
-
-The order statistic is then read from that short sorted window. The result
-equals Spark's exact `percentile` (linear interpolation at p(n-1)) or the
-lower-value discrete quantile, but no task ever holds a group's full value set.
+Equal values of a group are counted into one row, combined before the shuffle.
+The counted values are sorted over all tasks by ranges of (group, value), so a
+large group spreads over many tasks. The totals of the ranges, a few rows per
+group, say how many values lie before each range; a running sum inside a range
+gives the rest. A quantile is then the value whose ranks include the wanted one.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from pricewell import storage
-from pricewell.operators.joins import broadcast_if_small
+from pricewell.operators.joins import join_null_safe
 
-DEFAULT_ACCURACY = 10_000
-_MARGIN = 3.0
-SMALL_GROUP = 2
-# Most groups whose brackets are broadcast (one small row each).
-BRACKET_BROADCAST_ROWS = 100_000
 
+def running_counts(counted: DataFrame, keys: list[str], value: str, counts: list[str]) -> DataFrame:
+    """Add `<c>_before`, the group's sum over smaller values, and `<c>_total` for each column of `counts`.
 
-def _pick(rank: Column, below: Column, at_lo: Column, inner: Column, at_hi: Column,
-          lo: Column, hi: Column) -> Column:
-    """Value of 0-based rank `rank` in the sorted group, from the bracket window."""
-    r = rank - below
-    size = F.size(inner)
-    return (F.when(r < 0, F.raise_error(F.lit("quantile bracket missed its rank")))
-             .when(r < at_lo, lo)
-             .when(r < at_lo + size, F.try_element_at(inner, (r - at_lo + 1).cast("int")))
-             .when(r < at_lo + size + at_hi, hi)
-             .otherwise(F.raise_error(F.lit("quantile bracket missed its rank"))))
+    `counted` has one row per group and value. Keys may be null; the value may not.
+    """
+    folder = storage.scratch_folder(counted.sparkSession, "running_counts")
+    ordered = storage.stage(counted.repartitionByRange(*keys, value).withColumn("_range", F.spark_partition_id()),
+                            f"{folder}/ordered")
+    group = Window.partitionBy(*keys)
+    ranges = (ordered.groupBy(*keys, "_range").agg(*[F.sum(c).alias(f"_{c}") for c in counts])
+              .select(*keys, "_range",
+                      *[(F.sum(f"_{c}").over(group.orderBy("_range")) - F.col(f"_{c}")).alias(f"_{c}_ahead")
+                        for c in counts],
+                      *[F.sum(f"_{c}").over(group).alias(f"{c}_total") for c in counts]))
+    inside = Window.partitionBy(*keys, "_range").orderBy(value)
+    placed = join_null_safe(ordered, ranges, [*keys, "_range"])
+    before = {f"{c}_before": F.col(f"_{c}_ahead") + F.sum(c).over(inside) - F.col(c) for c in counts}
+    return placed.withColumns(before).drop("_range", *[f"_{c}_ahead" for c in counts])
 
 
 def exact_quantiles(df: DataFrame, keys: list[str], value: str, ps: list[float], discrete: bool = False,
-                    accuracy: int = DEFAULT_ACCURACY, names: list[str] | None = None,
-                    value_aggs: dict | None = None) -> DataFrame:
-    """One row per group: keys, `n` (non-null values) and one column per quantile.
+                    names: list[str] | None = None, value_aggs: dict | None = None) -> DataFrame:
+    """One row per group: keys, `n` (non-null values), `value_aggs` and one column per quantile.
 
     `value_aggs` maps output names to functions of the value column (for
-    example `F.avg`); they are computed in the same second pass.
+    example `F.avg`).
 
     `discrete=False`: linear interpolation between the order statistics at
     position p(n-1) (pandas' and Spark `percentile`'s rule). `discrete=True`:
@@ -57,57 +50,25 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, ps: list[float],
     value for the median of an even count).
     """
     names = names or [f"q{i}" for i in range(len(ps))]
-    eps = _MARGIN / accuracy
-    v = F.col(value).cast("double")
-    base = df.select(*keys, v.alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan(F.col("_v")))
-    # Both passes read the (keys, value) rows: stage them once in the shared folder so the
-    # upstream plan runs once and a lost executor re-reads files instead of recomputing it.
     folder = storage.scratch_folder(df.sparkSession, "quantiles")
-    base = storage.stage(base, f"{folder}/values")
-    probes = []
-    for p in ps:
-        probes += [max(0.0, p - eps), min(1.0, p + eps)]
-    sketch = base.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_min"),
-                                     F.max("_v").alias("_max"),
-                                     F.percentile_approx("_v", probes, accuracy).alias("_b"))
-    # Groups of at most SMALL_GROUP x accuracy values bracket with their whole range (a
-    # bounded window); larger ones with the sketch, whose margin covers both neighbours.
-    small = F.col("_n") <= F.lit(SMALL_GROUP * accuracy)
-    bounds = F.array(*[F.when(small, F.col("_min" if j % 2 == 0 else "_max")).otherwise(F.col("_b")[j])
-                       for j in range(len(probes))])
-    s = storage.stage(sketch.select(*[F.col(k).alias(f"_k_{k}") for k in keys], "_n", bounds.alias("_b")),
-                      f"{folder}/brackets")
-    # One bracket row per group: broadcast when the groups are few, so a hot group's
-    # rows are never gathered by a shuffle join on few keys.
-    s = broadcast_if_small(s, BRACKET_BROADCAST_ROWS)
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & base[k].eqNullSafe(s[f"_k_{k}"])
-    joined = base.join(s, cond, "inner")
-    aggs = [F.max("_n").alias("n")]
-    aggs += [fn(F.col("_v")).alias(name) for name, fn in (value_aggs or {}).items()]
-    for i in range(len(ps)):
-        lo, hi = F.col("_b")[2 * i], F.col("_b")[2 * i + 1]
-        x = F.col("_v")
-        aggs += [F.max(lo).alias(f"_lo{i}"), F.max(hi).alias(f"_hi{i}"),
-                 F.count_if(x < lo).alias(f"_below{i}"), F.count_if(x == lo).alias(f"_atlo{i}"),
-                 F.count_if((x == hi) & (hi > lo)).alias(f"_athi{i}"),
-                 F.sort_array(F.collect_list(F.when((x > lo) & (x < hi), x))).alias(f"_in{i}")]
-    g = joined.groupBy(*keys).agg(*aggs)
-    out = [F.col(k) for k in keys] + [F.col("n")] + [F.col(name) for name in (value_aggs or {})]
-    n = F.col("n")
-    for i, p in enumerate(ps):
-        args = [F.col(f"_below{i}"), F.col(f"_atlo{i}"), F.col(f"_in{i}"), F.col(f"_athi{i}"),
-                F.col(f"_lo{i}"), F.col(f"_hi{i}")]
-        if discrete:
-            k = F.greatest(F.ceil(F.lit(p) * n) - 1, F.lit(0))
-            val = _pick(k, *args)
-        else:
-            pos = F.lit(p) * (n - 1)
-            k = F.floor(pos)
-            frac = pos - k
-            a = _pick(k, *args)
-            b = F.when(frac > 0, _pick(k + 1, *args)).otherwise(a)
-            val = a + frac * (b - a)
-        out.append(val.cast("double").alias(names[i]))
-    return g.select(*out)
+    rows = df.select(*keys, F.col(value).cast("double").alias("_v")).where("_v is not null and not isnan(_v)")
+    if value_aggs:  # read twice then
+        rows = storage.stage(rows, f"{folder}/values")
+    ranked = running_counts(rows.groupBy(*keys, "_v").agg(F.count("*").alias("_n")), keys, "_v", ["_n"])
+    n = F.col("_n_total")
+
+    def at(rank: Column) -> Column:
+        return F.when((F.col("_n_before") <= rank) & (rank < F.col("_n_before") + F.col("_n")), F.col("_v"))
+
+    picks, out = [], []
+    for i, (p, name) in enumerate(zip(ps, names, strict=True)):
+        position = F.greatest(F.ceil(F.lit(p) * n) - 1, F.lit(0)) if discrete else F.lit(p) * (n - 1)
+        low, high, share = F.col(f"_low{i}"), F.col(f"_high{i}"), F.col(f"_share{i}")
+        picks += [F.max(at(F.floor(position))).alias(f"_low{i}"), F.max(at(F.ceil(position))).alias(f"_high{i}"),
+                  F.max(position - F.floor(position)).alias(f"_share{i}")]
+        out.append((low + share * (high - low)).alias(name))
+    result = ranked.groupBy(*keys).agg(F.max(n).alias("n"), *picks).select(*keys, "n", *out)
+    if value_aggs:
+        stats = rows.groupBy(*keys).agg(*[fn(F.col("_v")).alias(name) for name, fn in value_aggs.items()])
+        result = join_null_safe(result, stats, keys)
+    return result.select(*keys, "n", *(value_aggs or {}), *names)
