@@ -132,7 +132,7 @@ def fit_seasonal_model(history: DataFrame, origin: date) -> dict[str, DataFrame]
     - level: mean sales of each series over the 364 days before `origin`;
     - trend: growth of total sales between the last two 364-day windows (a scalar);
     - weekday factor per item: mean on that weekday / the item's mean;
-    - month factor per item: mean over complete calendar years of
+    - month factor per item: mean over calendar years with sales in every month of
       (mean in that month / mean in that year), so it averages to one over a year.
     All are grouped aggregations; the results are small tables keyed by series or item.
     """
@@ -151,11 +151,9 @@ def fit_seasonal_model(history: DataFrame, origin: date) -> dict[str, DataFrame]
     weekday = wd.select("item", "weekday", ((F.col("_s") / F.col("_n"))
                         / (F.sum("_s").over(item) / F.sum("_n").over(item))).alias("weekday_factor"))
     ym = h.groupBy("item", F.year("date").alias("year"), F.month("date").alias("month")).agg(
-        F.sum("sales").alias("_s"), F.count(F.lit(1)).alias("_n"),
-        F.count_distinct("date").alias("_days"), F.min("date").alias("_lo"), F.max("date").alias("_hi"))
+        F.sum("sales").alias("_s"), F.count(F.lit(1)).alias("_n"))
     iy = Window.partitionBy("item", "year")
-    complete = (F.count(F.lit(1)).over(iy) == 12) & (F.min("_lo").over(iy) == F.make_date(
-        F.col("year"), F.lit(1), F.lit(1))) & (F.max("_hi").over(iy) == F.make_date(F.col("year"), F.lit(12), F.lit(31)))
+    complete = F.count(F.lit(1)).over(iy) == 12
     ratio = (F.col("_s") / F.col("_n")) / (F.sum("_s").over(iy) / F.sum("_n").over(iy))
     month = (ym.select("item", "month", ratio.alias("r"), complete.alias("ok")).where("ok")
                .groupBy("item", "month").agg(F.avg("r").alias("month_factor")))

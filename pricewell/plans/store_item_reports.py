@@ -9,11 +9,13 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewell import storage
 from pricewell.operators import store_item as S
+from pricewell.operators.joins import broadcast_if_small
+from pricewell.operators.quantiles import exact_quantiles
 from pricewell.sources import tables
 
 FORECAST_ORIGIN = date(2022, 1, 1)
@@ -112,9 +114,9 @@ STORE_ITEM_MOVING_AVERAGE_SQL = (
 
 def store_item_forecast_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seasonal multiplicative forecast of every test row; model tables and forecasts are written."""
-    train = S.collapse_copies(tables.store_item_train(spark, data_dir))
-    model = S.fit_seasonal_model(train, FORECAST_ORIGIN)
     out = storage.run_folder(spark, "store_item_forecast")
+    train = storage.stage(S.collapse_copies(tables.store_item_train(spark, data_dir)), f"{out}/deduplicated")
+    model = S.fit_seasonal_model(train, FORECAST_ORIGIN)
     for name in ("level", "weekday", "month"):
         storage.write_table(model[name], f"{out}/model/{name}")
     spark.createDataFrame([(model["growth"],)], "growth double").write.parquet(f"{out}/model/growth")
@@ -125,11 +127,12 @@ def store_item_forecast_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _backtest_forecasts(spark: SparkSession, data_dir: str):
-    one = S.collapse_copies(tables.store_item_train(spark, data_dir))
+    out = storage.run_folder(spark, "store_item_backtest")
+    one = storage.stage(S.collapse_copies(tables.store_item_train(spark, data_dir)), f"{out}/deduplicated")
     fit = one.where(F.col("date") < F.lit(BACKTEST_ORIGIN))
     hold = (one.where((F.col("date") >= F.lit(BACKTEST_ORIGIN)) & F.col("sales").isNotNull())
                .withColumn("id", F.monotonically_increasing_id()))
-    hold = storage.stage(hold, f"{storage.run_folder(spark, 'store_item_backtest')}/holdout")
+    hold = storage.stage(hold, f"{out}/holdout")
     methods = {
         "seasonal_naive": S.seasonal_naive(fit, hold),
         "moving_average_28": S.moving_average(fit, hold, BACKTEST_ORIGIN, MOVING_AVERAGE_DAYS),
@@ -167,3 +170,28 @@ def store_item_backtest_by_item_table(spark: SparkSession, data_dir: str) -> Dat
         F.avg(S.smape(F.coalesce(F.col("f_model"), zero), F.col("sales"))).alias("smape_model"),
         F.avg(S.smape(F.coalesce(F.col("f_naive"), zero), F.col("sales"))).alias("smape_naive"))
     return out.withColumn("improvement", F.col("smape_naive") - F.col("smape_model"))
+
+
+def _horizon_week(origin: date) -> Column:
+    return (F.floor(F.datediff("date", F.lit(origin)) / 7) + 1).cast("int").alias("horizon_week")
+
+
+def store_item_forecast_intervals_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast of every test row with an 80% interval.
+
+    The interval adds the 0.1 and 0.9 quantiles of the seasonal model's backtest
+    errors for the same item and week ahead, which are written beside the run's
+    other tables. Bounds below 0 are raised to 0.
+    """
+    hold, methods = _backtest_forecasts(spark, data_dir)
+    forecast = methods["seasonal_model"].withColumnRenamed("sales", "forecast")
+    errors = hold.join(forecast, "id").select("item", _horizon_week(BACKTEST_ORIGIN),
+                                              (F.col("sales") - F.col("forecast")).alias("error"))
+    spread = exact_quantiles(errors, ["item", "horizon_week"], "error", [0.1, 0.9], names=["low", "high"])
+    spread = storage.stage(spread, f"{storage.run_folder(spark, 'store_item_intervals')}/error_quantiles")
+    days = tables.store_item_test(spark, data_dir).select("id", "item", _horizon_week(FORECAST_ORIGIN))
+    bounds = [F.when(F.col(c).isNotNull(), F.greatest(F.col("sales") + F.col(c), F.lit(0.0))).alias(name)
+              for c, name in (("low", "lower"), ("high", "upper"))]
+    return (days.join(store_item_forecast_table(spark, data_dir), "id")
+            .join(broadcast_if_small(spread), ["item", "horizon_week"], "left")
+            .select("id", "horizon_week", "sales", *bounds))
