@@ -33,7 +33,7 @@ class PriceJob:
 
     name: str
     label_offset: float
-    train_start: date
+    train_start: date | None
     test_start: date
     test_end: date
     prune_sparse: bool

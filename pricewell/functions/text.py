@@ -9,6 +9,8 @@ report which present values were lost that way (`to_number` and the
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ SQFT_PER_ACRE = 43560.0
 # Unicode-aware blank test and trim.
 _BLANK = r"(?U)^\s*$"
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
-# Accepted sale-date shapes: month/day/two-digit year (20yy), or ISO.
+# Accepted sale-date shapes: month/day/two-digit year, or ISO.
 US_SHORT_DATE = r"^[0-9]{2}/[0-9]{2}/[0-9]{2}$"
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
@@ -83,17 +85,35 @@ def area_sqft(c) -> Column:
     return F.when(acres, value * F.lit(SQFT_PER_ACRE)).otherwise(value)
 
 
-def sale_date(c) -> Column:
-    """Sale-date text (`MM/dd/yy` meaning 20yy, or `yyyy-MM-dd`) to a date.
+def area_by_units(c, units: dict[str, float]) -> Column:
+    """Area text to square feet by a table of units and their square feet.
+
+    Commas are deleted. The rest is a plain number, alone (square feet) or
+    followed by a unit of the table in any case, so `1 Acre` can be read.
+    Anything else gives NULL.
+    """
+    t = utrim(F.regexp_replace(_col(c), ",", ""))
+    names = "|".join(re.escape(u) for u in sorted(units, key=len, reverse=True))
+    shape = rf"(?iu)^([0-9]+(?:\.[0-9]+)?)(?:\s*({names}))?$" if units else r"^([0-9]+(?:\.[0-9]+)?)()$"
+    unit, factor = F.lower(F.regexp_extract(t, shape, 2)), F.lit(1.0)
+    for name, sqft in units.items():
+        factor = F.when(unit == name.lower(), F.lit(float(sqft))).otherwise(factor)
+    return F.when(t.rlike(shape), F.regexp_extract(t, shape, 1).try_cast("double") * factor)
+
+
+def sale_date(c, pivot: int = 2000) -> Column:
+    """Sale-date text (`MM/dd/yy` or `yyyy-MM-dd`) to a date.
 
-    The shape is checked first, so only real calendar days of those exact
-    forms parse; everything else (`unknown`, `02/30/21`) is NULL.
+    Two-digit years fall into the hundred years from `pivot` on. The shape is
+    checked first, so only real calendar days of those exact forms parse;
+    everything else (`unknown`, `02/30/21`) is NULL.
     """
     t = utrim(c)
     iso = F.when(t.rlike(ISO_DATE), t)
+    year = F.pmod(F.substring(t, 7, 2).try_cast("int") - F.lit(pivot), F.lit(100)) + F.lit(pivot)
     us = F.when(
         t.rlike(US_SHORT_DATE),
-        F.concat(F.lit("20"), F.substring(t, 7, 2), F.lit("-"),
+        F.concat(F.lpad(year.cast("string"), 4, "0"), F.lit("-"),
                  F.substring(t, 1, 2), F.lit("-"), F.substring(t, 4, 2)),
     )
     return F.coalesce(iso, us).try_cast("date")

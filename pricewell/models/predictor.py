@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import math
+import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -179,6 +180,7 @@ class FitReport:
     holdout_rows: int
     holdout_rmse: dict[str, float]
     selection: dict
+    fit_seconds: dict[str, float]
 
 
 def rmse_by_model(scored: DataFrame, names: list[str], label: str = LABEL) -> tuple[int, dict]:
@@ -209,10 +211,18 @@ def fit_predictor(train: DataFrame, inputs: list[str], id_col: str = "id", group
     assembled = feature_model.transform(prepared).select(id_col, LABEL, group_key, "_holdout", "features")
     assembled = assembled.persist(StorageLevel.MEMORY_AND_DISK)
     fit_vec = assembled.where(~F.col("_holdout"))
+    fit_seconds: dict[str, float] = {}
+
+    def timed(name: str, fit_model, *args):
+        start = time.monotonic()
+        model = fit_model(*args)
+        fit_seconds[name] = time.monotonic() - start
+        return model
+
     # Candidates are independent Spark jobs over the same cached rows: fit them concurrently.
     with ThreadPoolExecutor(max_workers=len(candidates) + 1) as pool:
-        futures = {name: pool.submit(make_estimator(name, seed).fit, fit_vec) for name in candidates}
-        gm_future = pool.submit(GroupMean.fit, fit.select(group_key, LABEL), group_key)
+        futures = {name: pool.submit(timed, name, make_estimator(name, seed).fit, fit_vec) for name in candidates}
+        gm_future = pool.submit(timed, GROUP_MEAN, GroupMean.fit, fit.select(group_key, LABEL), group_key)
         models = {name: futures[name].result() for name in candidates}
         group_mean = gm_future.result()
     predictor = Predictor(list(inputs), spec, feature_model, models, group_mean, {}, GROUP_MEAN,
@@ -235,4 +245,4 @@ def fit_predictor(train: DataFrame, inputs: list[str], id_col: str = "id", group
     predictor.group_mean = GroupMean.fit(rows.select(group_key, LABEL), group_key)
     assembled.unpersist()
     rows.unpersist()
-    return FitReport(predictor, fit_rows, holdout_rows, rmse, selection)
+    return FitReport(predictor, fit_rows, holdout_rows, rmse, selection, fit_seconds)

@@ -182,9 +182,10 @@ def with_price_label(df: DataFrame, offset: float, price_col: str = "sold_price"
     return out.where(F.col("label").between(lo, hi))
 
 
-def time_window(ts: Column, train_start: date, test_start: date, test_end: date) -> Column:
-    """'train' / 'test' for half-open date windows, NULL elsewhere."""
-    return (F.when((ts >= F.lit(train_start)) & (ts < F.lit(test_start)), F.lit("train"))
+def time_window(ts: Column, train_start: date | None, test_start: date, test_end: date) -> Column:
+    """'train' / 'test' for half-open date windows, NULL elsewhere; without a start, training takes all earlier dates."""
+    started = F.lit(True) if train_start is None else ts >= F.lit(train_start)
+    return (F.when(started & (ts < F.lit(test_start)), F.lit("train"))
              .when((ts >= F.lit(test_start)) & (ts < F.lit(test_end)), F.lit("test")))
 
 

@@ -128,13 +128,13 @@ def _split(spark: SparkSession, folder: str, split: str, schema) -> DataFrame:
     return spark.createDataFrame([], StructType(fields))
 
 
-def _ranked(metric: dict) -> dict[str, int]:
+def ranked(metric: dict) -> dict[str, int]:
     order = sorted(metric, key=lambda m: (metric[m] is None, metric[m] if metric[m] is not None else 0.0, m))
     return {m: i + 1 for i, m in enumerate(order)}
 
 
 def leaderboard_frame(spark: SparkSession, run: JobRun) -> DataFrame:
-    ranks = _ranked(run.test_rmse)
+    ranks = ranked(run.test_rmse)
     rows = [(m, run.train_rows, run.test_rows, run.test_rmse[m], ranks[m], m == run.chosen)
             for m in run.test_rmse]
     return spark.createDataFrame(rows, LEADERBOARD_SCHEMA)
@@ -173,7 +173,7 @@ def leaderboard_table(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_job(spark, data_dir, config.ENRICHED)
     scored = run.predictor(spark).predict_all(_split(spark, run.folder, "test", run.rows_schema), keep=[LABEL])
     test_rows, rmse = rmse_by_model(scored, list(run.test_rmse))
-    ranks = _ranked(rmse)
+    ranks = ranked(rmse)
     rows = [(m, rmse[m], run.holdout_rmse.get(m), None if rmse[m] is None else -rmse[m], ranks[m], test_rows)
             for m in rmse]
     return spark.createDataFrame(

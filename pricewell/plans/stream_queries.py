@@ -49,6 +49,15 @@ def stream_store_item_daily_totals_table(spark: SparkSession, data_dir: str) ->
     return snapshots.latest(spark, f"{run}/result")
 
 
+def stream_price_model_monitor_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly error of the enriched job's saved predictor on sales since the end of its training rows."""
+    predictor = price_jobs.run_job(spark, data_dir, config.ENRICHED).predictor(spark)
+    run = storage.run_folder(spark, "stream_price_model_monitor")
+    jobs.model_monitor_stream(_stream(spark, data_dir, "house_listings"), predictor, config.ENRICHED.test_start, run,
+                              f"{run}/_checkpoint")
+    return snapshots.latest(spark, f"{run}/result")
+
+
 WEEKLY_SALES_BY_REGION_SQL = (
     "SELECT CAST(date_trunc('week', d) AS DATE) AS week, region, count(*)::BIGINT AS sales, avg(label) AS mean_label "
     f"FROM (SELECT region, {R.sale_date('sold_on')} AS d, {R.label(R.money('sold_price'), 0.0)} AS label "

@@ -9,6 +9,8 @@ jobs publish versioned snapshots that readers take only once committed.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -94,3 +96,33 @@ def daily_totals_stream(stream: DataFrame, out: str, checkpoint: str, once: bool
         snapshots.merge(batch, out, batch_id, ["date", "store"])
     return _run(totals.writeStream.outputMode("update").foreachBatch(write)
                       .option("checkpointLocation", checkpoint), once)
+
+
+def model_errors(predictor, rows: DataFrame) -> DataFrame:
+    """Sums of the chosen model's and the per-type mean's errors per Monday-to-Sunday week of sale."""
+    scored = predictor.predict_all(rows, keep=["label", "sold_date"])
+    error = F.col(f"pred_{predictor.chosen}") - F.col("label")
+    base = F.col("pred_type_mean") - F.col("label")
+    return scored.groupBy(F.date_trunc("week", "sold_date").cast("date").alias("week")).agg(
+        F.count("*").alias("sales"), F.sum(error).alias("error"), F.sum(error * error).alias("squares"),
+        F.count(base).alias("base_sales"), F.sum(base * base).alias("base_squares"))
+
+
+def model_monitor_stream(stream: DataFrame, predictor, launch: date, out: str, checkpoint: str, once: bool = False):
+    """Keep a table of a price model's weekly error current as sales from `launch` on arrive.
+
+    Each batch writes its error sums, a few rows, into a folder of its own, so a
+    replayed batch counts once. The published snapshot adds up all batches; late
+    rows count in the week of their sale.
+    """
+    def write(batch: DataFrame, batch_id: int):
+        rows = listings.with_price_label(listings.drop_lot_outliers(batch), config.ENRICHED.label_offset)
+        rows = rows.withColumn("sold_date", text.sale_date("sold_on")).where(F.col("sold_date") >= F.lit(launch))
+        model_errors(predictor, rows).write.mode("overwrite").parquet(f"{out}/sums/batch={batch_id}")
+        sums = batch.sparkSession.read.parquet(f"{out}/sums").where(F.col("batch") <= batch_id)
+        n = F.sum("sales")
+        snapshots.publish(sums.groupBy("week").agg(
+            n.alias("sales"), F.sqrt(F.sum("squares") / n).alias("rmse"), (F.sum("error") / n).alias("bias"),
+            F.sqrt(F.try_divide(F.sum("base_squares"), F.sum("base_sales"))).alias("type_mean_rmse")),
+            f"{out}/result", batch_id)
+    return _run(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), once)

@@ -6,7 +6,7 @@ import math
 
 import duckdb
 
-TABLES = ("house_listings", "listings_to_score", "store_item_train", "store_item_test")
+TABLES = ("house_listings", "listings_to_score", "listing_price_history", "store_item_train", "store_item_test")
 
 
 def duck(data_dir: str):
