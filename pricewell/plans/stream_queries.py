@@ -46,7 +46,7 @@ def stream_weekly_sales_by_region_table(spark: SparkSession, data_dir: str) -> D
 def stream_store_item_daily_totals_table(spark: SparkSession, data_dir: str) -> DataFrame:
     run = storage.run_folder(spark, "stream_store_item_daily_totals")
     jobs.daily_totals_stream(_stream(spark, data_dir, "store_item_train"), f"{run}/result", f"{run}/_checkpoint")
-    return snapshots.latest(spark, f"{run}/result")
+    return snapshots.merged(spark, f"{run}/result", ["date", "store"])
 
 
 def stream_price_model_monitor_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,67 +1,37 @@
 """Idempotent, keyed loading of scraped batches into a listing table.
 
-The table is a series of Parquet snapshots `v=<n>` plus a log of loaded
-batch names. Merging a batch writes the next snapshot: the previous rows
-whose key the batch does not hold, plus one row per key of the batch. A batch
-whose name is already logged is skipped, so rerunning a load changes
-nothing. Readers always take the newest snapshot that has a commit marker, so
-a merge that dies half-way leaves the table as it was.
+Each batch is written once, as the changed rows of a versioned table, and its
+name is recorded. A batch whose name is recorded is skipped, so rerunning a load
+changes nothing; one that dies before its name is recorded is loaded again with
+the same result.
 """
 
 from __future__ import annotations
 
-import json
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-LOG = "_batches"
-
-
-def _fs(path: str):
-    from pyarrow import fs
-    p = path.removeprefix("file:")
-    return fs.FileSystem.from_uri(p) if "://" in p else (fs.LocalFileSystem(), p)
-
+from pricewell import storage
+from pricewell.streaming import snapshots
 
-def _versions(table: str) -> list[int]:
-    from pyarrow import fs as pafs
-    filesystem, root = _fs(table)
-    if filesystem.get_file_info(root).type != pafs.FileType.Directory:
-        return []
-    out = []
-    for info in filesystem.get_file_info(pafs.FileSelector(root)):
-        if info.type == pafs.FileType.Directory and info.base_name.startswith("v="):
-            marker = f"{info.path}/_SUCCESS"
-            if filesystem.get_file_info(marker).type == pafs.FileType.File:
-                out.append(int(info.base_name[2:]))
-    return sorted(out)
-
-
-def loaded_batches(table: str) -> list[str]:
-    from pyarrow import fs as pafs
-    filesystem, root = _fs(table)
-    log = f"{root}/{LOG}/log.json"
-    if filesystem.get_file_info(log).type != pafs.FileType.File:
-        return []
-    with filesystem.open_input_stream(log) as f:
-        return json.loads(f.read().decode())
+LOG = "_batches"
 
 
-def _record(table: str, names: list[str]) -> None:
-    filesystem, root = _fs(table)
-    filesystem.create_dir(f"{root}/{LOG}", recursive=True)
-    tmp = f"{root}/{LOG}/log.json.tmp"
-    with filesystem.open_output_stream(tmp) as f:
-        f.write(json.dumps(names).encode())
-    filesystem.move(tmp, f"{root}/{LOG}/log.json")
+def loaded_batches(spark: SparkSession, table: str) -> list[str]:
+    """Names of the loaded batches, in load order."""
+    fs, log = storage.hadoop_path(spark, f"{table}/{LOG}")
+    entries = [s.getPath().getName().split("-", 1) for s in fs.listStatus(log)] if fs.exists(log) else []
+    return [unquote(name) for _, name in sorted(entries, key=lambda e: int(e[0]))]
 
 
-def read_current(spark: SparkSession, table: str) -> DataFrame:
-    versions = _versions(table)
-    if not versions:
-        raise ValueError(f"{table} has no committed snapshot")
-    return spark.read.parquet(f"{table}/v={versions[-1]}")
+def read_current(spark: SparkSession, table: str, key: str = "id") -> DataFrame:
+    """The newest row of every key."""
+    rows = snapshots.merged(spark, table, [key])
+    if rows is None:
+        raise ValueError(f"{table} has no loaded batch")
+    return rows
 
 
 def one_row_per_key(batch: DataFrame, key: str) -> DataFrame:
@@ -72,16 +42,11 @@ def one_row_per_key(batch: DataFrame, key: str) -> DataFrame:
 
 
 def merge_batch(spark: SparkSession, table: str, batch: DataFrame, batch_name: str, key: str = "id") -> bool:
-    """Merge one batch into the table by key; returns False when the batch was already loaded."""
-    done = loaded_batches(table)
-    if batch_name in done:
+    """Load one batch into the table by key; returns False when it was already loaded."""
+    if batch_name in loaded_batches(spark, table):
         return False
-    versions = _versions(table)
-    rows = one_row_per_key(batch, key)
-    if versions:
-        current = spark.read.parquet(f"{table}/v={versions[-1]}")
-        rows = current.join(rows.select(key), key, "left_anti").unionByName(rows)
-    nxt = (versions[-1] + 1) if versions else 0
-    rows.write.mode("overwrite").parquet(f"{table}/v={nxt}")
-    _record(table, done + [batch_name])
+    version = max(snapshots.versions(spark, table), default=-1) + 1
+    snapshots.add_changes(one_row_per_key(batch, key), table, version)
+    fs, entry = storage.hadoop_path(spark, f"{table}/{LOG}/{version}-{quote(batch_name, safe='')}")
+    fs.create(entry).close()
     return True

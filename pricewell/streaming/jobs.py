@@ -86,14 +86,13 @@ def daily_totals_stream(stream: DataFrame, out: str, checkpoint: str, once: bool
     """Running totals per (date, store); resent (date, store, item) rows count once.
 
     The deduplication state keeps every key seen, across restarts; each
-    micro-batch merges only the changed (date, store) totals into the next
-    snapshot.
+    micro-batch writes only the changed (date, store) totals.
     """
     one = stream.dropDuplicates(list(store_item.KEY))
     totals = one.groupBy("date", "store").agg(F.sum("sales").alias("sales"), F.count("sales").alias("items"))
 
     def write(batch: DataFrame, batch_id: int):
-        snapshots.merge(batch, out, batch_id, ["date", "store"])
+        snapshots.add_changes(batch, out, batch_id)
     return _run(totals.writeStream.outputMode("update").foreachBatch(write)
                       .option("checkpointLocation", checkpoint), once)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from pathlib import Path
 
 from pricewell.streaming import incremental, snapshots
 
@@ -25,16 +26,30 @@ def test_batches_merge_by_key_and_reloads_change_nothing(spark):
     assert after_b == [(1, "$100", "X"), (2, "$210", "Y"), (3, "$300", "Z")]
     assert not incremental.merge_batch(spark, table, a, "a")
     assert _table(spark, table) == after_b
-    assert incremental.loaded_batches(table) == ["a", "b"]
+    assert incremental.loaded_batches(spark, table) == ["a", "b"]
 
 
-def test_snapshot_merge_replays_idempotently(spark):
-    table = tempfile.mkdtemp(prefix="totals-") + "/t"
-    first = spark.createDataFrame([("d1", 1, 10), ("d1", 2, 5)], "day string, store long, sales long")
-    snapshots.merge(first, table, 0, ["day", "store"])
-    change = spark.createDataFrame([("d1", 2, 7), ("d2", 1, 3)], "day string, store long, sales long")
-    snapshots.merge(change, table, 1, ["day", "store"])
+def test_changes_replay_idempotently_and_leave_earlier_files(spark):
+    table, keys = tempfile.mkdtemp(prefix="totals-") + "/t", ["day", "store"]
+    schema = "day string, store long, sales long"
+    assert snapshots.merged(spark, table, keys) is None
+
+    def current():
+        return sorted(tuple(r) for r in snapshots.merged(spark, table, keys).collect())
+
+    def files():
+        return {str(f): f.stat().st_mtime_ns for f in Path(table).rglob("*.parquet")}
+
+    snapshots.add_changes(spark.createDataFrame([("d1", 1, 10), ("d1", 2, 5)], schema), table, 0)
+    before = files()
+    change = spark.createDataFrame([("d1", 2, 7), ("d2", 1, 3)], schema)
     want = [("d1", 1, 10), ("d1", 2, 7), ("d2", 1, 3)]
-    assert sorted(tuple(r) for r in snapshots.latest(spark, table).collect()) == want
-    snapshots.merge(change, table, 1, ["day", "store"])
-    assert sorted(tuple(r) for r in snapshots.latest(spark, table).collect()) == want
+    for _ in range(2):
+        snapshots.add_changes(change, table, 1)
+        assert current() == want
+    snapshots.compact(spark, table, keys)
+    snapshots.compact(spark, table, keys)
+    assert current() == want
+    snapshots.add_changes(spark.createDataFrame([("d1", 1, 0)], schema), table, 2)
+    assert current() == [("d1", 1, 0), *want[1:]]
+    assert before.items() <= files().items()

@@ -50,7 +50,7 @@ def test_daily_totals_restart_counts_resent_rows_once(spark, data_dir):
     for once in (True, False):
         stream = jobs.file_stream(spark, folder, "*.parquet", schema, max_files=1)
         jobs.daily_totals_stream(stream, f"{out}/result", f"{out}/_checkpoint", once=once)
-    got = snapshots.latest(spark, f"{out}/result")
+    got = snapshots.merged(spark, f"{out}/result", ["date", "store"])
     assert_same_rows(got, duck(data_dir), SI.STORE_ITEM_DAILY_TOTALS_SQL)
 
 
