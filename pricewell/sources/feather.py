@@ -2,9 +2,10 @@
 
 Writing: every task streams its Arrow batches into one file of its own; the
 job commit records the committed files in a manifest, so files of failed or
-repeated task attempts are never read. Reading: one input partition per
-record batch of every listed file, optionally keeping only some columns (the
-`columns` option), handed to Spark as Arrow batches.
+repeated task attempts are never read. The manifest also keeps each file's
+size and number of record batches, so a read is planned without opening the
+files. Reading: record batches in input partitions of about 128 MB, optionally
+only some columns (the `columns` option), which are all that is read then.
 """
 
 from __future__ import annotations
@@ -22,29 +23,48 @@ from pricewell.sources.paths import file_system
 
 FORMAT = "feather"
 MANIFEST = "_manifest.json"
+PARTITION_BYTES = 128 << 20
 
 
 def _join(folder: str, name: str) -> str:
     return folder.rstrip("/") + "/" + name
 
 
+def _manifest(folder: str) -> dict[str, list[int]] | None:
+    """[record batches, bytes] by name of the committed files; None if the folder has no manifest."""
+    from pyarrow import fs as pafs
+    filesystem, root = file_system(folder)
+    man = _join(root, MANIFEST)
+    if filesystem.get_file_info(man).type != pafs.FileType.File:
+        return None
+    with filesystem.open_input_stream(man) as f:
+        return json.loads(f.read().decode())["files"]
+
+
 def list_files(folder: str) -> list[str]:
     """Committed files of a folder (from its manifest), else every `.arrow`/`.feather` file."""
     from pyarrow import fs as pafs
+    committed = _manifest(folder)
+    if committed is not None:
+        return [_join(folder, n) for n in committed]
     filesystem, root = file_system(folder)
-    man = _join(root, MANIFEST)
-    if filesystem.get_file_info(man).type == pafs.FileType.File:
-        with filesystem.open_input_stream(man) as f:
-            return [_join(folder, n) for n in json.loads(f.read().decode())["files"]]
     infos = filesystem.get_file_info(pafs.FileSelector(root, allow_not_found=True))
     return sorted(_join(folder, i.base_name) for i in infos
                   if i.type == pafs.FileType.File and i.base_name.endswith((".arrow", ".feather")))
 
 
+def _measure(file: str) -> list[int]:
+    from pyarrow import ipc
+    filesystem, p = file_system(file)
+    with filesystem.open_input_file(p) as f:
+        return [ipc.open_file(f).num_record_batches, f.size()]
+
+
 @dataclass
 class _Written(WriterCommitMessage):
     name: str
-    rows: int
+    batches: int
+    size: int
 
 
 class FeatherWriter(DataSourceArrowWriter):
@@ -52,7 +72,8 @@ class FeatherWriter(DataSourceArrowWriter):
         self.path = path
         self.schema = schema
         # Files that are there before this write stay part of the table.
-        self.earlier = [f.rpartition("/")[2] for f in list_files(path)]
+        committed = _manifest(path)
+        self.earlier = {f.rpartition("/")[2]: _measure(f) for f in list_files(path)} if committed is None else committed
 
     def write(self, iterator):
         from pyarrow import ipc
@@ -62,25 +83,26 @@ class FeatherWriter(DataSourceArrowWriter):
         name = f"part-{part:05d}-{uuid.uuid4().hex}.arrow"
         filesystem, root = file_system(self.path)
         filesystem.create_dir(root, recursive=True)
-        rows = 0
+        batches = 0
         with filesystem.open_output_stream(_join(root, name)) as sink:
             writer = None
             for batch in iterator:
                 if writer is None:
                     writer = ipc.new_file(sink, batch.schema)
                 writer.write_batch(batch)
-                rows += batch.num_rows
+                batches += 1
             if writer is None:
                 from pyspark.sql.pandas.types import to_arrow_schema
                 writer = ipc.new_file(sink, to_arrow_schema(self.schema))
             writer.close()
-        return _Written(name, rows)
+            size = sink.tell()
+        return _Written(name, batches, size)
 
     def commit(self, messages):
         filesystem, root = file_system(self.path)
-        names = self.earlier + sorted(m.name for m in messages if m is not None)
+        files = self.earlier | {m.name: [m.batches, m.size] for m in messages if m is not None}
         with filesystem.open_output_stream(_join(root, MANIFEST)) as f:
-            f.write(json.dumps({"files": names}).encode())
+            f.write(json.dumps({"files": files}).encode())
 
     def abort(self, messages):
         filesystem, root = file_system(self.path)
@@ -89,11 +111,10 @@ class FeatherWriter(DataSourceArrowWriter):
                 filesystem.delete_file(_join(root, m.name))
 
 
-class _Batch(InputPartition):
-    def __init__(self, file: str, index: int):
-        super().__init__((file, index))
-        self.file = file
-        self.index = index
+class _Batches(InputPartition):
+    def __init__(self, file: str, start: int, stop: int):
+        super().__init__((file, start, stop))
+        self.file, self.start, self.stop = file, start, stop
 
 
 class FeatherReader(DataSourceReader):
@@ -102,23 +123,23 @@ class FeatherReader(DataSourceReader):
         self.names = [f.name for f in schema.fields]
 
     def partitions(self):
-        from pyarrow import ipc
-        parts = []
+        committed, parts = _manifest(self.path), []
         for file in list_files(self.path):
-            filesystem, p = file_system(file)
-            with filesystem.open_input_file(p) as f:
-                n = ipc.open_file(f).num_record_batches
-            parts += [_Batch(file, i) for i in range(n)]
-        return parts or [_Batch("", -1)]
+            batches, size = committed[file.rpartition("/")[2]] if committed is not None else _measure(file)
+            step = max(1, PARTITION_BYTES * batches // max(size, 1))
+            parts += [_Batches(file, i, min(i + step, batches)) for i in range(0, batches, step)]
+        return parts or [_Batches("", 0, 0)]
 
-    def read(self, partition: _Batch):
+    def read(self, partition: _Batches):
         from pyarrow import ipc
-        if partition.index < 0:
+        if partition.start == partition.stop:
             return
         filesystem, p = file_system(partition.file)
         with filesystem.open_input_file(p) as f:
-            batch = ipc.open_file(f).get_batch(partition.index)
-            yield batch.select(self.names)
+            wanted = [ipc.open_file(f).schema.get_field_index(n) for n in self.names]
+            reader = ipc.open_file(f, options=ipc.IpcReadOptions(included_fields=sorted(wanted)))
+            for i in range(partition.start, partition.stop):
+                yield reader.get_batch(i).select(self.names)
 
 
 class FeatherDataSource(DataSource):

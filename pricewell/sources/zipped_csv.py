@@ -1,7 +1,7 @@
 """A Spark data source for zip archives of CSV files: `spark.read.format("zipped_csv")`.
 
-One input partition per archive member, so archives read in parallel and a
-large archive spreads over as many tasks as it has members. Each member is
+Archives are read in parallel, and the members of a large archive are dealt to
+one task per 128 MB. A read is planned from the files' sizes alone. Each member is
 parsed by Arrow's streaming CSV reader (quoted line breaks kept inside values)
 and handed to Spark as Arrow record batches. Every column is text.
 
@@ -24,19 +24,20 @@ from pricewell.sources.csv_text import NA_TOKENS
 from pricewell.sources.paths import file_system
 
 FORMAT = "zipped_csv"
+PARTITION_BYTES = 128 << 20
 
 
-def list_archives(path: str) -> list[str]:
-    """The `.zip` files at `path` (a file or a folder, searched recursively), sorted."""
+def list_archives(path: str) -> dict[str, int]:
+    """The `.zip` files at `path` (a file or a folder, searched recursively) in order, with their sizes."""
     from pyarrow import fs as pafs
     filesystem, root = file_system(path)
     info = filesystem.get_file_info(root)
     if info.type == pafs.FileType.File:
-        return [path]
+        return {path: info.size}
     sel = pafs.FileSelector(root, recursive=True)
     prefix = path[: len(path) - len(root)] if "://" in path else ""
-    return sorted(prefix + f.path for f in filesystem.get_file_info(sel)
-                  if f.type == pafs.FileType.File and f.path.endswith(".zip"))
+    return {prefix + f.path: f.size for f in sorted(filesystem.get_file_info(sel), key=lambda f: f.path)
+            if f.type == pafs.FileType.File and f.path.endswith(".zip")}
 
 
 def _open_zip(archive: str) -> zipfile.ZipFile:
@@ -74,11 +75,12 @@ def _header(zf: zipfile.ZipFile, member: str) -> list[str]:
     return line
 
 
-class _Member(InputPartition):
-    def __init__(self, archive: str, member: str):
-        super().__init__((archive, member))
-        self.archive = archive
-        self.member = member
+class _Members(InputPartition):
+    """Every `step`-th member of an archive from `first` on."""
+
+    def __init__(self, archive: str, first: int, step: int):
+        super().__init__((archive, first, step))
+        self.archive, self.first, self.step = archive, first, step
 
 
 class ZippedCsvReader(DataSourceReader):
@@ -87,26 +89,25 @@ class ZippedCsvReader(DataSourceReader):
         self.names = [f.name for f in schema.fields]
 
     def partitions(self):
-        parts = []
-        for archive in list_archives(self.path):
-            with _open_zip(archive) as zf:
-                parts += [_Member(archive, m) for m in _members(zf)]
-        return parts
+        steps = {archive: size // PARTITION_BYTES + 1 for archive, size in list_archives(self.path).items()}
+        return [_Members(archive, i, step) for archive, step in steps.items() for i in range(step)]
 
-    def read(self, partition: _Member):
-        import pyarrow as pa
+    def read(self, partition: _Members):
         with _open_zip(partition.archive) as zf:
-            try:
-                header = _header(zf, partition.member)
-            except (zipfile.BadZipFile, OSError, UnicodeDecodeError) as e:
-                raise ValueError(f"cannot read {partition.member} in {partition.archive}: {e}") from e
-            if header != self.names:
-                raise ValueError(f"header of {partition.member} in {partition.archive} differs from the "
-                                 f"table's columns: {header} != {self.names}")
-            stream = _csv_stream(zf, partition.member, self.names)
-            for batch in stream:
-                yield pa.RecordBatch.from_arrays([batch.column(i).cast(pa.string()) for i in range(len(self.names))],
-                                                 names=self.names)
+            for member in _members(zf)[partition.first::partition.step]:
+                yield from self._rows(zf, partition.archive, member)
+
+    def _rows(self, zf: zipfile.ZipFile, archive: str, member: str):
+        import pyarrow as pa
+        try:
+            header = _header(zf, member)
+        except (zipfile.BadZipFile, OSError, UnicodeDecodeError) as e:
+            raise ValueError(f"cannot read {member} in {archive}: {e}") from e
+        if header != self.names:
+            raise ValueError(f"header of {member} in {archive} differs from the table's columns: "
+                             f"{header} != {self.names}")
+        for batch in _csv_stream(zf, member, self.names):
+            yield pa.RecordBatch.from_arrays([c.cast(pa.string()) for c in batch.columns], names=self.names)
 
 
 class ZippedCsvDataSource(DataSource):
@@ -117,7 +118,7 @@ class ZippedCsvDataSource(DataSource):
         return FORMAT
 
     def schema(self):
-        archives = list_archives(self.options["path"])
+        archives = list(list_archives(self.options["path"]))
         if not archives:
             raise ValueError(f"no zip archives under {self.options['path']}")
         with _open_zip(archives[0]) as zf:

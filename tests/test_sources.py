@@ -52,7 +52,7 @@ def test_zipped_csv_members(spark):
     _zip(os.path.join(folder, "a.zip"), {"one.csv": _csv(ROWS[:1]), "two.csv": _csv(ROWS[1:2])})
     _zip(os.path.join(folder, "b.zip"), {"three.csv": _csv(ROWS[2:])})
     df = zipped_csv.read_zipped_csv(spark, folder)
-    assert df.rdd.getNumPartitions() == 3
+    assert df.rdd.getNumPartitions() == 2  # small archives are one task each
     assert _sorted(df) == sorted(WANT, key=repr)
 
 
@@ -64,6 +64,30 @@ def test_zipped_csv_rejects_other_header(spark):
         zipped_csv.read_zipped_csv(spark, folder).collect()
 
 
+def test_members_of_a_large_archive_are_dealt_to_several_tasks(spark, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="zip-")
+    path = os.path.join(folder, "a.zip")
+    _zip(path, {f"{i}.csv": _csv([row]) for i, row in enumerate(ROWS * 3)})
+    whole = zipped_csv.read_zipped_csv(spark, folder)
+    monkeypatch.setattr(zipped_csv, "PARTITION_BYTES", os.path.getsize(path) // 3 + 1)
+    reader = zipped_csv.ZippedCsvReader(folder, whole.schema)
+    tasks = [[tuple(r.values()) for batch in reader.read(p) for r in batch.to_pylist()] for p in reader.partitions()]
+    assert len(tasks) == 3 and all(tasks)
+    assert sorted(sum(tasks, []), key=repr) == sorted((tuple(r) for r in whole.collect()), key=repr)
+
+
+def test_record_batches_are_dealt_to_several_tasks(spark, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="feather-") + "/t"
+    df = spark.range(0, 25_000, 1, 1).selectExpr("id", "id * 2 as twice")
+    feather.write_feather(df, folder)
+    (batches, size), = feather._manifest(folder).values()
+    monkeypatch.setattr(feather, "PARTITION_BYTES", size // batches + 1)
+    reader = feather.FeatherReader(folder, df.select("twice").schema)
+    tasks = [sum(b.num_rows for b in reader.read(p)) for p in reader.partitions()]
+    assert len(tasks) == batches > 1 and sum(tasks) == 25_000
+    assert feather.read_feather(spark, folder, ["twice"]).rdd.getNumPartitions() == 1
+
+
 def test_zipped_csv_rejects_broken_archive(spark):
     folder = tempfile.mkdtemp(prefix="zip-")
     _zip(os.path.join(folder, "a.zip"), {"one.csv": _csv(ROWS[:1])})
