@@ -45,7 +45,8 @@ def permuted_copies(rows: DataFrame, columns: list[str], repeats: int, seed: int
         w = Window.partitionBy("_bucket").orderBy(order, F.col("_row"))
         whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         shifted.append(F.coalesce(F.lead(cell, 1).over(w), F.first(cell).over(whole)).alias(f"_perm{r}"))
-    d = d.select("*", *shifted)
+    # A bucket's rows spread over all tasks before they are copied and scored.
+    d = d.select("*", *shifted).repartition(max(buckets, rows.sparkSession.sparkContext.defaultParallelism), "_row")
     variants = []
     for r in range(repeats):
         for i, c in enumerate(columns):
