@@ -2,15 +2,18 @@
 
 Markup is stripped so that every block of a page is one line. Text lengths are
 summed over a sliding window of lines. The main text starts where the sums surge
-and ends where they dive. Elements that never hold main text become empty lines,
-so the sums fall to nothing there.
+and ends where they dive. Elements beside the main text become empty lines, so
+the sums fall to nothing there. Article and main elements only tell which lines
+belong together: the sums decide whether the main text stands in them.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,6 +23,8 @@ WINDOW = 3
 """Lines in the sliding window."""
 SURGE = 80
 """Characters in a window that mark main text; on pages with little text, a fifth of the fullest window."""
+SHORT = WINDOW * SURGE
+"""Characters under which an element beside the main text by its name is left out without a look at the rest of the page."""
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)
     |<(?P<raw>script|style|noscript|template|textarea|iframe|svg|math|title|object|xmp)\b(?:[^>"']|"[^"]*"|'[^']*')*>.*?(?:</(?P=raw)\s*>|\Z)
@@ -30,7 +35,7 @@ NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small "
              "span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-ASIDE = set("nav footer aside form button select menu dialog figcaption head".split())
+ASIDE = set("nav footer aside button select menu dialog figcaption head".split())
 MAIN = {"article", "main"}
 #: Parts of class, id and role names of blocks beside the main text.
 BESIDE = re.compile(r"""(?:^|[\s_-])(?:ad|ads|advert\w*|adsense|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|
@@ -40,64 +45,152 @@ BESIDE = re.compile(r"""(?:^|[\s_-])(?:ad|ads|advert\w*|adsense|sponsor\w*|promo
     login|signup|toolbar|skip-link)(?:$|[\s_-])""", re.I | re.X)
 
 
-def page_lines(html: str) -> list[str]:
-    """The text of each block in page order, with WINDOW empty lines where something beside the main text stood.
+class Line(NamedTuple):
+    """A block's text (None: left out), and the innermost article and innermost box around it (0: none).
 
-    Only the blocks inside article or main elements, if the page has such with text.
+    Articles are article and main elements; boxes are elements that stand beside the main text by their tag or name.
     """
-    blocks: list[tuple[list[str] | None, bool]] = [([], False)]  # parts (None: a gap), whether inside an article
-    skipped: list[str] = []  # the skipped element and those of its kind that are open inside
-    inside = at = 0
-    for m in TOKEN.finditer(html):
-        if not skipped:
-            blocks[-1][0].append(html[at:m.start()])
-        at = m.end()
-        if not m["tag"]:
-            continue
-        tag = m["tag"].lower()
-        if tag in MAIN:
-            inside = max(0, inside + (-1 if m["close"] else 1))
-            skipped.clear()
-        if skipped and (skipped[0] == "p" and tag not in INLINE and not (m["close"] and tag == "p")
-                        or skipped == ["li"] and tag == "li" and not m["close"]):
-            skipped.clear()  # paragraphs and list items may end without an end tag
-        if skipped:
-            if tag == skipped[0]:
-                skipped.pop() if m["close"] else skipped.append(tag)
-            continue
-        if not m["close"] and tag not in VOID and tag not in MAIN and tag not in ("html", "body") and (
-                tag in ASIDE or tag == "header" and not inside
-                or any(BESIDE.search(next(filter(None, n.groups()), "")) for n in NAMES.finditer(m["attributes"]))):
-            skipped.append(tag)
-            blocks += [(None, False)] * WINDOW + [([], inside > 0)]
-        elif tag not in INLINE:
-            blocks.append(([], inside > 0))
-    if not skipped:
-        blocks[-1][0].append(html[at:])
-    lines = [("" if parts is None else " ".join(unescape("".join(parts)).split()), parts is None, within)
-             for parts, within in blocks]
-    article = [text for text, _, within in lines if within and text]
-    return article or [text for text, gap, _ in lines if text or gap]
 
+    text: str | None
+    article: int
+    box: int
 
-def main_text(html: str | None) -> str:
-    """The main text of a page, blocks joined by one space."""
-    lines = page_lines(html or "")
-    lengths = [len(x) for x in lines]
+
+def window_sums(lengths: list[int]) -> list[int]:
+    """For each line, the characters in it and the WINDOW - 1 lines before."""
     sums, total = [], 0
-    for i, n in enumerate(lengths):  # of the lines i - WINDOW + 1 to i
+    for i, n in enumerate(lengths):
         total += n - (lengths[i - WINDOW] if i >= WINDOW else 0)
         sums.append(total)
-    enough = min(SURGE, max(sums, default=0) / 5)
-    full = [i for i, n in enumerate(sums) if n and n >= enough]
+    return sums
+
+
+def page_lines(html: str) -> tuple[list[Line], list[int], list[int]]:
+    """The lines of a page in order, and for each article and each box the one around it.
+
+    Boxes are left out.
+    """
+    tokens = list(TOKEN.finditer(html))
+    ends, opened = {}, defaultdict(list)
+    for k, m in enumerate(tokens):
+        if m["tag"] and not m["close"]:
+            opened[m["tag"].lower()].append(k)
+        elif m["tag"] and opened[m["tag"].lower()]:
+            ends[opened[m["tag"].lower()].pop()] = k
+    articles, boxes, sure = [0], [0], [False]
+    around = [("", len(tokens), True, 0, 0)]  # open articles and boxes: tag, end, whether it has an end tag, article, box
+    blocks: list[tuple[list[str], list[str], int, int]] = [([], [], 0, 0)]  # all text, text of links, article, box
+    at = link = 0
+    for k, m in enumerate(tokens):
+        blocks[-1][0].append(html[at:m.start()])
+        if link:
+            blocks[-1][1].append(html[at:m.start()])
+        at = m.end()
+        if not m["tag"]:
+            continue
+        tag, before = m["tag"].lower(), len(around)
+        if tag == "a":
+            link = not m["close"]
+        while len(around) > 1 and (
+                around[-1][1] <= k or tag in MAIN and not m["close"] and not around[-1][2] and around[-1][0] not in MAIN
+                or around[-1][0] == "p" and tag not in INLINE or around[-1][0] == "li" == tag and not m["close"]):
+            around.pop()  # paragraphs and list items may end without an end tag
+        _, end, _, article, box = around[-1]
+        new = None
+        if not m["close"] and tag in MAIN:
+            articles.append(article)
+            new = len(articles) - 1, box
+        elif not m["close"] and tag not in VOID and tag not in ("html", "body"):
+            aside = tag in ASIDE or tag == "header" and not article
+            if aside or tag == "form" or any(BESIDE.search(next(filter(None, n.groups()), "")) for n in NAMES.finditer(m["attributes"])):
+                boxes.append(box)
+                sure.append(True)
+                new = article, len(boxes) - 1
+        if new:
+            around.append((tag, min(end, ends.get(k, end)), k in ends, *new))
+        if new or before != len(around) or tag not in INLINE:
+            blocks.append(([], [], *around[-1][3:]))
+    blocks[-1][0].append(html[at:])
+    lines = [Line(" ".join(unescape("".join(parts)).split()), article, box) for parts, _, article, box in blocks]
+    size, linked = [0] * len(boxes), [0] * len(boxes)
+    for line, (_, links, _, box) in zip(lines, blocks):
+        size[box] += len(line.text)
+        linked[box] += len(" ".join(unescape("".join(links)).split()))
+    out = [False] * len(boxes)
+    for b in range(len(boxes) - 1, 0, -1):
+        out[b] = sure[b] or size[b] < SHORT or 2 * linked[b] > size[b]
+        if not out[b]:
+            size[boxes[b]] += size[b]
+            linked[boxes[b]] += linked[b]
+    for b in range(1, len(boxes)):
+        out[b] = out[b] or out[boxes[b]]
+    return [x._replace(text=None) if out[x.box] else x for x in lines], articles, boxes
+
+
+def _path(of: int, parents: list[int]) -> list[int]:
+    """An element and those around it, the outermost (0) first."""
+    path = [of]
+    while path[-1]:
+        path.append(parents[path[-1]])
+    return path[::-1]
+
+
+def _fullest(lines: list[Line], part: str) -> dict[int, int]:
+    """The fullest window of each article or box, without lines of others."""
+    lengths = defaultdict(list)
+    for line in lines:
+        if line.text:
+            lengths[getattr(line, part)].append(len(line.text))
+    return {k: max(window_sums(v)) for k, v in lengths.items()}
+
+
+def _surge_to_dive(lines: list[Line], article: int, enough: float) -> list[int]:
+    """Numbers of an article's lines from the first window with `enough` characters to the last.
+
+    WINDOW empty lines stand for what was left out and for other articles.
+    """
+    places: list[int | None] = []
+    for i, line in enumerate(lines):
+        if line.text is None or line.article != article:
+            places += [None] * WINDOW if places and places[-1] is not None else []
+        elif line.text:
+            places.append(i)
+    sums = window_sums([0 if i is None else len(lines[i].text) for i in places])
+    full = [k for k, n in enumerate(sums) if n >= enough]
     if not full:
-        return ""
+        return []
     surge, dive = full[0], full[-1]
     while surge and sums[surge - 1]:  # short lines next to the surge belong to it, as titles do
         surge -= 1
-    while dive + 1 < len(lines) and sums[dive + 1]:
+    while dive + 1 < len(sums) and sums[dive + 1]:
         dive += 1
-    return " ".join(filter(None, lines[surge:dive + 1]))
+    return [i for i in places[surge:dive + 1] if i is not None]
+
+
+def main_text(html: str | None) -> str:
+    """The main text of a page, blocks joined by one space."""
+    lines, articles, boxes = page_lines(html or "")
+    full = _fullest(lines, "box")
+    if not full:
+        return ""
+    # A box stays only if it holds the fullest text and no line around it is as long as those lines, as in a wrapper of the page.
+    kept, path = set(), _path(max(full, key=full.get), boxes)
+    for box in path:
+        kept.add(box)
+        if WINDOW * full.get(box, 0) >= max(full.values()):
+            break
+    lines = [x if x.box in kept else x._replace(text=None) for x in lines]
+    full = _fullest(lines, "article")
+    best = max(full, key=full.get)
+    # The article with the fullest text is whole, with the text around it in an outer one and the articles beside it.
+    whole = set(_path(best, articles)[1:]) | {a for a in full if best and a and articles[a] == articles[best]}
+    chosen = set()
+    for article in full:
+        if article in whole:
+            chosen.update(i for i, x in enumerate(lines) if x.article == article)
+        elif 2 * full[article] >= full[best]:
+            chosen.update(_surge_to_dive(lines, article, min(SURGE, full[best] / 5) if article == best else full[best] / 2))
+    return " ".join(x.text for i, x in enumerate(lines) if i in chosen and x.text)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -106,7 +199,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     The main text leaves out menus, headers, footers, sidebars, notices, adverts,
     forms, scripts, styles and reader comments. Character references are decoded,
     white space inside a block becomes one space, and blocks are joined by one
-    space. Null, empty and text-free pages give an empty text. Unclosed elements
+    space. Where the fullest text stands decides, not the name of the element
+    around it: a teaser marked as article does not replace a story outside it. Null, empty and text-free pages give an empty text. Unclosed elements
     do no harm: one beside the main text ends where an article starts. Repeated
     rows and null ids are kept. Only the three named columns are read.
     """

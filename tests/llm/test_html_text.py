@@ -19,6 +19,11 @@ PAGES = {
                                "\n\t w</p><style>p{}</style><!-- <p>no</p> --></article>", "1 < 2 &amp; café xyz w"),
     "unclosed menu": (f"<nav><ul><li>Home<article><p>{PROSE}</p>", PROSE.strip()),
     "unclosed advert": (f"<article><p>{PROSE}</p><p class=ad>Buy<p>Last.</p></article>", f"{PROSE.strip()} Last."),
+    "story beside a teaser article": (f"<article><h3>Next</h3><p>A teaser.</p></article><div><h1>T</h1><p>{PROSE}</p><p>{PROSE}</p></div>"
+                                      "<article><p>I agree.</p></article>", f"T {PROSE.strip()} {PROSE.strip()}"),
+    "story in main around a teaser": (f"<main><h1>T</h1><p>{PROSE}</p><article>A teaser.</article><p>End.</p></main>", f"T {PROSE.strip()} End."),
+    "title outside the article": (f"<div>Site</div><main><h1>T</h1><article><p>{PROSE}</p></article><article>More.</article></main>",
+                                  f"T {PROSE.strip()} More."),
     "short article": ("<article><p>Hi.</p></article>", "Hi."),
     "no markup": ("just text", "just text"),
 }
