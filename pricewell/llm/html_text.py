@@ -37,12 +37,14 @@ INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 ASIDE = set("nav footer aside button select menu dialog figcaption head".split())
 MAIN = {"article", "main"}
-#: Parts of class, id and role names of blocks beside the main text.
-BESIDE = re.compile(r"""(?:^|[\s_-])(?:ad|ads|advert\w*|adsense|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|
-    notification|alert|popup|modal|overlay|newsletter|subscribe|subscription|sidebar|side|aside|complementary|widget|
-    nav|navbar|navigation|menu|breadcrumbs?|pagination|pager|toc|footer|contentinfo|site-header|masthead|topbar|search|
-    share|sharing|social|related|recommended|comments?|commentlist|respond|replies|reviews|disqus|disclaimer|
-    login|signup|toolbar|skip-link)(?:$|[\s_-])""", re.I | re.X)
+_BESIDE = """ads?|advert[a-z]*|adsense|sponsor[a-z]*|promo[a-z]*|banner|cookies?|consent|gdpr|notice|notification|alert|popup|modal|
+    overlay|newsletter|subscribe|subscription|sidebar|side|aside|complementary|widget|nav|navbar|navigation|menu|breadcrumbs?|
+    pagination|pager|toc|footer|contentinfo|site-header|masthead|topbar|search|share|sharing|social|related|recommended|
+    comments?|commentlist|respond|replies|reviews|disqus|disclaimer|login|signup|toolbar|skip-link"""
+_PLACE = """site|page|main|primary|secondary|left|right|top|bottom|box|area|list|section|container|wrap|wrapper|block|bar|body|inner|
+    slot|unit|form|links?|buttons?|icons?|panel|posts?|articles?|stories|news|items?|[0-9]+"""
+#: Whole class, id and role names of blocks beside the main text; words for a place or a box may stand around them.
+BESIDE = re.compile(rf"(?<!\S)(?:(?:{_PLACE})[_-])*(?:{_BESIDE})(?:[_-](?:{_BESIDE}|{_PLACE}))*(?!\S)", re.I | re.X)
 
 
 class Line(NamedTuple):
@@ -68,7 +70,8 @@ def window_sums(lengths: list[int]) -> list[int]:
 def page_lines(html: str) -> tuple[list[Line], list[int], list[int]]:
     """The lines of a page in order, and for each article and each box the one around it.
 
-    Boxes are left out.
+    Left out are boxes that never hold main text by their tag, and those with a
+    listed name, or of forms and unclosed elements, whose text is short or mostly links.
     """
     tokens = list(TOKEN.finditer(html))
     ends, opened = {}, defaultdict(list)
@@ -104,7 +107,7 @@ def page_lines(html: str) -> tuple[list[Line], list[int], list[int]]:
             aside = tag in ASIDE or tag == "header" and not article
             if aside or tag == "form" or any(BESIDE.search(next(filter(None, n.groups()), "")) for n in NAMES.finditer(m["attributes"])):
                 boxes.append(box)
-                sure.append(True)
+                sure.append(aside and k in ends)
                 new = article, len(boxes) - 1
         if new:
             around.append((tag, min(end, ends.get(k, end)), k in ends, *new))
@@ -200,7 +203,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     forms, scripts, styles and reader comments. Character references are decoded,
     white space inside a block becomes one space, and blocks are joined by one
     space. Where the fullest text stands decides, not the name of the element
-    around it: a teaser marked as article does not replace a story outside it. Null, empty and text-free pages give an empty text. Unclosed elements
+    around it: a teaser marked as article does not replace a story outside it,
+    and a wrapper named after a sidebar keeps the story that it holds. Null, empty and text-free pages give an empty text. Unclosed elements
     do no harm: one beside the main text ends where an article starts. Repeated
     rows and null ids are kept. Only the three named columns are read.
     """

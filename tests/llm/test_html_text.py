@@ -24,6 +24,14 @@ PAGES = {
     "story in main around a teaser": (f"<main><h1>T</h1><p>{PROSE}</p><article>A teaser.</article><p>End.</p></main>", f"T {PROSE.strip()} End."),
     "title outside the article": (f"<div>Site</div><main><h1>T</h1><article><p>{PROSE}</p></article><article>More.</article></main>",
                                   f"T {PROSE.strip()} More."),
+    "wrapper that has a sidebar": (f"<div class='content has-sidebar'><h1>T</h1><p>{PROSE}</p><div class=sidebar>More</div></div>",
+                                   f"T {PROSE.strip()}"),
+    "sections with telling ids": (f"<article><p>{PROSE}</p><section id=side-effects>None.</section><section id='related-work'>Some."
+                                  "</section></article>", f"{PROSE.strip()} None. Some."),
+    "story in a wrapper named sidebar": (f"<div class=sidebar><p>{PROSE}</p><p>{PROSE}</p><div class=comments>Nice</div></div><p>Imprint</p>",
+                                         f"{PROSE.strip()} {PROSE.strip()}"),
+    "long comments": (f"<div><p>{PROSE}</p></div><div id=comments>" + f"<p>{PROSE}</p>" * 9 + "</div>", PROSE.strip()),
+    "long list of links": ("<div class=related>" + f"<a href=x>{PROSE}</a><br>" * 9 + "</div><p>Hi.</p>", "Hi."),
     "short article": ("<article><p>Hi.</p></article>", "Hi."),
     "no markup": ("just text", "just text"),
 }
