@@ -21,43 +21,46 @@ def _has_word(line: Column) -> Column:
     return F.length(F.trim(F.translate(line, "\t\r\x0b\x0c", "    "))) > 0
 
 
-def boilerplate_lines(docs: DataFrame, host: str, ratio: float, min_pages: int) -> DataFrame:
+def boilerplate_lines(docs: DataFrame, host: str, ratio: float, min_pages: int, folder: str) -> DataFrame:
     """(host, lines): keys of the lines found on more than `ratio` of a host's pages, and on `min_pages` at least.
 
-    A page counts a line once. A host has at most (mean lines a page) / ratio such lines.
+    Pages of a host with the same text are one page, and a page counts a line
+    once. A host has at most (mean lines a page) / ratio such lines. The counts
+    are written to `folder`.
     """
-    pages = docs.select(F.col(host).alias("host"), _lines(F.col("text")).alias("lines"))
-    lines = pages.select("host", F.explode(F.array_distinct(F.transform(
-        F.filter("lines", _has_word), _key))).alias("line"))
-    counts = lines.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
-    totals = pages.groupBy("host").agg(F.count("*").alias("pages")).withColumnRenamed("host", "of")
-    common = counts.join(totals, F.col("host").eqNullSafe(F.col("of"))).where(F.col("n") > ratio * F.col("pages"))
+    text = F.coalesce(F.col("text"), F.lit(""))
+    keys = F.array_distinct(F.transform(F.filter(_lines(text), _has_word), _key))
+    pages = (docs.select(F.col(host).alias("host"), _key(text).alias("page"), keys.alias("lines"))
+             .groupBy("host", "page").agg(F.first("lines").alias("lines")))
+    itself = F.array(F.lit(None).cast("struct<a:bigint,b:bigint>"))  # stands for the page in the host's total
+    counts = (pages.select("host", F.explode(F.concat("lines", itself)).alias("line"))
+              .groupBy("host", "line").agg(F.count("*").alias("n")))
+    counts = storage.stage(counts.where((F.col("n") >= min_pages) | F.col("line").isNull()), f"{folder}/counts")
+    totals = counts.where("line is null").select(F.col("host").alias("of"), F.col("n").alias("pages"))
+    common = (counts.where("line is not null").join(totals, F.col("host").eqNullSafe(F.col("of")))
+              .where(F.col("n") > ratio * F.col("pages")))
     return common.groupBy("host").agg(F.collect_list("line").alias("lines"))
 
 
-def drop_boilerplate_lines(docs: DataFrame, host: str = "source", ratio: float = 0.02, min_pages: int = 10,
-                           max_loss: float = 0.5) -> DataFrame:
+def drop_boilerplate_lines(docs: DataFrame, host: str = "source", ratio: float = 0.02, min_pages: int = 10) -> DataFrame:
     """The documents with their text freed of boilerplate lines, and `_lines_dropped`.
 
     For each host, the pages that contain a line are divided by all its pages;
-    lines above `ratio` go wherever they stand. A page that would lose more than
-    `max_loss` of its characters is left whole: its lines are common because the
-    page has many copies, which is for deduplication of documents to settle.
+    lines above `ratio` go wherever they stand, however short the page. Pages
+    with the same text count as one, so copies of a page do not make its lines
+    common.
 
     All other columns stay as they are. Pages with a null host count as one
-    host. A null text stays null; blank lines stay and never count. Repeated
-    rows count as pages. An empty table gives an empty result.
+    host. A null text stays null; blank lines stay and never count. An empty
+    table gives an empty result.
     """
     folder = storage.scratch_folder(docs.sparkSession, "line_boilerplate")
-    common = storage.stage(boilerplate_lines(docs, host, ratio, min_pages), f"{folder}/lines")
+    common = storage.stage(boilerplate_lines(docs, host, ratio, min_pages, folder), f"{folder}/lines")
     common = common.toDF("_host", "_common")
     joined = docs.join(common, docs[host].eqNullSafe(common["_host"]), "left")
     kept = F.filter(_lines(docs["text"]), lambda x: ~F.array_contains("_common", _key(x)) | ~_has_word(x))
     cleaned = joined.withColumn("_kept", F.when(F.col("_common").isNotNull() & docs["text"].isNotNull(), kept))
-    text = F.array_join("_kept", "\n")
-    fits = F.length(text) >= (1 - max_loss) * F.length(docs["text"])
-    cleaned = cleaned.withColumn("_cleaned", F.when(fits, text))
-    dropped = F.when(F.col("_cleaned").isNotNull(), F.size(_lines(docs["text"])) - F.size("_kept")).otherwise(0)
+    dropped = F.when(F.col("_kept").isNotNull(), F.size(_lines(docs["text"])) - F.size("_kept")).otherwise(0)
     return cleaned.select(
-        *[F.coalesce("_cleaned", docs[c]).alias(c) if c == "text" else docs[c] for c in docs.columns],
+        *[F.coalesce(F.array_join("_kept", "\n"), docs[c]).alias(c) if c == "text" else docs[c] for c in docs.columns],
         dropped.cast("long").alias("_lines_dropped"))

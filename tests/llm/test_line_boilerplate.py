@@ -23,16 +23,24 @@ def test_matches_plain_counts(spark):
     rows += [(1000 + i, copies, "a", 0) for i in range(60)]
     rows += [(2000, None, "a", 0), (2001, "", "b", 0), (2002, "menu\nmenu\nAnd a longer line.", "single", 0)]
     expected = {}
-    pages = Counter(r[2] for r in rows)
-    counts = Counter((r[2], x) for r in rows for x in set((r[1] or "").split("\n")) if x.strip())
+    distinct = {(host, text or "") for _, text, host, _ in rows}
+    pages = Counter(host for host, _ in distinct)
+    counts = Counter((host, x) for host, text in distinct for x in set(text.split("\n")) if x.strip())
     for doc, text, host, _ in rows:
         kept = [x for x in (text or "").split("\n")
                 if not (counts[host, x] >= 10 and counts[host, x] > 0.1 * pages[host])]
-        fits = text is not None and len("\n".join(kept)) >= 0.5 * len(text)
-        expected[doc] = ("\n".join(kept), len(text.split("\n")) - len(kept)) if fits else (text, 0)
+        expected[doc] = (None, 0) if text is None else ("\n".join(kept), len(text.split("\n")) - len(kept))
     table = spark.createDataFrame(rows, "doc_id long, text string, source string, n int")
     result = drop_boilerplate_lines(table, ratio=0.1)
     assert result.columns == [*table.columns, "_lines_dropped"]
     assert {r.doc_id: (r.text, r._lines_dropped) for r in result.collect()} == expected
     assert expected[1000][1] == 0 and any(n for _, n in expected.values())
     assert drop_boilerplate_lines(table.limit(0)).count() == 0
+
+
+def test_short_pages_lose_their_boilerplate_and_copies_keep_their_text(spark):
+    menu = "Home | News | Contact | All rights reserved"
+    rows = [(i, f"{menu}\nStory {i}", "a") for i in range(20)] + [(100 + i, "One story\nwith many copies", "a") for i in range(50)]
+    result = drop_boilerplate_lines(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert {r.doc_id: r.text for r in result.collect()} == {
+        i: f"Story {i}" if i < 100 else text for i, text, _ in rows}
