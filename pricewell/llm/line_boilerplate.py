@@ -42,13 +42,14 @@ def boilerplate_lines(docs: DataFrame, host: str, ratio: float, min_pages: int,
     return common.groupBy("host").agg(F.collect_list("line").alias("lines"))
 
 
-def drop_boilerplate_lines(docs: DataFrame, host: str = "source", ratio: float = 0.02, min_pages: int = 10) -> DataFrame:
+def drop_boilerplate_lines(docs: DataFrame, host: str = "source", ratio: float = 0.02, min_pages: int = 3) -> DataFrame:
     """The documents with their text freed of boilerplate lines, and `_lines_dropped`.
 
     For each host, the pages that contain a line are divided by all its pages;
     lines above `ratio` go wherever they stand, however short the page. Pages
     with the same text count as one, so copies of a page do not make its lines
-    common.
+    common. The ratio decides on hosts of every size; `min_pages` only keeps
+    lines that two pages share by chance.
 
     All other columns stay as they are. Pages with a null host count as one
     host. A null text stays null; blank lines stay and never count. An empty

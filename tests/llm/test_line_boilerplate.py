@@ -28,7 +28,7 @@ def test_matches_plain_counts(spark):
     counts = Counter((host, x) for host, text in distinct for x in set(text.split("\n")) if x.strip())
     for doc, text, host, _ in rows:
         kept = [x for x in (text or "").split("\n")
-                if not (counts[host, x] >= 10 and counts[host, x] > 0.1 * pages[host])]
+                if not (counts[host, x] >= 3 and counts[host, x] > 0.1 * pages[host])]
         expected[doc] = (None, 0) if text is None else ("\n".join(kept), len(text.split("\n")) - len(kept))
     table = spark.createDataFrame(rows, "doc_id long, text string, source string, n int")
     result = drop_boilerplate_lines(table, ratio=0.1)
@@ -44,3 +44,9 @@ def test_short_pages_lose_their_boilerplate_and_copies_keep_their_text(spark):
     result = drop_boilerplate_lines(spark.createDataFrame(rows, "doc_id long, text string, source string"))
     assert {r.doc_id: r.text for r in result.collect()} == {
         i: f"Story {i}" if i < 100 else text for i, text, _ in rows}
+
+
+def test_small_hosts_lose_their_menu(spark):
+    rows = [(i, f"Menu\nStory {i}\n" + ("Shared by two" if i < 2 else f"Own {i}"), "small") for i in range(9)]
+    result = drop_boilerplate_lines(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert {r.doc_id: r.text for r in result.collect()} == {i: text.removeprefix("Menu\n") for i, text, _ in rows}
