@@ -25,7 +25,7 @@ RULES = {
     "repeated_lines": "n_dup_lines > 3 and n_dup_lines > 0.3 * size(split(text, '\n'))",
     "word_length": "word_chars < 2 * n_words or word_chars > 20 * n_words",
     "exclamations": "length(text) - length(translate(text, '!', '')) > 0.3 * n_words",
-    "few_letters": "length(regexp_replace(text, '[^\\\\p{L}]+', '')) < 0.6 * word_chars",
+    "few_letters": "length(regexp_replace(text, '[^\\\\p{L}\\\\p{M}]+', '')) < 0.6 * word_chars",
     "capitals": "length(regexp_replace(text, '[^\\\\p{Lu}]+', '')) > 0.5 * word_chars",
 }
 

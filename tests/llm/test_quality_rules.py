@@ -45,3 +45,9 @@ def test_measures_and_verdicts(spark):
 
 def test_empty_table(spark):
     assert quality_verdicts(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_combining_marks_count_as_letters(spark):
+    text = "हिन्दी में लिखी हुई"
+    table = spark.createDataFrame([(text * 9, len(text.replace(" ", "")) * 9)], "text string, word_chars int")
+    assert not table.selectExpr(RULES["few_letters"]).first()[0]
