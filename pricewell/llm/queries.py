@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricewell import storage
 from pricewell.llm.benchmark_leaks import benchmark_leaks
+from pricewell.llm.collocations import collocations
 from pricewell.llm.html_text import extract_main_text
 from pricewell.llm.line_boilerplate import drop_boilerplate_lines
 from pricewell.llm.near_duplicates import near_duplicate_groups
@@ -16,6 +18,7 @@ from pricewell.llm.quality_model import fit_quality_model, quality_scores
 from pricewell.llm.quality_rules import quality_verdicts
 from pricewell.llm.repeated_passages import drop_repeated_passages
 from pricewell.llm.token_counts import token_counts
+from pricewell.llm.whitening import fit_whitening, identity_error, whiten
 from pricewell.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -85,3 +88,22 @@ def packed_sequences_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that contain benchmark items, with the share of the item they contain."""
     return benchmark_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def whitened_vectors_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along its first eight whitened components, a row for each."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    fitted = fit_whitening(vectors)
+    keep = min(8, len(fitted.eigenvalues))
+    rows = storage.stage(whiten(vectors, fitted, keep), f"{storage.scratch_folder(spark, 'whitening')}/rows")
+    shares = [float(e / fitted.trace) if fitted.trace else None for e in fitted.eigenvalues[:keep]]
+    return (rows.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(fitted.n).cast("long").alias("n"),
+                    F.expr("try_cast(deviation as long)").alias("deviation"), "whitened",
+                    F.lit(shares).cast("array<double>")[F.col("at")].alias("explained"),
+                    F.lit(identity_error(rows, keep)).cast("double").alias("identity_error")))
+
+
+def collocations_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of two or three words that keep together best in each language."""
+    return collocations(read_table(spark, data_dir, "documents"), max_words=3, min_count=10, covered=50, top=2000)
