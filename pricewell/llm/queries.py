@@ -13,6 +13,7 @@ from pricewell.llm.collocations import collocations
 from pricewell.llm.html_text import extract_main_text
 from pricewell.llm.line_boilerplate import drop_boilerplate_lines
 from pricewell.llm.near_duplicates import near_duplicate_groups
+from pricewell.llm.near_vectors import near_vector_groups
 from pricewell.llm.packing import pack_documents
 from pricewell.llm.quality_model import fit_quality_model, quality_scores
 from pricewell.llm.quality_rules import quality_verdicts
@@ -90,6 +91,11 @@ def benchmark_leaks_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return benchmark_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
 
 
+def near_vectors_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding."""
+    return near_vector_groups(read_table(spark, data_dir, "embeddings"), least=0.95)
+
+
 def whitened_vectors_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding along its first eight whitened components, a row for each."""
     vectors = read_table(spark, data_dir, "embeddings")
