@@ -8,11 +8,13 @@ HORIZON training days (BACKTEST_ORIGIN onwards).
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewell import storage
+from pricewell.models import demand
 from pricewell.operators import store_item as S
 from pricewell.operators.joins import broadcast_if_small
 from pricewell.operators.quantiles import exact_quantiles
@@ -21,6 +23,7 @@ from pricewell.sources import tables
 FORECAST_ORIGIN = date(2022, 1, 1)
 BACKTEST_ORIGIN = date(2021, 10, 3)
 HORIZON = 90
+TRIAL_STARTS = [date(2021, 1, 1), date(2021, 4, 1), date(2021, 7, 1), BACKTEST_ORIGIN]
 MOVING_AVERAGE_DAYS = 28
 
 _ONE = "(SELECT date, store, item, max(sales) AS sales FROM store_item_train GROUP BY ALL)"
@@ -195,3 +198,38 @@ def store_item_forecast_intervals_table(spark: SparkSession, data_dir: str) -> D
     return (days.join(store_item_forecast_table(spark, data_dir), "id")
             .join(broadcast_if_small(spread), ["item", "horizon_week"], "left")
             .select("id", "horizon_week", "sales", *bounds))
+
+
+def store_item_global_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SMAPE of one model over all series, and of two simple methods, from four past starting days.
+
+    Every method knows only the days before the start. The model fitted on all
+    training days and its forecast of every test row are saved beside the trial forecasts.
+    """
+    out = storage.run_folder(spark, "store_item_global_model")
+    one = storage.stage(S.collapse_copies(tables.store_item_train(spark, data_dir)), f"{out}/deduplicated")
+    learned = {start: demand.training_starts(start, HORIZON) for start in [*TRIAL_STARTS, FORECAST_ORIGIN]}
+    starts = sorted(set(learned).union(*learned.values()))
+    rows = storage.stage(demand.demand_features(one, starts, HORIZON), f"{out}/features")
+    models = {start: demand.fit_demand_model(rows.where(F.col("start").isin(past))) for start, past in learned.items()}
+
+    test = tables.store_item_test(spark, data_dir).select("id", "store", "item", "date")
+    known = rows.where(F.col("start") == F.lit(FORECAST_ORIGIN)).drop("start", "sales")
+    wanted = demand.with_peers(test.join(known, ["store", "item", "date"], "left").withColumn("start", F.lit(FORECAST_ORIGIN)))
+    if models[FORECAST_ORIGIN] is not None:
+        models[FORECAST_ORIGIN].write().save(f"{out}/model")
+    storage.write_table(demand.forecast_demand(models[FORECAST_ORIGIN], wanted).select("id", F.col("forecast").alias("sales")), f"{out}/forecast")
+
+    trial = demand.with_peers(rows.where(F.col("start").isin(TRIAL_STARTS))).where("sales is not null")
+    trial = storage.stage(reduce(DataFrame.unionByName, (
+        demand.forecast_demand(models[start], trial.where(F.col("start") == F.lit(start))) for start in TRIAL_STARTS))
+        .select("start", "store", "item", "date", "sales", "forecast", F.monotonically_increasing_id().alias("id")), f"{out}/trial")
+    naive = S.seasonal_naive(one, trial)  # looks back a year, so never past a start
+    average = reduce(DataFrame.unionByName, (
+        S.moving_average(one, trial.where(F.col("start") == F.lit(start)), start, MOVING_AVERAGE_DAYS) for start in TRIAL_STARTS))
+    methods = {"global_model": trial.select("id", F.col("forecast").alias("f")),
+               "seasonal_naive": naive.withColumnRenamed("sales", "f"),
+               f"moving_average_{MOVING_AVERAGE_DAYS}": average.withColumnRenamed("sales", "f")}
+    scored = reduce(DataFrame.unionByName, (f.withColumn("method", F.lit(name)) for name, f in methods.items()))
+    return (trial.select("id", "start", "sales").join(scored, "id").groupBy("start", "method")
+            .agg(F.count("*").alias("rows"), F.avg(S.smape(F.coalesce("f", F.lit(0.0)), F.col("sales"))).alias("smape")))

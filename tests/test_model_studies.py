@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 import pytest
@@ -17,8 +18,7 @@ from pricewell.streaming import jobs, snapshots
 
 @pytest.fixture(scope="module")
 def data_dir():
-    from conftest import data_root
-    return f"{data_root()}/sf0.01"
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
 def test_each_improvement_is_scored_on_the_same_rows(spark, data_dir):

@@ -31,10 +31,10 @@ def test_csv_files_with_other_column_order_stop_the_job(spark, tmp_path):
 def test_fits_follow_a_replaced_table(spark, tmp_path):
     root = os.environ["TEST_DATA_DIR"]
     table = tmp_path / "house_listings.parquet"
-    shutil.copy(f"{root}/sf0.001/house_listings.parquet", table)
+    shutil.copyfile(f"{root}/sf0.001/house_listings.parquet", table)
     before = price_jobs.run_job(spark, str(tmp_path), config.BASELINE)
     assert price_jobs.run_job(spark, str(tmp_path), config.BASELINE) is before
-    shutil.copy(f"{root}/sf0.01/house_listings.parquet", table)
+    shutil.copyfile(f"{root}/sf0.01/house_listings.parquet", table)
     assert price_jobs.run_job(spark, str(tmp_path), config.BASELINE).train_rows > before.train_rows
 
 
