@@ -40,7 +40,7 @@ class Encoder(dict):
 
     def __missing__(self, word: bytes) -> bytes:
         core, plain = word.rstrip(self.endings), word.lower() if self.any_case else word
-        if len(core) < len(word) and core and core.decode()[-1].isalnum():
+        if len(core) < len(word) and core and core.decode().lower()[-1].isalnum():  # a capital may leave a mark that joins the ending
             ids = self[core] + self[word[len(core):]]
         elif plain != word and not self.special.search(word):
             ids = self[plain]

@@ -27,7 +27,9 @@ def test_closest_fill_matches_all_subsets():
 
 def test_encoder_matches_whole_text():
     texts = ["Don't stop, now!!! it's 12:30.", "Éa né... (x)", "<|endoftext|>, a<|endoftext|>. <|ENDOFTEXT|> THE Cat, CAT!", "a b c\x1cd", "",
-             "é. ́x ΑΣ. ΑΣ", "snow☃, ☃.", "1.5 2,5. #tag$$ a|b|"]
+             "é. ́x ΑΣ. ΑΣ", "snow☃, ☃.", "1.5 2,5. #tag$$ a|b|", "BELEDİYESİ, Sİ."]
+    random.seed(7)
+    texts += ["".join(random.choices("İIiSsß.,;! aÀ̇é1'", k=12)) for _ in range(3000)]
     whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
     encoder = Encoder(tokenizer_file())
     assert encoder.by_word
