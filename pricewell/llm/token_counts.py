@@ -9,12 +9,13 @@ once and never builds the pieces.
 from __future__ import annotations
 
 import json
-import re
+import unicodedata
 from collections import deque
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,14 +26,13 @@ REMEMBERED = 500_000
 END = 256
 """Symbol after the last byte of a word, which word-end pieces contain."""
 
-WORDS = re.compile(r"[^\W\d_]+|\d|(?:[^\w\s]|_)+")
-
 
 class PieceCounter(dict):
     """Number of greedy longest-match pieces of a word, given as UTF-8 text."""
 
-    def __init__(self, pieces: Iterable[tuple[int, ...]]) -> None:
+    def __init__(self, pieces: Iterable[tuple[int, ...]], words: str = r"\S+") -> None:
         super().__init__()
+        self.words = regex.compile(words)
         self.children: list[dict[int, int]] = [{}]
         whole = {0: False}
         for piece in pieces:
@@ -87,7 +87,7 @@ class PieceCounter(dict):
         return n
 
     def total(self, text: str) -> int:
-        return sum(map(self.__getitem__, WORDS.findall(text.lower())))
+        return sum(map(self.__getitem__, self.words.findall(unicodedata.normalize("NFC", text).lower())))
 
 
 def vocabulary_pieces(specification: str) -> Iterator[tuple[int, ...]]:
@@ -108,17 +108,24 @@ def vocabulary_pieces(specification: str) -> Iterator[tuple[int, ...]]:
             yield (*(value[c] for c in body), *[END] * ends)
 
 
+def word_rule(specification: str) -> str:
+    """The pattern by which a vocabulary file splits texts into words; runs without white space if it names none."""
+    rule = json.loads(specification).get("pre_tokenizer") or {}
+    patterns = [r["pattern"]["Regex"] for r in rule.get("pretokenizers", [rule]) if "Regex" in r.get("pattern", {})]
+    return patterns[0] if patterns else r"\S+"
+
+
 @lru_cache(maxsize=1)
 def counter(specification: str) -> PieceCounter:
-    return PieceCounter(vocabulary_pieces(specification))
+    return PieceCounter(vocabulary_pieces(specification), word_rule(specification))
 
 
 def token_counts(docs: DataFrame, vocabulary: str) -> DataFrame:
     """(doc_id, n_tokens) of every document under greedy longest match.
 
     `vocabulary` is the content of a byte-level vocabulary file. Texts are
-    lower-cased and split into runs of letters, single digits and runs of other
-    characters; white space has no tokens. A null or empty text has zero tokens.
+    lower-cased and split into words by the file's own pattern; white space has no
+    tokens. A null or empty text has zero tokens.
     Repeated rows are counted each, a null doc_id is kept, and only `doc_id` and
     `text` are read.
     """

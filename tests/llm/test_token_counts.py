@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 
+import regex
+
 from pricewell.llm.queries import tokenizer_file
-from pricewell.llm.token_counts import END, WORDS, PieceCounter, token_counts, vocabulary_pieces
+from pricewell.llm.token_counts import END, PieceCounter, token_counts, vocabulary_pieces, word_rule
 
 
 def brute(symbols: tuple[int, ...], pieces: set[tuple[int, ...]]) -> int:
@@ -30,8 +32,10 @@ def test_counts_match_greedy_pieces():
 
 def test_whole_texts_with_odd_rows(spark):
     pieces = set(vocabulary_pieces(tokenizer_file()))
-    texts = ["The unheardof été, 12 times_!", "", None, " \n", "straßenbahn " * 300, "中文☃ mixed-up"]
-    expected = [sum(brute((*w.encode(), END), pieces) for w in WORDS.findall((t or "").lower())) for t in texts]
+    texts = ["The unheardof été, 12 times_!", "", None, " \n", "straßenbahn " * 300, "中文☃ mixed-up", "don't stop it's"]
+    words = regex.compile(word_rule(tokenizer_file()))
+    assert words.findall(texts[-1]) == ["don", "'t", "stop", "it", "'s"]
+    expected = [sum(brute((*w.encode(), END), pieces) for w in words.findall((t or "").lower())) for t in texts]
     table = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, n_tokens int")
     assert [r.n_tokens for r in token_counts(table, tokenizer_file()).orderBy("doc_id").collect()] == expected
     assert token_counts(table.limit(0), tokenizer_file()).count() == 0
