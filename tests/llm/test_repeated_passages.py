@@ -39,7 +39,9 @@ def test_matches_comparison_of_all_windows(spark, monkeypatch, crowded, window):
     docs: list[tuple[int | None, str | None]] = [
         (i, "  ".join(random.choice([*passages, word(), word(), word()]) for _ in range(12))) for i in range(30, 0, -1)]
     docs += [(40, passages[3]), (41, passages[3]), (41, passages[3]), (50, None), (51, ""), (None, passages[3]),
-             (60, "to " * 100), (61, "to " * 90), (62, passages[3] + " " + passages[3])]
+             (60, "to " * 100), (61, "to " * 90), (62, passages[3] + " " + passages[3]),
+             (70, passages[3] + " only here"), (70, "one word"), (70, " ".join(word() for _ in range(90))), (71, passages[2]),
+             (80, "the same line again . " * 400), (81, "the same line again . " * 300)]
     table = spark.createDataFrame([(d, t, 0) for d, t in docs], "doc_id long, text string, key int")
     found = [tuple(r) for r in drop_repeated_passages(table, window).collect()]
     assert sorted(found, key=repr) == sorted(brute(docs, window), key=repr)
