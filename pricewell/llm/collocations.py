@@ -26,9 +26,11 @@ BREAK = 0
 STOPS = bytes.maketrans(b".,;:!?\n\v\f\r", b"." * 10)
 ROW = 1 << 16
 """Occurrences in one row of the stored relation, as far as pieces allow."""
-COUNTED = 1 << 21
-"""Phrases that a task counts at once before it hands the counts on."""
-REMEMBERED = 500_000
+COUNTED = 1 << 20
+"""Occurrences that a task works on at once, as far as rows allow."""
+DICTIONARY = 16 << 20
+"""Bytes of distinct word ids that a stored file may list once and then refer to, which takes a third of the space."""
+REMEMBERED = 200_000
 """Words whose ids a task remembers for each language; beyond that it starts afresh."""
 FILTER_BITS = 27
 """Frequent phrases are looked up in a bitmap of 2 ** FILTER_BITS bits (16 MB), whatever their number.
@@ -62,6 +64,18 @@ def _relation(ids: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int64()))
 
 
+def _stretches(rows: pa.ListArray) -> list[np.ndarray]:
+    """The ids of all rows, in stretches of about COUNTED ids that end where a row ends."""
+    ends = rows.offsets.to_numpy()[1:] - rows.offsets[0].as_py()
+    cuts = np.searchsorted(ends, np.arange(COUNTED, ends[-1], COUNTED)) if len(ends) else []
+    return np.split(rows.flatten().to_numpy(), np.unique(ends[cuts]) if len(cuts) else [])
+
+
+def _stored(relation: DataFrame, path: str) -> DataFrame:
+    relation.write.option("parquet.dictionary.page.size", DICTIONARY).parquet(path)
+    return relation.sparkSession.read.parquet(path)
+
+
 OCCURRENCES = pa.schema([("ids", pa.list_(pa.int64())), ("lang", pa.string()), ("n_words", pa.int64()),
                          ("words", pa.list_(pa.string()))])
 
@@ -69,10 +83,14 @@ OCCURRENCES = pa.schema([("ids", pa.list_(pa.int64())), ("lang", pa.string()), (
 def occurrences(docs: DataFrame) -> DataFrame:
     """The words of all texts in order, as rows of ids; further rows have a language's word count and new words."""
 
+    def listed(parts: list[np.ndarray]) -> pa.RecordBatch:
+        ids = _relation(np.concatenate(parts))
+        return pa.RecordBatch.from_arrays([ids, *(pa.nulls(len(ids), f.type) for f in list(OCCURRENCES)[1:])], schema=OCCURRENCES)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, WordIds] = {}
         for b in batches:
-            parts, n_words = [np.zeros(0, np.int64)], defaultdict(int)
+            parts, size, n_words = [], 0, defaultdict(int)
             for lang, text in zip(b.column(0).to_pylist(), texts(b)):
                 words = (text or b"").lower().translate(STOPS).replace(b".", b" . ").split()
                 words.append(b".")
@@ -80,8 +98,12 @@ def occurrences(docs: DataFrame) -> DataFrame:
                     known[lang] = WordIds(lang)
                 parts.append(np.fromiter(map(known[lang].__getitem__, words), np.int64, len(words)))
                 n_words[lang] += int(np.count_nonzero(parts[-1]))
-            ids = _relation(np.concatenate(parts))
-            yield pa.RecordBatch.from_arrays([ids, *(pa.nulls(len(ids), f.type) for f in list(OCCURRENCES)[1:])], schema=OCCURRENCES)
+                size += len(words)
+                if size > COUNTED:
+                    yield listed(parts)
+                    parts, size = [], 0
+            if parts:
+                yield listed(parts)
             fresh = pa.array([known[x].fresh for x in n_words], pa.list_(pa.binary())).cast(pa.list_(pa.string()))
             yield pa.RecordBatch.from_arrays([pa.nulls(len(n_words), OCCURRENCES[0].type), pa.array(n_words.keys(), pa.string()),
                                               pa.array(n_words.values(), pa.int64()), fresh], schema=OCCURRENCES)
@@ -111,9 +133,8 @@ def count_phrases(relation: DataFrame, size: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            ids = b.column(0).flatten().to_numpy()
-            for at in range(0, len(ids), COUNTED):
-                phrases, whole = _phrases(ids[at:at + COUNTED + size - 1], size)
+            for ids in _stretches(b.column(0)):
+                phrases, whole = _phrases(ids, size)
                 phrases = phrases[whole]
                 phrases = phrases[np.argsort(_mixed(phrases))]
                 first = np.flatnonzero(np.append(True, (phrases[1:] != phrases[:-1]).any(axis=1))[:len(phrases)])
@@ -149,19 +170,18 @@ def keep_frequent(relation: DataFrame, frequent: DataFrame, size: int) -> DataFr
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            ids = b.column(0).flatten().to_numpy()
-            phrases, stays = _phrases(ids, size)
-            for at in range(0, len(phrases), COUNTED):
-                bits = _mixed(phrases[at:at + COUNTED]) >> np.uint64(64 - FILTER_BITS)
-                stays[at:at + COUNTED] &= (bitmap.value[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-            edges = np.flatnonzero(np.diff(np.concatenate(([False], stays, [False]))))
-            start, end = edges[::2], edges[1::2]
-            start, end = start[end - start > 1], end[end - start > 1]
-            length = end - start + size  # a stretch of words and the break after it
-            close = np.cumsum(length)
-            kept = ids[np.repeat(start - close + length, length) + np.arange(length.sum())]
-            kept[close - 1] = BREAK
-            yield pa.RecordBatch.from_arrays([_relation(kept)], ["ids"])
+            for ids in _stretches(b.column(0)):
+                phrases, stays = _phrases(ids, size)
+                bits = _mixed(phrases) >> np.uint64(64 - FILTER_BITS)
+                stays &= (bitmap.value[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+                edges = np.flatnonzero(np.diff(np.concatenate(([False], stays, [False]))))
+                start, end = edges[::2], edges[1::2]
+                start, end = start[end - start > 1], end[end - start > 1]
+                length = end - start + size  # a stretch of words and the break after it
+                close = np.cumsum(length)
+                kept = ids[np.repeat(start - close + length, length) + np.arange(length.sum())]
+                kept[close - 1] = BREAK
+                yield pa.RecordBatch.from_arrays([_relation(kept)], ["ids"])
 
     return relation.select("ids").where("ids is not null").mapInArrow(run, "ids array<long>")
 
@@ -198,11 +218,11 @@ def collocations(docs: DataFrame, max_words: int = 3, min_count: int = 10, cover
     told apart by 64-bit hashes of language and word.
     """
     folder = storage.scratch_folder(docs.sparkSession, "collocations")
-    words = relation = storage.stage(occurrences(docs), f"{folder}/occurrences")
+    words = relation = _stored(occurrences(docs), f"{folder}/occurrences")
     frequent = []
     for size in range(1, max_words + 1):
         if size > 1:
-            relation = storage.stage(keep_frequent(relation, frequent[-1], size - 1), f"{folder}/relation{size}")
+            relation = _stored(keep_frequent(relation, frequent[-1], size - 1), f"{folder}/relation{size}")
         frequent.append(storage.stage(count_phrases(relation, size).where(F.col("n") >= min_count), f"{folder}/frequent{size}"))
     counts = reduce(DataFrame.union, frequent)
 
