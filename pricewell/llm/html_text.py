@@ -26,10 +26,12 @@ SURGE = 80
 SHORT = WINDOW * SURGE
 """Characters under which an element beside the main text by its name is left out without a look at the rest of the page."""
 
-TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)
-    |<(?P<raw>script|style|noscript|template|textarea|iframe|svg|math|title|object|xmp)\b(?:[^>"']|"[^"]*"|'[^']*')*>.*?(?:</(?P=raw)\s*>|\Z)
-    |<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>"']|"[^"]*"|'[^']*')*)>
-    |<[!?/][^>]*>""", re.I | re.S | re.X)
+#: Quotes count after an equals sign only, and what is never closed ends with the page, so each character is read once.
+_ATTRIBUTES = r"""(?:=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))?|[^>=])*+"""
+TOKEN = re.compile(rf"""<!--.*?(?:-->|\Z)
+    |<(?P<raw>script|style|noscript|template|textarea|iframe|svg|math|title|object|xmp)\b{_ATTRIBUTES}(?:>|\Z).*?(?:</(?P=raw)\s*>|\Z)
+    |<(?P<close>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>{_ATTRIBUTES})(?:>|\Z)
+    |<[!?/][^>]*+(?:>|\Z)""", re.I | re.S | re.X)
 NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small "
@@ -37,14 +39,17 @@ INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 ASIDE = set("nav footer aside button select menu dialog figcaption head".split())
 MAIN = {"article", "main"}
-_BESIDE = """ads?|advert[a-z]*|adsense|sponsor[a-z]*|promo[a-z]*|banner|cookies?|consent|gdpr|notice|notification|alert|popup|modal|
+_ADVERT = "ads?|advert[a-z]*|adsense|sponsor[a-z]*|promo[a-z]*|banners?"
+_BESIDE = rf"""{_ADVERT}|cookies?|consent|gdpr|notice|notification|alert|popup|modal|
     overlay|newsletter|subscribe|subscription|sidebar|side|aside|complementary|widget|nav|navbar|navigation|menu|breadcrumbs?|
     pagination|pager|toc|footer|contentinfo|site-header|masthead|topbar|search|share|sharing|social|related|recommended|
     comments?|commentlist|respond|replies|reviews|disqus|disclaimer|login|signup|toolbar|skip-link"""
 _PLACE = """site|page|main|primary|secondary|left|right|top|bottom|box|area|list|section|container|wrap|wrapper|block|bar|body|inner|
     slot|unit|form|links?|buttons?|icons?|panel|posts?|articles?|stories|news|items?|[0-9]+"""
 #: Whole class, id and role names of blocks beside the main text; words for a place or a box may stand around them.
-BESIDE = re.compile(rf"(?<!\S)(?:(?:{_PLACE})[_-])*(?:{_BESIDE})(?:[_-](?:{_BESIDE}|{_PLACE}))*(?!\S)", re.I | re.X)
+#: Names of adverts may end in anything after a hyphen.
+BESIDE = re.compile(rf"""(?<!\S)(?:(?:{_PLACE})[_-])*
+    (?:(?:{_ADVERT})(?:[_-]\S*)?|(?:{_BESIDE})(?:[_-](?:{_BESIDE}|{_PLACE}))*)(?!\S)""", re.I | re.X)
 
 
 class Line(NamedTuple):
@@ -147,19 +152,23 @@ def _fullest(lines: list[Line], part: str) -> dict[int, int]:
     return {k: max(window_sums(v)) for k, v in lengths.items()}
 
 
-def _surge_to_dive(lines: list[Line], article: int, enough: float) -> list[int]:
-    """Numbers of an article's lines from the first window with `enough` characters to the last.
+def _surge_to_dive(lines: list[Line], articles: list[int], enough: dict[int, float]) -> list[int]:
+    """Numbers of the lines from the first window with enough characters to the last.
 
-    WINDOW empty lines stand for what was left out and for other articles.
+    `enough` has the articles whose lines take part, each with the characters that a
+    window of its lines needs. WINDOW empty lines stand for all other lines, but for
+    adverts, teasers and the like inside one of these articles, which do not part its text.
     """
     places: list[int | None] = []
     for i, line in enumerate(lines):
-        if line.text is None or line.article != article:
+        if line.text is None or line.article not in enough:
+            if any(a in enough for a in _path(line.article, articles)[1:]):
+                continue
             places += [None] * WINDOW if places and places[-1] is not None else []
         elif line.text:
             places.append(i)
     sums = window_sums([0 if i is None else len(lines[i].text) for i in places])
-    full = [k for k, n in enumerate(sums) if n >= enough]
+    full = [k for k, i in enumerate(places) if i is not None and sums[k] >= enough[lines[i].article]]
     if not full:
         return []
     surge, dive = full[0], full[-1]
@@ -185,15 +194,10 @@ def main_text(html: str | None) -> str:
     lines = [x if x.box in kept else x._replace(text=None) for x in lines]
     full = _fullest(lines, "article")
     best = max(full, key=full.get)
-    # The article with the fullest text is whole, with the text around it in an outer one and the articles beside it.
-    whole = set(_path(best, articles)[1:]) | {a for a in full if best and a and articles[a] == articles[best]}
-    chosen = set()
-    for article in full:
-        if article in whole:
-            chosen.update(i for i, x in enumerate(lines) if x.article == article)
-        elif 2 * full[article] >= full[best]:
-            chosen.update(_surge_to_dive(lines, article, min(SURGE, full[best] / 5) if article == best else full[best] / 2))
-    return " ".join(x.text for i, x in enumerate(lines) if i in chosen and x.text)
+    # Lines around the fullest article in an outer one, and of articles beside it, are as good as its own; others must be as full.
+    near = set(_path(best, articles)[1:]) | {a for a in full if best and a and articles[a] == articles[best]} | {best}
+    enough = {a: min(SURGE, full[best] / 5) if a in near else full[best] / 2 for a in full if a in near or 2 * full[a] >= full[best]}
+    return " ".join(lines[i].text for i in _surge_to_dive(lines, articles, enough))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

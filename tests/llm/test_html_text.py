@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 
+from pricewell.llm import html_text
 from pricewell.llm.html_text import extract_main_text, main_text
 
 PROSE = "This paragraph holds the story itself and is long enough to stand out from menus. " * 2
@@ -32,6 +35,10 @@ PAGES = {
                                          f"{PROSE.strip()} {PROSE.strip()}"),
     "long comments": (f"<div><p>{PROSE}</p></div><div id=comments>" + f"<p>{PROSE}</p>" * 9 + "</div>", PROSE.strip()),
     "long list of links": ("<div class=related>" + f"<a href=x>{PROSE}</a><br>" * 9 + "</div><p>Hi.</p>", "Hi."),
+    "advert with an ending of its own": (f"<article><p>{PROSE}</p><div class='promo-x1'>Buy shoes</div><p>End.</p></article>", f"{PROSE.strip()} End."),
+    "story begun outside its article": (f"<div>Hello</div><nav>A</nav><div><p>{PROSE}</p></div><article><p>{PROSE}</p><p>End.</p></article>"
+                                        "<aside>B</aside><div>Bye</div>", f"{PROSE.strip()} {PROSE.strip()} End."),
+    "quotes without an end": (f"<article><p title=it's>{PROSE}</p><p>Don't.</p></article>", f"{PROSE.strip()} Don't."),
     "short article": ("<article><p>Hi.</p></article>", "Hi."),
     "no markup": ("just text", "just text"),
 }
@@ -43,6 +50,19 @@ def test_layouts(name):
     assert main_text(html) == expected
 
 
+def test_window_sums_set_the_borders_beside_an_article(monkeypatch):
+    html, expected = PAGES["story begun outside its article"]
+    monkeypatch.setattr(html_text, "window_sums", lambda lengths: [1000] * len(lengths))  # as if every line were amid text
+    assert main_text(html) == f"Hello {expected} Bye"
+
+
+@pytest.mark.parametrize("start", ["<a ", "<a b='", '<a b="', "<!", "<script "])
+def test_tags_that_never_close_take_linear_time(start):
+    began = time.perf_counter()
+    main_text(f"<p>{PROSE}</p>" + start * 100_000)
+    assert time.perf_counter() - began < 5
+
+
 def test_table_with_odd_rows(spark):
     rows = [(1, "u", None, 0), (2, None, "", 0), (None, "u", "<nav>x</nav>", 0), (3, "u", "<p>" + "long " * 200_000, 0), (1, "u", None, 0)]
     table = spark.createDataFrame(rows, "page_id long, url string, html string, text int")
