@@ -9,7 +9,7 @@ from pricewell import storage
 
 
 def _key(line: Column) -> Column:
-    """128 bits that stand for a line, ends trimmed."""
+    """128 bits that stand for a line, compared as it is."""
     return F.struct(F.xxhash64(line).alias("a"), F.xxhash64(F.lit(1), line).alias("b"))
 
 
@@ -51,17 +51,19 @@ def drop_boilerplate_lines(docs: DataFrame, host: str = "source", ratio: float =
     common. The ratio decides on hosts of every size; `min_pages` only keeps
     lines that two pages share by chance.
 
-    All other columns stay as they are. Pages with a null host count as one
+    All other columns stay as they are, but for an earlier `_lines_dropped`, which is replaced. Pages with a null host count as one
     host. A null text stays null; blank lines stay and never count. An empty
     table gives an empty result.
     """
     folder = storage.scratch_folder(docs.sparkSession, "line_boilerplate")
     common = storage.stage(boilerplate_lines(docs, host, ratio, min_pages, folder), f"{folder}/lines")
-    common = common.toDF("_host", "_common")
-    joined = docs.join(common, docs[host].eqNullSafe(common["_host"]), "left")
-    kept = F.filter(_lines(docs["text"]), lambda x: ~F.array_contains("_common", _key(x)) | ~_has_word(x))
-    cleaned = joined.withColumn("_kept", F.when(F.col("_common").isNotNull() & docs["text"].isNotNull(), kept))
-    dropped = F.when(F.col("_kept").isNotNull(), F.size(_lines(docs["text"])) - F.size("_kept")).otherwise(0)
+    mark = "_" * (1 + max(map(len, docs.columns)))  # longer than any of the table's own names
+    common = common.toDF(f"{mark}host", f"{mark}common")
+    joined = docs.join(common, docs[host].eqNullSafe(common[f"{mark}host"]), "left")
+    kept = F.filter(_lines(docs["text"]), lambda x: ~F.array_contains(f"{mark}common", _key(x)) | ~_has_word(x))
+    cleaned = joined.withColumn(f"{mark}kept", F.when(F.col(f"{mark}common").isNotNull() & docs["text"].isNotNull(), kept))
+    dropped = F.when(F.col(f"{mark}kept").isNotNull(), F.size(_lines(docs["text"])) - F.size(f"{mark}kept")).otherwise(0)
     return cleaned.select(
-        *[F.coalesce(F.array_join("_kept", "\n"), docs[c]).alias(c) if c == "text" else docs[c] for c in docs.columns],
+        *[F.coalesce(F.array_join(f"{mark}kept", "\n"), docs[c]).alias(c) if c == "text" else docs[c]
+          for c in docs.columns if c.lower() != "_lines_dropped"],
         dropped.cast("long").alias("_lines_dropped"))

@@ -50,3 +50,11 @@ def test_small_hosts_lose_their_menu(spark):
     rows = [(i, f"Menu\nStory {i}\n" + ("Shared by two" if i < 2 else f"Own {i}"), "small") for i in range(9)]
     result = drop_boilerplate_lines(spark.createDataFrame(rows, "doc_id long, text string, source string"))
     assert {r.doc_id: r.text for r in result.collect()} == {i: text.removeprefix("Menu\n") for i, text, _ in rows}
+
+
+def test_columns_named_like_its_own(spark):
+    rows = [(i, "menu\nown " + str(i), "h", 1, 2, 3) for i in range(9)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string, _common int, _kept int, _lines_dropped int")
+    out = drop_boilerplate_lines(table)
+    assert out.columns == table.columns
+    assert {(r.text, r._common, r._kept, r._lines_dropped) for r in out.collect()} == {(f"own {i}", 1, 2, 1) for i in range(9)}
