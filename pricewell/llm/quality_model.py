@@ -49,8 +49,9 @@ def features(text: bytes | None) -> list[float]:
     bytes_ = np.bincount(np.frombuffer(text, np.uint8), minlength=256)
     lines = [x for x in text.split(b"\n") if x]
     triples = max(len(words) - 2, 1)
+    # Bytes 128 to 191 continue a character, so words are measured in characters.
     return [
-        float(np.log1p(len(words))), (len(text) - len(words)) / n, float(bytes_[_SYMBOLS].sum()) / n,
+        float(np.log1p(len(words))), (len(text) - int(bytes_[128:192].sum()) - len(words)) / n, float(bytes_[_SYMBOLS].sum()) / n,
         float(bytes_[ord("|")]) / n, float(bytes_[ord("!")]) / n,
         float(bytes_[_UPPER].sum()) / max(1.0, float(bytes_[_LETTERS].sum())),
         float(bytes_[_DIGITS].sum()) / max(len(text), 1), float(bytes_[_POINTS].sum()) / n,

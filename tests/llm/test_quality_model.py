@@ -50,3 +50,7 @@ def test_no_or_one_kind_of_label(spark):
     assert quality_scores(empty, fit_quality_model(empty, empty)).count() == 0
     only = fit(np.array([features(b"a b"), features(None)]), np.ones(2))
     assert len(features(None)) == len(FEATURES) and (only.score(np.zeros((1, len(FEATURES)))) > 0.5).all()
+
+
+def test_words_are_measured_in_characters():
+    assert features("слово дело".encode())[1] == features(b"slovo delo")[1]
