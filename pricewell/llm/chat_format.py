@@ -98,7 +98,7 @@ def format_conversations(messages: DataFrame, per_tree: int = 1, learn: str = "a
 
     Null texts and roles count as empty, null scores as zero. A message whose
     parent is null or missing starts a path; messages that answer each other in
-    a circle belong to none. An empty table gives an empty result. Other columns
+    a circle belong to none, nor do messages without a tree. An empty table gives an empty result. Other columns
     are not read.
     """
     head = F.concat(F.lit(START), _escape_role(F.coalesce("role", F.lit(""))), F.lit("\n"))

@@ -196,8 +196,8 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 2)
 def one_of_each_group(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
     """The documents without near-duplicates: of each group the row with the smallest doc_id stays.
 
-    All columns are kept. Rows that repeat that doc_id are copies too, so one of
-    them stays. Rows with a null doc_id have no place in a group and all stay.
+    All columns are kept. Rows that repeat that doc_id are versions of one
+    document, whatever their texts, so one of them stays. Rows with a null doc_id have no place in a group and all stay.
     """
     groups = near_duplicate_groups(docs.where("doc_id is not null"), shingle, max_bits)
     stay = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_stay")).distinct()
