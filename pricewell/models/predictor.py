@@ -44,7 +44,12 @@ _MODEL_CLASSES = {
 }
 
 
-def make_estimator(name: str, seed: int):
+def make_estimator(name: str, seed: int, settings: dict | None = None):
+    """A candidate's estimator, with `settings` in place of its standard ones."""
+    return _standard_estimator(name, seed).setParams(**(settings or {}))
+
+
+def _standard_estimator(name: str, seed: int):
     common = dict(featuresCol="features", labelCol=LABEL, predictionCol=f"pred_{name}")
     if name == "linear":
         return LinearRegression(regParam=1e-4, elasticNetParam=0.0, maxIter=100, **common)

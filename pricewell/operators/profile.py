@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pricewell import config
+from pricewell import config, storage
+from pricewell.operators.joins import broadcast_if_small
 
 
 def _per_column(df: DataFrame, aggs: list, entries: list) -> DataFrame:
@@ -43,27 +44,35 @@ def kept_columns(df: DataFrame, max_null_share: float = config.SPARSE_NULL_SHARE
     return [r.column_name for r in sorted(rows, key=lambda r: r.position)]
 
 
+HEAD = 32
+"""Characters of a value that are shuffled with its digest, to tell equally frequent values apart."""
+
+
 def describe_text(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """count, distinct, top (ties: smallest value) and freq for each text column.
 
-    Unpivots to (column, value), counts each value with map-side combine, then
-    reduces to one row per column. Columns with no values still get a row.
+    Values are counted by 128-bit digests, so whole texts are not shuffled. Only
+    values that are as frequent as any and start like the smallest of those are then
+    read again for `top`, and each task passes on its smallest. Columns with no
+    values still get a row.
     """
-    cols = cols or [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
-    names = F.array(*[F.lit(c) for c in cols])
-    long = df.select(F.inline(F.arrays_zip(
-        names.alias("column_name"), F.array(*[F.col(f"`{c}`") for c in cols]).alias("value"))))
-    counts = (long.where(F.col("value").isNotNull())
-                  .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")))
-    summary = counts.groupBy("column_name").agg(
-        F.sum("n").alias("count"),
-        F.count(F.lit(1)).alias("distinct"),
-        F.min_by("value", F.struct(-F.col("n"), F.col("value"))).alias("top"),
-        F.max("n").alias("freq"))
     spark = df.sparkSession
-    all_cols = spark.createDataFrame([(c, i) for i, c in enumerate(cols)], "column_name string, _pos int")
+    cols = cols or [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    cells = [F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").alias("value")) for c in cols]
+    long = df.select(F.inline(F.array(*cells))).where(F.col("value").isNotNull()).withColumns(
+        {"a": F.xxhash64("value"), "b": F.xxhash64(F.lit(1), "value")})
+    counts = long.groupBy("column_name", "a", "b").agg(
+        F.count(F.lit(1)).alias("n"), F.first(F.substring("value", 1, HEAD)).alias("head"))
+    counts = storage.stage(counts, f"{storage.scratch_folder(spark, 'describe_text')}/counts")
     # One summary row per column: as long as the table is wide, a proven-small broadcast.
-    return (all_cols.join(F.broadcast(summary), "column_name", "left")
+    summary = F.broadcast(counts.groupBy("column_name").agg(
+        F.sum("n").alias("count"), F.count(F.lit(1)).alias("distinct"), F.max("n").alias("freq"),
+        F.min(F.struct(-F.col("n"), "head"))["head"].alias("first")))
+    best = (counts.join(summary, "column_name").where((F.col("n") == F.col("freq")) & (F.col("head") == F.col("first")))
+            .select("column_name", "a", "b"))
+    top = long.join(broadcast_if_small(best), ["column_name", "a", "b"]).groupBy("column_name").agg(F.min("value").alias("top"))
+    all_cols = spark.createDataFrame([(c, i) for i, c in enumerate(cols)], "column_name string, _pos int")
+    return (all_cols.join(summary, "column_name", "left").join(F.broadcast(top), "column_name", "left")
                     .select("column_name",
                             F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
                             F.coalesce("distinct", F.lit(0)).cast("bigint").alias("distinct"),

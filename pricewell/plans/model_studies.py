@@ -6,15 +6,17 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewell import config, storage
 from pricewell.models.features import known_kind
 from pricewell.models.label_means import LabelMeans
 from pricewell.models.predictor import ENSEMBLE, LABEL, fit_predictor, rmse_by_model
+from pricewell.models.tuning import tune_predictor
 from pricewell.operators import listings, profile
-from pricewell.plans.price_jobs import LEADERBOARD_SCHEMA, ranked
+from pricewell.operators.bootstrap import redrawn_sums
+from pricewell.plans.price_jobs import LEADERBOARD_SCHEMA, ranked, run_job, scored_test, split_job_rows
 from pricewell.sources import tables
 
 BASELINE, ENRICHED = config.BASELINE, config.ENRICHED
@@ -27,6 +29,32 @@ VARIANTS = {
 }
 """The baseline job with one improvement of the enriched job each, and with all of them."""
 
+REDRAWS = 4000
+
+
+def price_model_gain_interval_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much the enriched job's error is lower on the listings both jobs test, with a 95% interval.
+
+    The interval holds the gain's middle 95% over redraws of the shared listings;
+    all rows of a listing are drawn together, in both jobs.
+    """
+    totals = []
+    for job in (BASELINE, ENRICHED):
+        scored = scored_test(spark, run_job(spark, data_dir, job))
+        totals.append(scored.groupBy("id").agg(F.sum(F.pow(F.col("pred") - F.col(LABEL), 2)).alias(f"{job.name}_error"),
+                                               F.count("*").alias(f"{job.name}_rows")))
+    shared = storage.stage(totals[0].join(totals[1], "id"), f"{storage.scratch_folder(spark, 'gain_interval')}/shared")
+    sums = [f"{job.name}_{part}" for job in (BASELINE, ENRICHED) for part in ("error", "rows")]
+
+    def rmse(job: config.PriceJob) -> Column:
+        return F.sqrt(F.try_divide(F.col(f"{job.name}_error"), F.col(f"{job.name}_rows")))
+
+    gain = rmse(BASELINE) - rmse(ENRICHED)
+    whole = (shared.agg(F.count("*").alias("listings"), *(F.sum(c).alias(c) for c in sums))
+             .select("listings", rmse(BASELINE).alias("baseline_rmse"), rmse(ENRICHED).alias("enriched_rmse"), gain.alias("gain")))
+    points = redrawn_sums(shared, "id", sums, REDRAWS).agg(F.percentile(gain, [0.025, 0.975])).first()[0] or [None, None]
+    return whole.withColumns({name: F.lit(x).cast("double") for name, x in zip(("lower", "upper"), points)})
+
 
 def price_improvement_study_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test error of the baseline job with each improvement, all scored on the baseline job's test rows."""
@@ -85,3 +113,30 @@ def full_listing_price_model_table(spark: SparkSession, data_dir: str) -> DataFr
     ranks, train_rows = ranked(rmse), fitted.fit_rows + fitted.holdout_rows
     board = [(m, train_rows, test_rows, rmse[m], ranks[m], m == model.chosen) for m in rmse]
     return storage.stage(spark.createDataFrame(board, LEADERBOARD_SCHEMA), f"{folder}/leaderboard")
+
+
+def tune_price_models_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best settings found for each model family of both standard jobs, with their errors and times.
+
+    The run's folder keeps each job's chosen predictor and every tried setting.
+    """
+    folder, results = storage.run_folder(spark, "tune_price_models"), []
+    for job in (BASELINE, ENRICHED):
+        train, test, kept = split_job_rows(spark, data_dir, job, f"{folder}/{job.name}/rows")
+        tuned = tune_predictor(train, list(job.inputs), kept_columns=kept)
+        if tuned is None:
+            continue
+        tried = [(t.model, t.text(), t.share, t.rmse, t.fit_seconds) for t in tuned.trials]
+        storage.write_table(spark.createDataFrame(
+            tried, "model string, settings string, share double, holdout_rmse double, fit_seconds double"), f"{folder}/{job.name}/settings")
+        tuned.predictor.save(f"{folder}/{job.name}/predictor")
+        scored = tuned.predictor.predict_all(test, keep=[LABEL])
+        for name, best in tuned.best.items():
+            start = time.monotonic()
+            test_rows, rmse = rmse_by_model(scored, [name])
+            results.append((job.name, name, len({t.text() for t in tuned.trials if t.model == name}), best.text(),
+                            tuned.untuned[name].rmse, best.rmse, test_rows, rmse[name], best.fit_seconds,
+                            time.monotonic() - start, name == tuned.predictor.chosen))
+    return spark.createDataFrame(results, (
+        "job string, model string, settings_tried bigint, settings string, untuned_holdout_rmse double, holdout_rmse double, "
+        "test_rows bigint, test_rmse double, fit_seconds double, scoring_seconds double, chosen boolean"))

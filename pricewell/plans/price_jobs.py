@@ -73,6 +73,13 @@ def _job_input(raw: DataFrame, job: config.PriceJob) -> tuple[DataFrame, list[st
     return raw, kept, (int(stats["_outliers"]) if job.drop_lot_outliers else None)
 
 
+def split_job_rows(spark: SparkSession, data_dir: str, job: config.PriceJob, folder: str) -> tuple[DataFrame, DataFrame, list[str] | None]:
+    """Training and test rows of a job, written to `folder`, and the columns left after pruning."""
+    raw, kept, _ = _job_input(tables.listings(spark, data_dir), job)
+    rows = storage.stage(listings.job_rows(raw, job).select("id", LABEL, "split", *dict.fromkeys([*job.inputs, "type"])), folder)
+    return rows.where("split = 'train'"), rows.where("split = 'test'"), kept
+
+
 def run_job(spark: SparkSession, data_dir: str, job: config.PriceJob, refit: bool = False) -> JobRun:
     """Fit one price job over the listings of `data_dir`, or reuse its fit if the table's files are the same."""
     key = (spark.sparkContext.applicationId, job.name, tables.table_version(spark, data_dir, "house_listings"))
@@ -180,16 +187,18 @@ def leaderboard_table(spark: SparkSession, data_dir: str) -> DataFrame:
         rows, "model string, test_rmse double, holdout_rmse double, score_test double, rank int, test_rows bigint")
 
 
-def _scored_test(spark: SparkSession, run: JobRun) -> DataFrame:
+def scored_test(spark: SparkSession, run: JobRun) -> DataFrame:
+    """id, label, the chosen model's prediction and the per-type mean's for every test row of a job."""
     p = run.predictor(spark)
-    return p.predict_all(run.split_rows(spark, "test"), keep=[LABEL]).select(
+    return p.predict_all(_split(spark, run.folder, "test", run.rows_schema), keep=[LABEL]).select(
         "id", LABEL, F.col(f"pred_{run.chosen}").alias("pred"), F.col(f"pred_{GROUP_MEAN}").alias("base"))
 
 
 def compare_price_models_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both jobs' chosen models on their own test rows and on the listings both test sets share."""
     runs = {j.name: run_job(spark, data_dir, j) for j in (config.BASELINE, config.ENRICHED)}
-    scored = {n: _scored_test(spark, r) for n, r in runs.items()}
+    out = storage.scratch_folder(spark, "compare_price_models")
+    scored = {n: storage.stage(scored_test(spark, r), f"{out}/{n}") for n, r in runs.items()}
     shared_ids = (scored["baseline"].select("id").distinct()
                   .join(scored["enriched"].select("id").distinct(), "id", "inner"))
     parts = []

@@ -85,3 +85,11 @@ def test_describe_ties_break_by_code_point(spark):
     df = spark.createDataFrame([("é",), ("z",), ("Z",), ("é",), ("z",), ("Z",)], "v string")
     r = profile.describe_text(df).collect()[0]
     assert (r["count"], r["distinct"], r.top, r.freq) == (6, 3, "Z", 2)
+
+
+def test_most_frequent_text_breaks_ties_by_the_whole_value(spark):
+    same = "the same first words of a long text, "
+    values = [same + "b", same + "a", "zz", same + "b", same + "a", "zz", same + "c", "zzz", None, "Zz"]
+    df = spark.createDataFrame([(v, str(i), None) for i, v in enumerate(values)], "t string, every_one_differs string, empty string")
+    got = {r.column_name: tuple(r)[1:] for r in profile.describe_text(df).collect()}
+    assert got == {"t": (9, 6, same + "a", 2), "every_one_differs": (10, 10, "0", 1), "empty": (0, 0, None, None)}
