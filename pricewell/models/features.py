@@ -52,6 +52,11 @@ class FeatureSpec:
     def text_columns(self) -> list[str]:
         return [f"t_{c}" for c, k in self.kinds.items() if k == "text"]
 
+    def columns_of(self, raw: str) -> list[str]:
+        """The typed columns made of one raw column."""
+        one = FeatureSpec({c: k for c, k in self.kinds.items() if c == raw})
+        return one.numeric_columns() + one.category_columns() + one.text_columns()
+
     def to_json(self) -> dict:
         return {"kinds": self.kinds}
 

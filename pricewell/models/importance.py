@@ -1,12 +1,11 @@
 """Permutation importance of raw input columns, computed as Spark jobs.
 
-Rows are hashed into buckets of bounded size (one shuffle); inside a bucket
-every repeat draws its own random order, and every row takes the values of
-the next row in that order, wrapping to the first. That is a permutation of
-each column's multiset of values. All (column, repeat) copies are scored by
-one prediction pass and one grouped aggregation, which also carries the
-unpermuted error of the same rows, so a column the model ignores gets
-exactly zero.
+Rows are cleaned once. For each repeat they are put in one random order over all
+tasks, by ranges, and every row takes the values of the row after it, the last
+those of the first. That permutes each column's values over the whole table, however
+large. All (column, repeat) copies are scored by one prediction pass and one grouped
+aggregation, which also carries the unpermuted error of the same rows, so a column
+the model ignores gets exactly zero.
 """
 
 from __future__ import annotations
@@ -20,54 +19,50 @@ from pyspark.sql.window import Window
 from pricewell import storage
 from pricewell.models import stats
 from pricewell.models.predictor import LABEL, Predictor
-
-# Rows per permutation bucket (a window partition); bounds the memory of one task.
-BUCKET_ROWS = 200_000
+from pricewell.operators.joins import broadcast_if_small
 
 IMPORTANCE_SCHEMA = ("feature string, importance double, stddev double, p_value double, n int, "
                      "ci_low double, ci_high double")
 
 
-def permuted_copies(rows: DataFrame, columns: list[str], repeats: int, seed: int, n_rows: int) -> DataFrame:
-    """Rows copied once per (column, repeat) with that column permuted, tagged `_feature` and `_repeat`.
+def permuted_copies(rows: DataFrame, groups: dict[str, list[str]], repeats: int, seed: int) -> DataFrame:
+    """Rows copied once per (feature, repeat) with that feature's columns permuted together, tagged `_feature` and `_repeat`.
 
-    `rows` must carry a unique `_row` key. One shuffle into buckets of bounded
-    size; per repeat one random order inside each bucket shifts a struct of
-    all permuted columns by one row (wrapping), and each copy takes only its
-    own column from that shift. All copies come out of a single projection.
+    `rows` must carry a unique `_row` key. The order of each repeat is sorted over
+    all tasks. A range's last row takes its values from the first row of the next.
     """
-    buckets = max(1, math.ceil(n_rows / BUCKET_ROWS))
-    d = rows.withColumn("_bucket", F.pmod(F.xxhash64(F.col("_row"), F.lit(seed)), F.lit(buckets)))
-    cell = F.struct(*[F.col(f"`{c}`").alias(f"v{i}") for i, c in enumerate(columns)])
-    shifted = []
-    for r in range(repeats):
-        order = F.xxhash64(F.col("_row"), F.lit(seed + 1), F.lit(r))
-        w = Window.partitionBy("_bucket").orderBy(order, F.col("_row"))
-        whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        shifted.append(F.coalesce(F.lead(cell, 1).over(w), F.first(cell).over(whole)).alias(f"_perm{r}"))
-    # A bucket's rows spread over all tasks before they are copied and scored.
-    d = d.select("*", *shifted).repartition(max(buckets, rows.sparkSession.sparkContext.defaultParallelism), "_row")
-    variants = []
-    for r in range(repeats):
-        for i, c in enumerate(columns):
-            fields = [F.lit(c).alias("_feature"), F.lit(r).alias("_repeat")]
-            fields += [(F.col(f"_perm{r}.v{i}") if k == c else F.col(f"`{k}`")).alias(k) for k in rows.columns]
-            variants.append(F.struct(*fields))
-    return d.select(F.inline(F.array(*variants)))
+    folder = storage.scratch_folder(rows.sparkSession, "permutation")
+    columns = list(dict.fromkeys(c for of in groups.values() for c in of))
+    cell = F.struct(F.lit(True).alias("_there"), *columns)
+    ordered = (rows.withColumn("_repeat", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))))
+               .withColumn("_order", F.xxhash64("_row", F.lit(seed), "_repeat")).repartitionByRange("_repeat", "_order", "_row"))
+    ordered = storage.stage(ordered.withColumn("_range", F.spark_partition_id()), f"{folder}/ordered")
+    ranges = ordered.groupBy("_repeat", "_range").agg(F.min_by(cell, F.struct("_order", "_row")).alias("_first"))
+    ring = Window.partitionBy("_repeat").orderBy("_range")
+    whole = ring.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    following = ranges.select("_repeat", "_range",
+                              F.coalesce(F.lead("_first").over(ring), F.first("_first").over(whole)).alias("_following"))
+    inside = Window.partitionBy("_repeat", "_range").orderBy("_order", "_row")
+    moved = ordered.withColumn("_next", F.lead(cell).over(inside)).join(broadcast_if_small(following), ["_repeat", "_range"])
+    taken = moved.withColumn("_moved", F.coalesce("_next", "_following"))
+    variants = [F.struct(F.lit(feature).alias("_feature"), *(
+        (F.col("_moved")[c] if c in of else F.col(f"`{c}`")).alias(c) for c in rows.columns)) for feature, of in groups.items()]
+    return taken.select("_repeat", F.inline(F.array(*variants)))
 
 
 def permutation_importance(predictor: Predictor, test: DataFrame, columns: list[str], repeats: int = 5,
-                           seed: int = 0, work_folder: str | None = None, confidence: float = 0.99) -> DataFrame:
+                           seed: int = 0, confidence: float = 0.99) -> DataFrame:
     """Mean rise in test RMSE when each raw input column is permuted, with t-test summaries."""
     spark = test.sparkSession
-    keyed = test.withColumn("_row", F.monotonically_increasing_id())
-    if work_folder:
-        keyed = storage.stage(keyed, f"{work_folder}/rows")
-    base = predictor.predict(keyed, keep=["_row"]).select("_row", F.col("prediction").alias("_base"))
-    keyed = keyed.join(base, "_row")
-    n_rows = keyed.count()
-    copies = permuted_copies(keyed, columns, repeats, seed, n_rows)
-    scored = predictor.predict(copies, keep=["_row", "_feature", "_repeat", "_base", LABEL])
+    folder = storage.scratch_folder(spark, "importance")
+    rows = storage.stage(predictor.prepared(test, [LABEL]).withColumn("_row", F.monotonically_increasing_id()), f"{folder}/rows")
+    base = predictor.score(rows, keep=["_row"]).select("_row", F.col(f"pred_{predictor.chosen}").alias("_base"))
+    rows = rows.join(base, "_row")
+    key = predictor.group_mean.key
+    groups = {c: predictor.spec.columns_of(c) + [key] * (c == key) for c in columns}
+    copies = permuted_copies(rows, groups, repeats, seed)
+    scored = (predictor.score(copies, keep=["_feature", "_repeat", "_base", LABEL])
+              .withColumnRenamed(f"pred_{predictor.chosen}", "prediction"))
     per_repeat = scored.groupBy("_feature", "_repeat").agg(
         (F.sqrt(F.avg(F.pow(F.col("prediction") - F.col(LABEL), 2)))
          - F.sqrt(F.avg(F.pow(F.col("_base") - F.col(LABEL), 2)))).alias("delta"))

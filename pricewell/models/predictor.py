@@ -120,12 +120,18 @@ class Predictor:
         Narrow projections plus one broadcast join for the group mean; a
         missing feature never drops a row.
         """
-        keep = [c for c in (keep or []) if c in raw.columns]
-        extra = [c for c in keep if c not in (self.id_col, self.group_mean.key)]
-        base = raw
+        return self.score(self.prepared(raw, keep or []), keep)
+
+    def prepared(self, raw: DataFrame, keep: list[str]) -> DataFrame:
+        """The raw rows as typed columns, with the id, the group key and the `keep` columns."""
         if self.group_mean.key not in raw.columns:
-            base = base.withColumn(self.group_mean.key, F.lit(None).cast("string"))
-        prepared = prepare(base, self.spec, [self.id_col, self.group_mean.key] + extra)
+            raw = raw.withColumn(self.group_mean.key, F.lit(None).cast("string"))
+        return prepare(raw, self.spec, list(dict.fromkeys([self.id_col, self.group_mean.key, *(c for c in keep if c in raw.columns)])))
+
+    def score(self, prepared: DataFrame, keep: list[str] | None = None) -> DataFrame:
+        """As `predict_all`, for rows that are prepared already."""
+        keep = [c for c in (keep or []) if c in prepared.columns]
+        extra = [c for c in keep if c not in (self.id_col, self.group_mean.key)]
         scored = self.feature_model.transform(prepared)
         for name, model in self.models.items():
             scored = model.transform(scored)

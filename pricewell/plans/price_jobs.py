@@ -263,8 +263,7 @@ def feature_importance_table(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_job(spark, data_dir, config.ENRICHED)
     predictor = run.predictor(spark)
     test = run.split_rows(spark, "test")
-    return importance.permutation_importance(predictor, test, list(run.job.inputs), repeats=5, seed=0,
-                                             work_folder=f"{run.folder}/importance")
+    return importance.permutation_importance(predictor, test, list(run.job.inputs), repeats=5, seed=0)
 
 
 def auto_features_table(spark: SparkSession, data_dir: str) -> DataFrame:

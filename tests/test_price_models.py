@@ -100,7 +100,10 @@ def test_permutation_keeps_each_column_multiset(spark):
     data = [(i, f"t{i % 3}" if i % 5 else None, float(i % 7), 1.0) for i in range(50)]
     df = spark.createDataFrame(data, "id long, type string, x double, label double") \
               .withColumn("_row", __import__("pyspark.sql.functions", fromlist=["x"]).col("id"))
-    copies = importance.permuted_copies(df, ["type", "x"], repeats=2, seed=3, n_rows=50).collect()
+    copies = importance.permuted_copies(df.repartition(6), {"type": ["type"], "x": ["x"], "none": []}, repeats=2, seed=3).collect()
+    assert sorted((r.id, r.type or "", r.x) for r in copies if r._feature == "none" and r._repeat == 0) == sorted(
+        (r.id, r.type or "", r.x) for r in df.collect())
+    assert sum(r.x != float(r.id % 7) for r in copies if r._feature == "x") > 60
     orig = {c: sorted((r[c] for r in df.collect()), key=repr) for c in ("type", "x")}
     for feat in ("type", "x"):
         for rep in (0, 1):
