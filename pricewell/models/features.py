@@ -4,7 +4,7 @@
 aggregation and decides, per column, whether it holds dates, money, areas,
 plain numbers or categories. `prepare` turns raw columns into typed feature
 columns with the cleaning rules, and `feature_stages` builds the MLlib stages
-(median imputation, hashing of categories and words, vector assembly) that are fitted on
+(median imputation, a slot for each category and word, vector assembly) that are fitted on
 training rows only.
 """
 
@@ -13,7 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import FeatureHasher, HashingTF, Imputer, VectorAssembler
+from pyspark.ml.feature import IDF, CountVectorizer, Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +24,8 @@ from pricewell.functions import calendar, text
 KIND_SHARE = 0.5
 # Values with more words than this on average are free text, whatever the number of rows.
 TEXT_WORDS = 2.5
-# Length of the hashed vectors of categories and of free-text words; no level or word is left out.
-CATEGORY_SLOTS, WORD_SLOTS = 256, 512
+# Words and word pairs of a text column that have a slot of their own: its most frequent ones.
+WORDS = 1 << 18
 MISSING = "__missing__"
 
 
@@ -141,12 +141,18 @@ def prepare(df: DataFrame, spec: FeatureSpec, keep: list[str]) -> DataFrame:
         elif kind == "category":
             cols.append(F.coalesce(x, F.lit(MISSING)).alias(f"c_{c}"))
         elif kind == "text":
-            cols.append(F.split(F.lower(F.coalesce(x, F.lit(""))), r"[^\p{L}\p{N}]+").alias(f"t_{c}"))
+            words = F.split(F.lower(F.coalesce(x, F.lit(""))), r"[^\p{L}\p{N}]+")
+            pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.concat(a, F.lit(" "), b))
+            cols.append(F.concat(words, F.filter(pairs, lambda p: p.isNotNull())).alias(f"t_{c}"))
     return df.select(*cols)
 
 
 def feature_stages(spec: FeatureSpec, relative_error: float = 0.001) -> Pipeline:
-    """Median imputation, hashed categories and words, and assembly into `features`."""
+    """Median imputation, a slot for each category and word, and assembly into `features`.
+
+    Categories not seen in training share one slot of their own. Words and word
+    pairs are weighted by how few rows have them.
+    """
     num = spec.numeric_columns()
     cat = spec.category_columns()
     stages = []
@@ -156,10 +162,12 @@ def feature_stages(spec: FeatureSpec, relative_error: float = 0.001) -> Pipeline
                               relativeError=relative_error))
         assembled += [f"{c}_imp" for c in num]
     if cat:
-        stages.append(FeatureHasher(inputCols=cat, outputCol="categories", numFeatures=CATEGORY_SLOTS))
-        assembled.append("categories")
+        stages.append(StringIndexer(inputCols=cat, outputCols=[f"{c}_level" for c in cat], handleInvalid="keep"))
+        stages.append(OneHotEncoder(inputCols=[f"{c}_level" for c in cat], outputCols=[f"{c}_slots" for c in cat], dropLast=False))
+        assembled += [f"{c}_slots" for c in cat]
     for c in spec.text_columns():
-        stages.append(HashingTF(inputCol=c, outputCol=f"{c}_words", numFeatures=WORD_SLOTS, binary=True))
-        assembled.append(f"{c}_words")
+        stages.append(CountVectorizer(inputCol=c, outputCol=f"{c}_words", vocabSize=WORDS, binary=True))
+        stages.append(IDF(inputCol=f"{c}_words", outputCol=f"{c}_weights"))
+        assembled.append(f"{c}_weights")
     stages.append(VectorAssembler(inputCols=assembled, outputCol="features", handleInvalid="keep"))
     return Pipeline(stages=stages)

@@ -1,7 +1,7 @@
 """A regression predictor over raw listing text: feature preparation, MLlib
 candidates, a per-group mean baseline and a greedy blend, with save and load.
 
-Fitting holds out a share of the training rows by a hash of the row id (all
+Fitting holds out a share of the training ids, at least one, by a hash (all
 rows of one id on the same side), fits the feature stages and every
 candidate on the remaining rows, and chooses the blend weights and the final
 model on the holdout. Test rows are never seen while fitting.
@@ -62,10 +62,13 @@ def _standard_estimator(name: str, seed: int):
     raise ValueError(f"unknown candidate {name!r}")
 
 
-def holdout_flag(id_col: str, seed: int, share: float) -> Column:
-    """True for rows whose id hashes into the holdout share (stable across partitionings)."""
-    bucket = F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(10_000))
-    return bucket < F.lit(int(round(share * 10_000)))
+def split_ids(rows: DataFrame, id_col: str, seed: int, share: float) -> Column | None:
+    """True for the rows of about `share` of the ids: at least one id and never all; None with fewer than two ids."""
+    place = F.xxhash64(id_col, F.lit(seed))
+    low, high = rows.agg(F.min(place), F.max(place)).first()
+    if low == high:
+        return None
+    return ((F.pmod(place, F.lit(10_000)) < int(share * 10_000)) & (place != high)) | (place == low)
 
 
 @dataclass
@@ -211,7 +214,8 @@ def fit_predictor(train: DataFrame, inputs: list[str], id_col: str = "id", group
     """
     rows = train.select(id_col, LABEL, *[c for c in inputs if c != id_col],
                         *([group_key] if group_key not in inputs else []))
-    rows = rows.withColumn("_holdout", holdout_flag(id_col, seed, holdout_share))
+    held = split_ids(rows, id_col, seed, holdout_share)
+    rows = rows.withColumn("_holdout", F.lit(False) if held is None else F.coalesce(held, F.lit(False)))
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     counts = rows.agg(F.count_if(~F.col("_holdout")).alias("fit"), F.count_if("_holdout").alias("hold")).first()
     fit_rows, holdout_rows = int(counts["fit"]), int(counts["hold"])
@@ -239,9 +243,8 @@ def fit_predictor(train: DataFrame, inputs: list[str], id_col: str = "id", group
     predictor = Predictor(list(inputs), spec, feature_model, models, group_mean, {}, GROUP_MEAN,
                           id_col, kept_columns)
     names = predictor.candidate_names()
-    # Selection rows: the holdout, or the fit rows when the holdout is empty (tiny tables).
-    select_rows = rows.where("_holdout") if holdout_rows > 0 else fit
-    scored = predictor.predict_all(select_rows.drop("_holdout"), keep=[LABEL])
+    # With a single id there is no holdout and nothing to choose by: the group mean stays.
+    scored = predictor.predict_all(rows.where("_holdout").drop("_holdout"), keep=[LABEL])
     n, e = blend.residual_products(scored, {m: F.col(f"pred_{m}") for m in names}, F.col(LABEL))
     rmse = {m: (math.sqrt(e[i][i]) if n and not math.isnan(e[i][i]) else None) for i, m in enumerate(names)}
     selection = blend.greedy_selection(names, e, rounds) if n else {"weights": {GROUP_MEAN: 1.0},

@@ -12,12 +12,12 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewell.functions import metrics
 from pricewell.models.features import feature_stages, learn_spec, prepare
-from pricewell.models.predictor import LABEL, GroupMean, Predictor, make_estimator
+from pricewell.models.predictor import LABEL, GroupMean, Predictor, make_estimator, split_ids
 
 #: Settings tried for each family, the standard ones first.
 SETTINGS: dict[str, list[dict]] = {
@@ -54,15 +54,6 @@ class Tuned:
     trials: list[Trial]
 
 
-def split_ids(rows: DataFrame, id_col: str, seed: int, share: float) -> Column | None:
-    """True for the rows of about `share` of the ids: at least one id and never all; None with fewer than two ids."""
-    place = F.xxhash64(id_col, F.lit(seed))
-    low, high = rows.agg(F.min(place), F.max(place)).first()
-    if low == high:
-        return None
-    return ((F.pmod(place, F.lit(10_000)) < int(share * 10_000)) & (place != high)) | (place == low)
-
-
 def tune_predictor(train: DataFrame, inputs: list[str], id_col: str = "id", group_key: str = "type", seed: int = 42,
                    holdout_share: float = 0.15, kept_columns: list[str] | None = None,
                    settings: dict[str, list[dict]] | None = None) -> Tuned | None:

@@ -276,10 +276,11 @@ def auto_features_table(spark: SparkSession, data_dir: str) -> DataFrame:
     from pricewell.models.features import feature_stages, infer_kinds, learn_spec, prepare
     raw = tables.listings(spark, data_dir)
     pruned, _, _ = _job_input(raw, config.ENRICHED)
-    train = listings.job_rows(pruned, config.ENRICHED).where(F.col("split") == "train")
     inputs = [c for c in pruned.columns if c not in ("id", "sold_price")]
+    folder = storage.run_folder(spark, "auto_features")
+    train = storage.stage(listings.job_rows(pruned, config.ENRICHED).where(F.col("split") == "train").select(*inputs), f"{folder}/train")
     spec = learn_spec(train, inputs)
-    fitted = feature_stages(spec).fit(prepare(train, spec, []))
+    fitted = feature_stages(spec).fit(storage.stage(prepare(train, spec, []), f"{folder}/prepared"))
     fills = {}
     for stage in fitted.stages:
         if hasattr(stage, "surrogateDF"):

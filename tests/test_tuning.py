@@ -6,7 +6,9 @@ import os
 
 import pytest
 
-from pricewell.models.tuning import SETTINGS, split_ids, tune_predictor
+from pricewell.models.features import FeatureSpec, feature_stages, prepare
+from pricewell.models.predictor import GROUP_MEAN, fit_predictor, split_ids
+from pricewell.models.tuning import SETTINGS, tune_predictor
 from pricewell.plans import model_studies as S
 from pricewell.plans import yardsticks as Y
 
@@ -37,3 +39,24 @@ def test_too_few_rows(spark):
     two = rows.union(spark.createDataFrame([(2, "House", "4", 5.5)], rows.schema))
     found = tune_predictor(two, ["type", "bedrooms"], settings={"linear": [{"regParam": 0.1}, {"regParam": 0.2}]})
     assert found.best["linear"].rmse <= found.untuned["linear"].rmse
+
+
+def test_every_category_and_word_has_a_slot_of_its_own(spark):
+    rows = spark.range(5000).selectExpr("concat('level', id) as zone", "concat('word', id % 900, ' and more') as note")
+    spec = FeatureSpec({"zone": "category", "note": "text"})
+    prepared = prepare(rows, spec, [])
+    fitted = feature_stages(spec).fit(prepared)
+    unseen = prepare(spark.createDataFrame([("new", "word1 else"), (None, None)], "zone string, note string"), spec, [])
+    slots = {tuple(r.c_zone_slots.indices) for r in fitted.transform(prepared).select("c_zone_slots").collect()}
+    assert len(slots) == 5000 and all(len(s) == 1 for s in slots)
+    new = fitted.transform(unseen).collect()
+    assert {tuple(r.c_zone_slots.indices) for r in new} == {(5000,)}
+    words = fitted.stages[2].vocabulary
+    assert len(set(words)) == len(words) == 900 * 2 + 3  # each word alone and before "and", and "and", "more", "and more"
+    assert len(new[0].t_note_words.indices) == 1
+
+
+def test_one_listing_leaves_the_group_mean(spark):
+    rows = spark.createDataFrame([(1, "Condo", "3", 5.0), (1, "Condo", "4", 5.2)], "id long, type string, bedrooms string, label double")
+    found = fit_predictor(rows, ["type", "bedrooms"], candidates=("linear",))
+    assert found.predictor.chosen == GROUP_MEAN and found.holdout_rows == 0
