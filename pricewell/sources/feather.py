@@ -1,11 +1,13 @@
 """A Spark data source for folders of Arrow IPC (Feather v2) files: format `feather`.
 
-Writing: every task streams its Arrow batches into one file of its own; the
-job commit records the committed files in a manifest, so files of failed or
-repeated task attempts are never read. The manifest also keeps each file's
-size and number of record batches, so a read is planned without opening the
-files. Reading: record batches in input partitions of about 128 MB, optionally
-only some columns (the `columns` option), which are all that is read then.
+Writing: every task streams its Arrow batches into one file of its own. Every
+write records its committed files in a manifest of its own, so files of failed or
+repeated task attempts are never read, and writes that overlap keep each other's
+files. A manifest also keeps each file's size and number of record batches, so a
+read is planned without opening the files. Reading: record batches in input
+partitions of about 128 MB, optionally only some columns (the `columns` option),
+which are all that is read then. Rows that simple filters reject are dropped in
+the reading task, before they reach Spark.
 """
 
 from __future__ import annotations
@@ -15,14 +17,15 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import (DataSource, DataSourceArrowWriter, DataSourceReader, InputPartition,
-                                    WriterCommitMessage)
-from pyspark.sql.types import StructType
+from pyspark.sql.datasource import (DataSource, DataSourceArrowWriter, DataSourceReader, EqualTo, GreaterThan,
+                                    GreaterThanOrEqual, In, InputPartition, IsNotNull, IsNull, LessThan,
+                                    LessThanOrEqual, StringContains, StringStartsWith, WriterCommitMessage)
+from pyspark.sql.types import BooleanType, DateType, IntegralType, StringType, StructType
 
 from pricewell.sources.paths import file_system
 
 FORMAT = "feather"
-MANIFEST = "_manifest.json"
+MANIFEST = "_manifest"
 PARTITION_BYTES = 128 << 20
 
 
@@ -31,28 +34,42 @@ def _join(folder: str, name: str) -> str:
 
 
 def _manifest(folder: str) -> dict[str, list[int]] | None:
-    """[record batches, bytes] by name of the committed files; None if the folder has no manifest."""
+    """[record batches, bytes] by name of the files that any write committed; None if the folder has no manifest."""
     from pyarrow import fs as pafs
     filesystem, root = file_system(folder)
-    man = _join(root, MANIFEST)
-    if filesystem.get_file_info(man).type != pafs.FileType.File:
-        return None
-    with filesystem.open_input_stream(man) as f:
-        return json.loads(f.read().decode())["files"]
+    found = [i.path for i in filesystem.get_file_info(pafs.FileSelector(root, allow_not_found=True))
+             if i.base_name.startswith(MANIFEST) and i.base_name.endswith(".json")]
+    files = {}
+    for path in sorted(found):
+        with filesystem.open_input_stream(path) as f:
+            files |= json.loads(f.read().decode())["files"]
+    return files if found else None
 
 
-def list_files(folder: str) -> list[str]:
-    """Committed files of a folder (from its manifest), else every `.arrow`/`.feather` file."""
+def _add_manifest(folder: str, files: dict[str, list[int]]) -> None:
+    """Record files as part of the table; the manifest appears whole or not at all."""
+    filesystem, root = file_system(folder)
+    filesystem.create_dir(root, recursive=True)
+    name = f"{MANIFEST}-{uuid.uuid4().hex}"
+    with filesystem.open_output_stream(_join(root, f"{name}.new")) as f:
+        f.write(json.dumps({"files": files}).encode())
+    filesystem.move(_join(root, f"{name}.new"), _join(root, f"{name}.json"))
+
+
+def _arrow_files(folder: str) -> list[str]:
     from pyarrow import fs as pafs
-    committed = _manifest(folder)
-    if committed is not None:
-        return [_join(folder, n) for n in committed]
     filesystem, root = file_system(folder)
     infos = filesystem.get_file_info(pafs.FileSelector(root, allow_not_found=True))
     return sorted(_join(folder, i.base_name) for i in infos
                   if i.type == pafs.FileType.File and i.base_name.endswith((".arrow", ".feather")))
 
 
+def list_files(folder: str) -> list[str]:
+    """Committed files of a folder (from its manifests), else every `.arrow`/`.feather` file."""
+    committed = _manifest(folder)
+    return _arrow_files(folder) if committed is None else [_join(folder, n) for n in committed]
+
+
 def _measure(file: str) -> list[int]:
     from pyarrow import ipc
     filesystem, p = file_system(file)
@@ -71,9 +88,11 @@ class FeatherWriter(DataSourceArrowWriter):
     def __init__(self, path: str, schema: StructType):
         self.path = path
         self.schema = schema
-        # Files that are there before this write stay part of the table.
-        committed = _manifest(path)
-        self.earlier = {f.rpartition("/")[2]: _measure(f) for f in list_files(path)} if committed is None else committed
+        # Files that are there before the first write stay part of the table. They are listed before the look for a
+        # manifest: a write that overlaps this one adds its manifest first, so its unfinished files are not taken for them.
+        earlier = _arrow_files(path)
+        if _manifest(path) is None:
+            _add_manifest(path, {f.rpartition("/")[2]: _measure(f) for f in earlier})
 
     def write(self, iterator):
         from pyarrow import ipc
@@ -99,10 +118,7 @@ class FeatherWriter(DataSourceArrowWriter):
         return _Written(name, batches, size)
 
     def commit(self, messages):
-        filesystem, root = file_system(self.path)
-        files = self.earlier | {m.name: [m.batches, m.size] for m in messages if m is not None}
-        with filesystem.open_output_stream(_join(root, MANIFEST)) as f:
-            f.write(json.dumps({"files": files}).encode())
+        _add_manifest(self.path, {m.name: [m.batches, m.size] for m in messages if m is not None})
 
     def abort(self, messages):
         filesystem, root = file_system(self.path)
@@ -117,10 +133,46 @@ class _Batches(InputPartition):
         self.file, self.start, self.stop = file, start, stop
 
 
+# Filters that mean the same to Arrow as to Spark, with the Arrow function of each.
+COMPARISONS = {EqualTo: "equal", GreaterThan: "greater", GreaterThanOrEqual: "greater_equal",
+               LessThan: "less", LessThanOrEqual: "less_equal"}
+# Types that both compare alike; floating-point numbers are not among them because of NaN.
+COMPARABLE = (StringType, IntegralType, BooleanType, DateType)
+
+
+def _passes(batch, test):
+    """The rows of a record batch that a filter lets through, as a mask."""
+    import pyarrow as pa
+    import pyarrow.compute as pc
+    values = batch.column(test.attribute[0])
+    if isinstance(test, IsNull):
+        return pc.is_null(values)
+    if isinstance(test, IsNotNull):
+        return pc.is_valid(values)
+    if isinstance(test, In):
+        return pc.is_in(values, value_set=pa.array([v for v in test.value if v is not None], values.type))
+    if isinstance(test, StringStartsWith):
+        return pc.starts_with(values, test.value)
+    if isinstance(test, StringContains):
+        return pc.match_substring(values, test.value)
+    return pc.call_function(COMPARISONS[type(test)], [values, pa.scalar(test.value, values.type)])
+
+
 class FeatherReader(DataSourceReader):
     def __init__(self, path: str, schema: StructType):
         self.path = path
         self.names = [f.name for f in schema.fields]
+        self.comparable = {f.name for f in schema.fields if isinstance(f.dataType, COMPARABLE)}
+        self.filters = []
+
+    def pushFilters(self, filters):
+        """Take over the filters on single columns that Arrow answers as Spark does; Spark applies the others."""
+        known = (*COMPARISONS, In, IsNull, IsNotNull, StringStartsWith, StringContains)
+        for test in filters:
+            if isinstance(test, known) and len(test.attribute) == 1 and test.attribute[0] in self.comparable:
+                self.filters.append(test)
+            else:
+                yield test
 
     def partitions(self):
         committed, parts = _manifest(self.path), []
@@ -139,7 +191,11 @@ class FeatherReader(DataSourceReader):
             wanted = [ipc.open_file(f).schema.get_field_index(n) for n in self.names]
             reader = ipc.open_file(f, options=ipc.IpcReadOptions(included_fields=sorted(wanted)))
             for i in range(partition.start, partition.stop):
-                yield reader.get_batch(i).select(self.names)
+                batch = reader.get_batch(i).select(self.names)
+                for test in self.filters:
+                    batch = batch.filter(_passes(batch, test))
+                if batch.num_rows:
+                    yield batch
 
 
 class FeatherDataSource(DataSource):
@@ -176,6 +232,8 @@ class FeatherDataSource(DataSource):
 
 
 def register(spark: SparkSession) -> None:
+    """Make the format known to a session, and let Spark hand filters to sources written in Python."""
+    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(FeatherDataSource)
 
 

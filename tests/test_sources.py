@@ -6,7 +6,10 @@ import os
 import tempfile
 import zipfile
 
+import pyarrow as pa
+import pyarrow.feather
 import pytest
+from pyspark.sql import functions as F
 
 from pricewell.sources import csv_text, feather, zipped_csv
 
@@ -107,3 +110,45 @@ def test_feather_round_trip_and_columns(spark):
     two = feather.read_feather(spark, folder, ["zip", "id"])
     assert two.columns == ["zip", "id"]
     assert _sorted(two) == sorted(((w[3], w[0]) for w in WANT), key=repr)
+
+
+def test_overlapping_appends_keep_each_others_files(spark):
+    folder = tempfile.mkdtemp(prefix="arrow-") + "/t"
+    schema = spark.range(1).schema
+
+    def batch(*ids):
+        return pa.record_batch({"id": pa.array(ids, pa.int64())})
+
+    first, second = feather.FeatherWriter(folder, schema), feather.FeatherWriter(folder, schema)
+    of_first, of_second = first.write(iter([batch(1, 2)])), second.write(iter([batch(3)]))
+    assert feather.list_files(folder) == []  # nothing is committed yet
+    second.commit([of_second])
+    third = feather.FeatherWriter(folder, schema)
+    first.commit([of_first])
+    third.commit([third.write(iter([batch(4)]))])
+    second.write(iter([batch(5)]))  # a repeated attempt whose file is never committed
+    assert _sorted(feather.read_feather(spark, folder)) == [(1,), (2,), (3,), (4,)]
+
+
+def test_append_keeps_files_of_other_programs(spark):
+    folder = tempfile.mkdtemp(prefix="arrow-")
+    pyarrow.feather.write_feather(pa.table({"id": pa.array([7], pa.int64())}), f"{folder}/other.feather")
+    feather.write_feather(spark.range(2), folder, mode="append")
+    assert _sorted(feather.read_feather(spark, folder)) == [(0,), (1,), (7,)]
+
+
+@pytest.mark.parametrize("rule, taken", [
+    ("n > 3", True), ("n = 4 and name is not null", True), ("name in ('b', 'x')", True), ("name like 'a%'", True),
+    ("name is null", True), ("day <= date '2021-01-02'", True), ("name >= 'b'", True), ("n <> 4", False),
+    ("share > 0.5", False), ("share = double('NaN')", False), ("n > 2 or name = 'a'", False),
+])
+def test_filters_are_answered_by_the_reader(spark, rule, taken):
+    # Made-up rows with nulls and a NaN.
+    rows = [(1, "a", "2021-01-01", 0.1), (4, "b", "2021-01-02", float("nan")), (5, None, None, 0.7), (None, "ab", "2021-01-03", None)]
+    df = spark.createDataFrame(rows, "n long, name string, day string, share double").withColumn("day", F.to_date("day"))
+    folder = tempfile.mkdtemp(prefix="arrow-") + "/t"
+    feather.write_feather(df, folder)
+    found = feather.read_feather(spark, folder).where(rule)
+    assert repr(_sorted(found)) == repr(_sorted(df.where(rule)))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert (" Filter " not in plan) == taken
