@@ -4,8 +4,7 @@ Batch `n` writes the folder `v=<n>`, which counts once it holds Spark's
 `_SUCCESS` marker. Replaying batch `n` writes the same folder again, so nothing
 counts twice. A table is either a series of full results, of which the newest
 is read, or a series of changed rows, of which the newest row per key is read.
-A batch of changes leaves all earlier files as they are; `compact` adds them up
-now and then.
+A batch of changes leaves all earlier files as they are.
 """
 
 from __future__ import annotations
@@ -18,14 +17,14 @@ from pricewell import storage
 VERSION = "_version"
 
 
-def versions(spark: SparkSession, table: str, prefix: str = "v=") -> list[int]:
+def versions(spark: SparkSession, table: str) -> list[int]:
     """Numbers of the committed folders of a table, in order."""
     fs, root = storage.hadoop_path(spark, table)
     if not fs.exists(root):
         return []
     names = [s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory()]
-    found = [int(n.removeprefix(prefix)) for n in names if n.startswith(prefix)]
-    return sorted(v for v in found if fs.exists(storage.hadoop_path(spark, f"{table}/{prefix}{v}/_SUCCESS")[1]))
+    found = [int(n.removeprefix("v=")) for n in names if n.startswith("v=")]
+    return sorted(v for v in found if fs.exists(storage.hadoop_path(spark, f"{table}/v={v}/_SUCCESS")[1]))
 
 
 def latest(spark: SparkSession, table: str) -> DataFrame | None:
@@ -44,24 +43,12 @@ def add_changes(changed: DataFrame, table: str, batch_id: int) -> None:
     publish(changed.withColumn(VERSION, F.lit(batch_id)), table, batch_id)
 
 
-def _newest_rows(spark: SparkSession, table: str, keys: list[str]) -> DataFrame | None:
-    base, changes = versions(spark, table, "base=")[-1:], versions(spark, table)
-    folders = [f"{table}/base={b}" for b in base] + [f"{table}/v={v}" for v in changes if not base or v > base[0]]
+def merged(spark: SparkSession, table: str, keys: list[str]) -> DataFrame | None:
+    """The newest row of every key over all committed changes."""
+    folders = [f"{table}/v={v}" for v in versions(spark, table)]
     if not folders:
         return None
     rows = spark.read.parquet(*folders)
-    newest = F.max_by(F.struct(*[c for c in rows.columns if c not in keys]), VERSION).alias("_row")
-    return rows.groupBy(*keys).agg(newest).select(*[c if c in keys else f"_row.{c}" for c in rows.columns])
-
-
-def merged(spark: SparkSession, table: str, keys: list[str]) -> DataFrame | None:
-    """The newest row of every key over all committed changes."""
-    rows = _newest_rows(spark, table, keys)
-    return None if rows is None else rows.drop(VERSION)
-
-
-def compact(spark: SparkSession, table: str, keys: list[str]) -> None:
-    """Write the newest rows as one base that readers start from; earlier folders stay for readers still at work."""
-    found = versions(spark, table)
-    if found and found[-1:] != versions(spark, table, "base=")[-1:]:
-        _newest_rows(spark, table, keys).write.parquet(f"{table}/base={found[-1]}")
+    others = [c for c in rows.columns if c not in (*keys, VERSION)]
+    newest = F.max_by(F.struct(*others), VERSION).alias("_row")
+    return rows.groupBy(*keys).agg(newest).select(*[c if c in keys else f"_row.{c}" for c in rows.columns if c != VERSION])

@@ -47,9 +47,6 @@ def test_changes_replay_idempotently_and_leave_earlier_files(spark):
     for _ in range(2):
         snapshots.add_changes(change, table, 1)
         assert current() == want
-    snapshots.compact(spark, table, keys)
-    snapshots.compact(spark, table, keys)
-    assert current() == want
     snapshots.add_changes(spark.createDataFrame([("d1", 1, 0)], schema), table, 2)
     assert current() == [("d1", 1, 0), *want[1:]]
     assert before.items() <= files().items()
