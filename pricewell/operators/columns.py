@@ -8,13 +8,17 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricewell.functions import text
 
 
+def _value(col: str | Column) -> Column:
+    return F.col(f"`{col}`") if isinstance(col, str) else col
+
+
 def _check(df: DataFrame, cols) -> None:
     missing = [c for c in cols if c not in df.columns]
     if missing:
@@ -49,20 +53,19 @@ def replace_columns(df: DataFrame, exprs: dict[str, Column]) -> DataFrame:
     return df.withColumns(exprs)
 
 
-def filter_range(df: DataFrame, col: str, lo: float, hi: float) -> DataFrame:
+def filter_range(df: DataFrame, col: str | Column, lo: float, hi: float) -> DataFrame:
     """Rows whose value lies in [lo, hi], both ends included; NULL and NaN are dropped."""
-    v = text.nan_to_null(F.col(f"`{col}`"))
-    return df.where(v.between(lo, hi))
+    return df.where(text.nan_to_null(_value(col)).between(lo, hi))
 
 
-def flag_outside(df: DataFrame, col: str, lo: float, hi: float, name: str = "is_outlier") -> DataFrame:
+def flag_outside(df: DataFrame, col: str | Column, lo: float, hi: float, name: str = "is_outlier") -> DataFrame:
     """Add a never-NULL flag: value below lo or above hi (NULL and NaN are not flagged)."""
-    return df.withColumn(name, text.outside(F.col(f"`{col}`"), lo, hi))
+    return df.withColumn(name, text.outside(_value(col), lo, hi))
 
 
-def drop_outside(df: DataFrame, col: str, lo: float, hi: float) -> DataFrame:
+def drop_outside(df: DataFrame, col: str | Column, lo: float, hi: float) -> DataFrame:
     """Remove rows whose value lies outside [lo, hi]; rows with no value are kept."""
-    return df.where(~text.outside(F.col(f"`{col}`"), lo, hi))
+    return df.where(~text.outside(_value(col), lo, hi))
 
 
 def count_flagged(df: DataFrame, flag: Column) -> DataFrame:
@@ -70,10 +73,16 @@ def count_flagged(df: DataFrame, flag: Column) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.coalesce(flag, F.lit(False))).alias("flagged"))
 
 
-def time_split(df: DataFrame, ts: str, train_start: date, test_start: date, test_end: date,
+def time_window(ts: Column, train_start: date | None, test_start: date, test_end: date) -> Column:
+    """'train' / 'test' for half-open date windows, NULL elsewhere; without a start, training takes all earlier dates."""
+    started = F.lit(True) if train_start is None else ts >= F.lit(train_start)
+    return (F.when(started & (ts < F.lit(test_start)), F.lit("train"))
+             .when((ts >= F.lit(test_start)) & (ts < F.lit(test_end)), F.lit("test")))
+
+
+def time_split(df: DataFrame, ts: str, train_start: date | None, test_start: date, test_end: date,
                name: str = "split") -> DataFrame:
     """Label rows `train` / `test` by half-open date windows and drop the others."""
-    from pricewell.operators.listings import time_window
     out = df.withColumn(name, time_window(F.col(f"`{ts}`"), train_start, test_start, test_end))
     return out.where(F.col(name).isNotNull())
 
@@ -115,9 +124,17 @@ def parse_timestamp(col: Column, formats: list[str]) -> Column:
     return F.coalesce(*[F.try_to_timestamp(t, F.lit(f)) for f in formats]).cast("timestamp_ntz")
 
 
-def stage_sizes(df: DataFrame, stages: dict[str, Column]) -> DataFrame:
-    """Rows passing each (cumulative) stage predicate, from one aggregation pass: stage, rows."""
-    aggs = [F.count_if(F.coalesce(p, F.lit(False))).alias(f"_s{i}") for i, p in enumerate(stages.values())]
-    entries = [F.struct(F.lit(name).alias("stage"), F.col(f"_s{i}").alias("rows"))
-               for i, name in enumerate(stages)]
-    return df.agg(*aggs).select(F.inline(F.array(*entries)))
+class StageSizes:
+    """Rows after each stage of a job, counted while the job writes its result; no scan of their own."""
+
+    def __init__(self) -> None:
+        self._seen: dict[str, Observation] = {}
+
+    def watch(self, df: DataFrame, stage: str) -> DataFrame:
+        """The same rows, counted as they pass."""
+        self._seen[stage] = Observation()
+        return df.observe(self._seen[stage], F.count(F.lit(1)).alias("rows"))
+
+    def rows(self) -> dict[str, int]:
+        """Rows by stage, once the result is written."""
+        return {stage: seen.get.get("rows", 0) for stage, seen in self._seen.items()}

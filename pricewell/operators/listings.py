@@ -13,21 +13,11 @@ from pyspark.sql import functions as F
 
 from pricewell import config
 from pricewell.functions import text
+from pricewell.operators import columns
 
 
 # ---------------------------------------------------------------- cleaning
 
-def clean_money(df: DataFrame, cols=config.MONEY_COLUMNS) -> DataFrame:
-    """Replace money text columns with their double values, in one projection."""
-    return df.withColumns({c: text.money(c) for c in cols})
-
-
-def area_values(df: DataFrame, areas: dict | None = None) -> DataFrame:
-    """Add the square-foot value of each area text column (raw columns kept)."""
-    areas = config.AREA_COLUMNS if areas is None else areas
-    return df.withColumns({out: text.area_sqft(raw) for raw, out in areas.items()})
-
-
 def clean_listings(df: DataFrame) -> DataFrame:
     """Typed copy of the scraped listings: numbers, square feet and dates.
 
@@ -62,7 +52,7 @@ def clean_inputs(df: DataFrame, inputs, keep=("id",)) -> DataFrame:
     return df.select(*cols)
 
 
-def _rules(columns) -> list[tuple[str, Column, Column]]:
+def _rules(names) -> list[tuple[str, Column, Column]]:
     """(raw column, is-blank test, parsed value) for every checked column present."""
     out = []
     for c in config.ALL_MONEY_COLUMNS:
@@ -72,7 +62,7 @@ def _rules(columns) -> list[tuple[str, Column, Column]]:
     out.append(("sold_on", text.is_blank("sold_on"), text.sale_date("sold_on")))
     for c in config.COUNT_COLUMNS:
         out.append((c, text.is_blank(c), text.whole_number(c)))
-    present = set(columns)
+    present = set(names)
     return [r for r in out if r[0] in present]
 
 
@@ -163,46 +153,33 @@ def lot_outlier(lot_sqft: Column, bounds=config.LOT_RANGE) -> Column:
     return text.outside(lot_sqft, *bounds)
 
 
-def flag_lot_outliers(df: DataFrame) -> DataFrame:
-    lot = text.area_sqft("lot_size")
-    return df.select("id", lot.alias("lot_size_sqft")).withColumn(
-        "is_outlier", lot_outlier(F.col("lot_size_sqft")))
-
-
-def drop_lot_outliers(df: DataFrame, raw_col: str = "lot_size") -> DataFrame:
-    return df.where(~lot_outlier(text.area_sqft(raw_col)))
-
-
 def with_price_label(df: DataFrame, offset: float, price_col: str = "sold_price",
                      label_range=config.LABEL_RANGE) -> DataFrame:
     """Add `price` (money rule) and `label` = log10(price + offset); keep labels in range."""
     price = text.money(price_col)
     out = df.withColumns({"price": price, "label": F.log10(price + F.lit(float(offset)))})
-    lo, hi = label_range
-    return out.where(F.col("label").between(lo, hi))
+    return columns.filter_range(out, "label", *label_range)
 
 
-def time_window(ts: Column, train_start: date | None, test_start: date, test_end: date) -> Column:
-    """'train' / 'test' for half-open date windows, NULL elsewhere; without a start, training takes all earlier dates."""
-    started = F.lit(True) if train_start is None else ts >= F.lit(train_start)
-    return (F.when(started & (ts < F.lit(test_start)), F.lit("train"))
-             .when((ts >= F.lit(test_start)) & (ts < F.lit(test_end)), F.lit("test")))
+def drop_lot_outliers(df: DataFrame) -> DataFrame:
+    return columns.drop_outside(df, text.area_sqft("lot_size"), *config.LOT_RANGE)
 
 
-def job_rows(df: DataFrame, job: config.PriceJob) -> DataFrame:
+def job_rows(df: DataFrame, job: config.PriceJob, sizes: columns.StageSizes | None = None) -> DataFrame:
     """Raw listings reduced to the labelled, split rows of one price job.
 
     Keeps all raw columns and adds `price`, `label`, `sold_date` and `split`.
     Outlier removal (enriched job) precedes labelling; rows outside both
-    windows or without a readable sale date are dropped.
+    windows or without a readable sale date are dropped. `sizes` counts the rows
+    after each of these stages.
     """
+    watch = sizes.watch if sizes else lambda rows, stage: rows
+    df = watch(df, "raw")
     if job.drop_lot_outliers:
-        df = drop_lot_outliers(df)
-    df = with_price_label(df, job.label_offset)
+        df = watch(drop_lot_outliers(df), "outliers_removed")
+    df = watch(with_price_label(df, job.label_offset), "price_filtered")
     df = df.withColumn("sold_date", text.sale_date("sold_on"))
-    df = df.withColumn("split", time_window(F.col("sold_date"), job.train_start,
-                                            job.test_start, job.test_end))
-    return df.where(F.col("split").isNotNull())
+    return watch(columns.time_split(df, "sold_date", job.train_start, job.test_start, job.test_end), "split")
 
 
 def time_split(df: DataFrame, job: config.PriceJob) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricewell import config, storage
+from pricewell.operators.columns import select_by_type
 from pricewell.operators.joins import broadcast_if_small
 
 
@@ -57,7 +58,7 @@ def describe_text(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     values still get a row.
     """
     spark = df.sparkSession
-    cols = cols or [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    cols = cols or select_by_type(df, "string")
     cells = [F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").alias("value")) for c in cols]
     long = df.select(F.inline(F.array(*cells))).where(F.col("value").isNotNull()).withColumns(
         {"a": F.xxhash64("value"), "b": F.xxhash64(F.lit(1), "value")})

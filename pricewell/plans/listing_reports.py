@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pricewell import config, storage
 from pricewell.functions import text
-from pricewell.operators import listings, market, profile
+from pricewell.operators import columns, listings, market, profile
 from pricewell.plans import sql_rules as R
 from pricewell.sources import tables
 
@@ -23,7 +23,7 @@ from pricewell.sources import tables
 def clean_currency_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four money columns of every listing as numbers."""
     raw = tables.listings(spark, data_dir)
-    return listings.clean_money(raw.select("id", *config.MONEY_COLUMNS))
+    return columns.clean_currency(columns.select_columns(raw, ["id", *config.MONEY_COLUMNS]), config.MONEY_COLUMNS)
 
 
 CLEAN_CURRENCY_SQL = (
@@ -66,7 +66,8 @@ PRICE_LABEL_SQL = " UNION ALL ".join(
 
 
 def flag_lot_outliers_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return listings.flag_lot_outliers(tables.listings(spark, data_dir))
+    lots = tables.listings(spark, data_dir).select("id", text.area_sqft("lot_size").alias("lot_size_sqft"))
+    return columns.flag_outside(lots, "lot_size_sqft", *config.LOT_RANGE)
 
 
 FLAG_LOT_OUTLIERS_SQL = (f"SELECT id, {R.area('lot_size')} AS lot_size_sqft, "
@@ -74,7 +75,7 @@ FLAG_LOT_OUTLIERS_SQL = (f"SELECT id, {R.area('lot_size')} AS lot_size_sqft, "
 
 
 def count_lot_outliers_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    flags = listings.flag_lot_outliers(tables.listings(spark, data_dir))
+    flags = flag_lot_outliers_table(spark, data_dir)
     return flags.agg(F.count(F.lit(1)).alias("rows_total"), F.count_if("is_outlier").alias("outliers"),
                      F.count_if(F.col("lot_size_sqft").isNull()).alias("null_lot")) \
                 .withColumn("rows_kept", F.col("rows_total") - F.col("outliers"))
@@ -278,7 +279,7 @@ def row_audit_table(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.coalesce(F.log10(price + F.lit(offset)).between(*config.LABEL_RANGE), F.lit(False))
 
     def window(job, split):
-        w = listings.time_window(d, job.train_start, job.test_start, job.test_end)
+        w = columns.time_window(d, job.train_start, job.test_start, job.test_end)
         return F.coalesce(w == F.lit(split), F.lit(False))
 
     no_outlier = ~listings.lot_outlier(text.area_sqft("lot_size"))
@@ -308,9 +309,6 @@ def row_audit_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.agg(*aggs).select(F.inline(F.array(*entries)))
 
 
-def schema_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.listings(spark, data_dir)
-
 # -------------------------------------------------------------------- market
 
 

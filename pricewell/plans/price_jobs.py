@@ -23,7 +23,7 @@ from pricewell import config, storage
 from pricewell.functions import text
 from pricewell.models import importance
 from pricewell.models.predictor import ENSEMBLE, GROUP_MEAN, LABEL, Predictor, fit_predictor, rmse_by_model
-from pricewell.operators import listings
+from pricewell.operators import columns, listings, profile
 from pricewell.sources import tables
 
 LEADERBOARD_SCHEMA = "model string, train_rows bigint, test_rows bigint, test_rmse double, rank int, chosen boolean"
@@ -42,7 +42,7 @@ class JobRun:
     test_rmse: dict
     weights: dict
     chosen: str
-    outliers_removed: int | None
+    stage_rows: dict[str, int]
     rows_schema: StructType
     fitted: Predictor | None = None
 
@@ -56,26 +56,20 @@ class JobRun:
 _RUNS: dict[tuple, JobRun] = {}
 
 
-def _job_input(raw: DataFrame, job: config.PriceJob) -> tuple[DataFrame, list[str] | None, int | None]:
-    """Pruned raw table, kept column list and outlier count, from one aggregation pass."""
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    aggs += [F.count_if(F.col(f"`{c}`").isNull()).alias(f"_n{i}") for i, c in enumerate(raw.columns)]
-    aggs.append(F.count_if(listings.lot_outlier(text.area_sqft("lot_size"))).alias("_outliers"))
-    stats = raw.agg(*aggs).first()
-    kept = None
-    if job.prune_sparse:
-        limit = stats["_rows"] * config.SPARSE_NULL_SHARE
-        kept = [c for i, c in enumerate(raw.columns) if not stats[f"_n{i}"] > limit]
-        missing = [c for c in job.inputs if c not in kept]
-        if missing:
-            raise ValueError(f"inputs {missing} were dropped as too sparse; the {job.name} job cannot run")
-        raw = raw.select(*kept)
-    return raw, kept, (int(stats["_outliers"]) if job.drop_lot_outliers else None)
+def _job_input(raw: DataFrame, job: config.PriceJob) -> tuple[DataFrame, list[str] | None]:
+    """The raw table without its sparse columns, if the job drops them, and the names of those kept."""
+    if not job.prune_sparse:
+        return raw, None
+    kept = profile.kept_columns(raw)
+    missing = [c for c in job.inputs if c not in kept]
+    if missing:
+        raise ValueError(f"inputs {missing} were dropped as too sparse; the {job.name} job cannot run")
+    return columns.drop_columns(raw, [c for c in raw.columns if c not in kept]), kept
 
 
 def split_job_rows(spark: SparkSession, data_dir: str, job: config.PriceJob, folder: str) -> tuple[DataFrame, DataFrame, list[str] | None]:
     """Training and test rows of a job, written to `folder`, and the columns left after pruning."""
-    raw, kept, _ = _job_input(tables.listings(spark, data_dir), job)
+    raw, kept = _job_input(tables.listings(spark, data_dir), job)
     rows = storage.stage(listings.job_rows(raw, job).select("id", LABEL, "split", *dict.fromkeys([*job.inputs, "type"])), folder)
     return rows.where("split = 'train'"), rows.where("split = 'test'"), kept
 
@@ -87,13 +81,15 @@ def run_job(spark: SparkSession, data_dir: str, job: config.PriceJob, refit: boo
         return _RUNS[key]
     raw = tables.listings(spark, data_dir)
     folder = storage.run_folder(spark, f"{job.name}_price_model")
-    pruned, kept, outliers = _job_input(raw, job)
-    rows = listings.job_rows(pruned, job)
+    pruned, kept = _job_input(raw, job)
+    sizes = columns.StageSizes()
+    rows = listings.job_rows(pruned, job, sizes)
     keep_cols = ["id", LABEL, "split", "region"] + [c for c in job.inputs if c not in ("id",)]
     if "type" not in keep_cols:
         keep_cols.append("type")
     rows = rows.select(*dict.fromkeys(keep_cols))
     rows.write.partitionBy("split").parquet(f"{folder}/rows")
+    stage_rows = sizes.rows()
     staged = spark.read.parquet(f"{folder}/rows")
     listings.clean_inputs(staged, job.inputs, keep=("id", "split", LABEL)) \
         .write.partitionBy("split").parquet(f"{folder}/clean")
@@ -109,7 +105,7 @@ def run_job(spark: SparkSession, data_dir: str, job: config.PriceJob, refit: boo
     test_rows, test_rmse = rmse_by_model(scored, names)
     run = JobRun(job, folder, kept, report.fit_rows + report.holdout_rows, test_rows, report.fit_rows,
                  report.holdout_rows, report.holdout_rmse, test_rmse, predictor.weights, predictor.chosen,
-                 outliers, rows.schema, predictor)
+                 stage_rows, rows.schema, predictor)
     leaderboard_frame(spark, run).write.parquet(f"{folder}/leaderboard")
     job_report(spark, run).write.parquet(f"{folder}/report")
     saving.result()
@@ -119,12 +115,14 @@ def run_job(spark: SparkSession, data_dir: str, job: config.PriceJob, refit: boo
 
 
 def job_report(spark: SparkSession, run: JobRun) -> DataFrame:
-    """One row: kept columns, outliers removed, split sizes and the chosen model's test error."""
+    """One row: kept columns, outliers removed, rows after each stage and the chosen model's test error."""
+    sizes = run.stage_rows
+    outliers = sizes["raw"] - sizes["outliers_removed"] if run.job.drop_lot_outliers else None
     return spark.createDataFrame(
-        [(run.job.name, run.kept_columns, run.outliers_removed, run.train_rows, run.test_rows, run.chosen,
+        [(run.job.name, run.kept_columns, outliers, sizes, run.train_rows, run.test_rows, run.chosen,
           run.test_rmse.get(run.chosen))],
-        "job string, kept_columns array<string>, outliers_removed bigint, train_rows bigint, test_rows bigint, "
-        "chosen string, chosen_test_rmse double")
+        "job string, kept_columns array<string>, outliers_removed bigint, stage_rows map<string, bigint>, "
+        "train_rows bigint, test_rows bigint, chosen string, chosen_test_rmse double")
 
 
 def _split(spark: SparkSession, folder: str, split: str, schema) -> DataFrame:
@@ -275,7 +273,7 @@ def auto_features_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from pricewell.models.features import feature_stages, infer_kinds, learn_spec, prepare
     raw = tables.listings(spark, data_dir)
-    pruned, _, _ = _job_input(raw, config.ENRICHED)
+    pruned, _ = _job_input(raw, config.ENRICHED)
     inputs = [c for c in pruned.columns if c not in ("id", "sold_price")]
     folder = storage.run_folder(spark, "auto_features")
     train = storage.stage(listings.job_rows(pruned, config.ENRICHED).where(F.col("split") == "train").select(*inputs), f"{folder}/train")

@@ -77,7 +77,9 @@ def test_scalar_helpers(spark):
         nums.select(text.to_number("s", errors="raise")).collect()
 
 
-def test_stage_sizes(spark):
-    df = spark.createDataFrame([(i,) for i in range(10)], "x long")
-    got = {r.stage: r.rows for r in C.stage_sizes(df, {"all": F.lit(True), "big": F.col("x") > 6}).collect()}
-    assert got == {"all": 10, "big": 3}
+@pytest.mark.parametrize("rows", [10, 0])
+def test_stages_are_counted_while_the_result_is_written(spark, tmp_path, rows):
+    sizes = C.StageSizes()
+    kept = sizes.watch(sizes.watch(spark.range(rows), "all").where("id > 6"), "big")
+    kept.write.parquet(f"{tmp_path}/kept")
+    assert sizes.rows() == {"all": rows, "big": max(rows - 7, 0)}

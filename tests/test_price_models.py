@@ -11,6 +11,7 @@ from pricewell.models import importance
 from pricewell.plans import price_jobs as P
 from pricewell.plans import stream_queries as ST
 from pricewell.plans import yardsticks as Y
+from pricewell.plans.listing_reports import row_audit_table
 
 from table_comparison import duck, rows_of_spark
 
@@ -121,6 +122,9 @@ def test_job_side_outputs(spark, sf):
     rep = spark.read.parquet(f"{run.folder}/report").first()
     assert "heating" not in rep.kept_columns and "lot_size" in rep.kept_columns
     assert rep.outliers_removed > 0 and rep.chosen == run.chosen
+    audit = {r.stage: r.rows for r in row_audit_table(spark, sf).where("job = 'enriched'").collect()}
+    assert rep.stage_rows == {s: audit[s] for s in ("raw", "outliers_removed", "price_filtered")} | {
+        "split": audit["train"] + audit["test"]}
     clean = spark.read.parquet(f"{run.folder}/clean")
     assert dict(clean.dtypes)["listed_price"] == "double" and dict(clean.dtypes)["lot_size_sqft"] == "double"
     assert clean.count() == run.train_rows + run.test_rows
