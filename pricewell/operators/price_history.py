@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricewell import storage
 from pricewell.functions import text
 from pricewell.operators import listings
+from pricewell.operators.joins import join_null_safe
 from pricewell.operators.market import PRICE_HI, PRICE_LO
 from pricewell.operators.quantiles import exact_quantiles
 
@@ -62,3 +64,27 @@ def cut_outcomes(history: DataFrame, raw: DataFrame) -> DataFrame:
         return F.max(F.when(F.col("measure") == measure, F.col("median"))).alias(f"median_{measure}")
 
     return medians.groupBy("cuts").agg(F.max("n").alias("sales"), median("days"), median("ratio"))
+
+
+def weekly_inventory(history: DataFrame, raw: DataFrame) -> DataFrame:
+    """Per city and Monday: homes for sale, their median asking price, how many are reduced, and how many sell that week.
+
+    A home is for sale from its first asking price until the day before its sale.
+    Homes without a readable sale date or asking price are left out.
+    """
+    sold = (listings.distinct_rows(raw, ["id", "region", "sold_on"])
+            .select("id", "region", text.sale_date("sold_on").alias("sold_on")).where("sold_on is not null"))
+    first = F.element_at("prices", 1)
+    offered = (sold.join(asking_prices(history), "id")
+               .withColumns({"from": F.next_day(F.date_sub(first["date"], 1), "Mon"),
+                             "until": F.trunc(F.date_sub("sold_on", 1), "week").cast("date")})
+               .where("from <= until")
+               .withColumn("week", F.explode(F.sequence("from", "until", F.expr("interval 7 days")))))
+    price = F.element_at(F.filter("prices", lambda p: p["date"] <= F.col("week")), -1)["price"]
+    weekly = offered.select("region", "week", price.alias("price"), (price < first["price"]).alias("is_reduced"),
+                            (F.col("sold_on") <= F.date_add("week", 7)).alias("is_sold"))
+    weekly = storage.stage(weekly, f"{storage.scratch_folder(raw.sparkSession, 'weekly_inventory')}/homes")
+    keys = ["region", "week"]
+    totals = weekly.groupBy(*keys).agg(F.count_if("is_reduced").alias("reduced"), F.count_if("is_sold").alias("sold"))
+    medians = exact_quantiles(weekly, keys, "price", [0.5], names=["median_price"])
+    return join_null_safe(medians, totals, keys).select(*keys, F.col("n").alias("homes"), "median_price", "reduced", "sold")

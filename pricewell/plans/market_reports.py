@@ -67,6 +67,24 @@ PRICE_CUT_OUTCOMES_SQL = (
     "FROM g GROUP BY cuts")
 
 
+def weekly_market_inventory_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Homes for sale in each city week by week, with asking prices, reductions and sales, for a market dashboard."""
+    return price_history.weekly_inventory(tables.read_table(spark, data_dir, "listing_price_history"),
+                                          tables.listings(spark, data_dir))
+
+
+WEEKLY_MARKET_INVENTORY_SQL = (
+    f"WITH s AS (SELECT row_number() OVER () AS k, id, region, {_SOLD} AS sold FROM {_DISTINCT}), a AS {_ASKED}, "
+    "f AS (SELECT id, min(date) AS first_date, arg_min(price, date) AS first_price FROM a GROUP BY id), "
+    "w AS (SELECT k, id, region, sold, first_price, unnest(generate_series(date_trunc('week', first_date + 6)::TIMESTAMP, "
+    "(sold - 1)::TIMESTAMP, INTERVAL 7 DAY))::DATE AS week FROM s JOIN f USING (id) WHERE sold IS NOT NULL), "
+    "h AS (SELECT k, region, week, sold, first_price, arg_max(price, date) AS price FROM w JOIN a USING (id) "
+    "WHERE date <= week GROUP BY ALL) "
+    "SELECT region, week, count(*)::BIGINT AS homes, median(price) AS median_price, "
+    "(count(*) FILTER (WHERE price < first_price))::BIGINT AS reduced, "
+    "(count(*) FILTER (WHERE sold <= week + 7))::BIGINT AS sold FROM h GROUP BY region, week")
+
+
 def comparable_sales_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five past sales most similar to each new listing."""
     return comparables.comparable_sales(tables.listings_to_score(spark, data_dir), tables.listings(spark, data_dir))

@@ -133,6 +133,11 @@ def _split(spark: SparkSession, folder: str, split: str, schema) -> DataFrame:
     return spark.createDataFrame([], StructType(fields))
 
 
+def split_or_empty(spark: SparkSession, run: JobRun, split: str) -> DataFrame:
+    """The training or test rows of a job, also if it has none."""
+    return _split(spark, run.folder, split, run.rows_schema)
+
+
 def ranked(metric: dict) -> dict[str, int]:
     order = sorted(metric, key=lambda m: (metric[m] is None, metric[m] if metric[m] is not None else 0.0, m))
     return {m: i + 1 for i, m in enumerate(order)}

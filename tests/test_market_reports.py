@@ -21,6 +21,7 @@ CASES = [
     (M.region_type_price_trend_table, M.REGION_TYPE_PRICE_TREND_SQL),
     (M.listing_price_cuts_table, M.LISTING_PRICE_CUTS_SQL),
     (M.price_cut_outcomes_table, M.PRICE_CUT_OUTCOMES_SQL),
+    (M.weekly_market_inventory_table, M.WEEKLY_MARKET_INVENTORY_SQL),
     (M.comparable_sales_table, M.COMPARABLE_SALES_SQL),
     (M.description_word_prices_table, M.DESCRIPTION_WORD_PRICES_SQL),
     (M.new_listing_drift_table, M.NEW_LISTING_DRIFT_SQL),
