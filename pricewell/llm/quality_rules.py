@@ -18,6 +18,8 @@ SPACE = "[\\x20\\x09-\\x0D]+"
 SYMBOLS = "#*$%&|<>"
 SAMPLE_ROWS = 1000
 """Documents on which the rules' costs and rejections are estimated; they pass through the driver."""
+SAMPLE_BYTES = 50_000
+"""Longest text among them, which bounds the sample to 50 MB. The order of the rules rests on it, no verdict does."""
 
 #: Each rule rejects where its expression is true; `text`, `words` and the measures of `text_measures` are at hand.
 RULES = {
@@ -82,10 +84,12 @@ def text_measures(docs: DataFrame) -> DataFrame:
 def rule_order(docs: DataFrame, rules: dict[str, str]) -> list[str]:
     """The rules' names, those first that reject most of a sample for the time they take.
 
-    The sample is the first rows that Spark reads, so no more of the table is touched.
+    The sample is the first rows that Spark reads, without very long texts, so it stays
+    small and no more of the table is touched.
     """
     spark = docs.sparkSession
-    first = spark.createDataFrame(docs.select("doc_id", "text").take(SAMPLE_ROWS), docs.select("doc_id", "text").schema)
+    usual = docs.select("doc_id", "text").where(F.octet_length("text") <= SAMPLE_BYTES)
+    first = spark.createDataFrame(usual.take(SAMPLE_ROWS), usual.schema)
     sample = storage.stage(text_measures(first).coalesce(1), f"{storage.scratch_folder(spark, 'quality_rules')}/sample")
 
     def run(condition: str) -> tuple[float, float]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 
-from pricewell.llm.quality_rules import RULES, quality_verdicts
+from pricewell.llm.quality_rules import RULES, SAMPLE_BYTES, quality_verdicts
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -43,6 +43,13 @@ def test_measures_and_verdicts(spark):
     assert kept == one_by_one
 
 
+def test_texts_too_long_for_the_sample_get_a_verdict(spark):
+    text = sample()[3]
+    table = spark.createDataFrame([(1, text + " " + "x" * SAMPLE_BYTES), (2, text + "\n" + "é" * SAMPLE_BYTES)], "doc_id long, text string")
+    rows = quality_verdicts(table).orderBy("doc_id").collect()
+    assert [(r.n_words, r.word_chars) for r in rows] == [measures(t.text)[:2] for t in table.collect()]
+
+
 def test_empty_table(spark):
     assert quality_verdicts(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
