@@ -7,12 +7,13 @@ and handed to Spark as Arrow record batches. Every column is text.
 
 A member whose header differs from the table's, or an archive that cannot be
 opened, fails the job with an error naming the file; no rows of unreadable
-bytes are ever produced. Zip members are not splittable: convert large
+bytes are ever produced. An archive without members has no rows. Zip members are not splittable: convert large
 archives once to Parquet and query that.
 """
 
 from __future__ import annotations
 
+import io
 import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,8 @@ from pricewell.sources.paths import file_system
 
 FORMAT = "zipped_csv"
 PARTITION_BYTES = 128 << 20
+SMALL_BYTES = 1 << 16
+"""Archives up to this size are read at once: `zipfile` looks for parts that end before the start of a very short one."""
 
 
 def list_archives(path: str) -> dict[str, int]:
@@ -43,7 +46,8 @@ def list_archives(path: str) -> dict[str, int]:
 def _open_zip(archive: str) -> zipfile.ZipFile:
     filesystem, p = file_system(archive)
     try:
-        return zipfile.ZipFile(filesystem.open_input_file(p))
+        file = filesystem.open_input_file(p)
+        return zipfile.ZipFile(io.BytesIO(file.read()) if file.size() <= SMALL_BYTES else file)
     except (zipfile.BadZipFile, OSError) as e:
         raise ValueError(f"cannot open zip archive {archive}: {e}") from e
 
@@ -67,7 +71,6 @@ def _csv_stream(zf: zipfile.ZipFile, member: str, column_names=None):
 
 def _header(zf: zipfile.ZipFile, member: str) -> list[str]:
     import csv as pycsv
-    import io
     with zf.open(member) as f:
         line = next(pycsv.reader(io.TextIOWrapper(f, encoding="utf-8", newline="")), None)
     if line is None:
@@ -121,12 +124,11 @@ class ZippedCsvDataSource(DataSource):
         archives = list(list_archives(self.options["path"]))
         if not archives:
             raise ValueError(f"no zip archives under {self.options['path']}")
-        with _open_zip(archives[0]) as zf:
-            members = _members(zf)
-            if not members:
-                raise ValueError(f"zip archive {archives[0]} is empty")
-            names = _header(zf, members[0])
-        return StructType([StructField(n, StringType(), True) for n in names])
+        for archive in archives:
+            with _open_zip(archive) as zf:
+                for member in _members(zf)[:1]:
+                    return StructType([StructField(n, StringType(), True) for n in _header(zf, member)])
+        raise ValueError(f"all zip archives under {self.options['path']} are empty")
 
     def reader(self, schema: StructType):
         return ZippedCsvReader(self.options["path"], schema)

@@ -59,6 +59,16 @@ def test_zipped_csv_members(spark):
     assert _sorted(df) == sorted(WANT, key=repr)
 
 
+def test_zipped_csv_archives_without_rows(spark):
+    folder = tempfile.mkdtemp(prefix="zip-")
+    _zip(os.path.join(folder, "a.zip"), {})
+    _zip(os.path.join(folder, "b.zip"), {"one.csv": _csv([])})
+    _zip(os.path.join(folder, "c.zip"), {"two.csv": _csv(ROWS)})
+    df = zipped_csv.read_zipped_csv(spark, folder)
+    assert df.columns == HEADER
+    assert _sorted(df) == sorted(WANT, key=repr)
+
+
 def test_zipped_csv_rejects_other_header(spark):
     folder = tempfile.mkdtemp(prefix="zip-")
     _zip(os.path.join(folder, "a.zip"), {"one.csv": _csv(ROWS[:1])})
