@@ -1,11 +1,14 @@
 """Column profiles: null counts, text and numeric summaries, schema and sparsity.
 
 Each profile is one aggregation pass whose single wide result row is turned
-into one row per column with `inline`, so no profile scans a table per column.
+into one row per column with `inline`, so these profiles read a table once. The
+text summary counts values, whose number grows with the table, column by column.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,21 +52,25 @@ HEAD = 32
 """Characters of a value that are shuffled with its digest, to tell equally frequent values apart."""
 
 
+def _values(df: DataFrame, cols: list[str]) -> DataFrame:
+    """(column_name, value) of every value, each column read by tasks of its own."""
+    cells = [df.select(F.lit(c).alias("column_name"), F.col(f"`{c}`").alias("value")) for c in cols]
+    return reduce(DataFrame.union, cells).where(F.col("value").isNotNull())
+
+
 def describe_text(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """count, distinct, top (ties: smallest value) and freq for each text column.
 
-    Values are counted by 128-bit digests, so whole texts are not shuffled. Only
-    values that are as frequent as any and start like the smallest of those are then
-    read again for `top`, and each task passes on its smallest. Columns with no
-    values still get a row.
+    Values are counted by 128-bit digests, so whole texts are not shuffled. A task
+    reads one column of its part of the table, as it holds that part's different
+    digests in memory. Only values that are as frequent as any and start like the
+    smallest of those are then read again for `top`, and each task passes on its
+    smallest. Columns with no values still get a row.
     """
     spark = df.sparkSession
     cols = cols or select_by_type(df, "string")
-    cells = [F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").alias("value")) for c in cols]
-    long = df.select(F.inline(F.array(*cells))).where(F.col("value").isNotNull()).withColumns(
-        {"a": F.xxhash64("value"), "b": F.xxhash64(F.lit(1), "value")})
-    counts = long.groupBy("column_name", "a", "b").agg(
-        F.count(F.lit(1)).alias("n"), F.first(F.substring("value", 1, HEAD)).alias("head"))
+    long = _values(df, cols).withColumns({"a": F.xxhash64("value"), "b": F.xxhash64(F.lit(1), "value")})
+    counts = long.groupBy("column_name", "a", "b", F.substring("value", 1, HEAD).alias("head")).agg(F.count(F.lit(1)).alias("n"))
     counts = storage.stage(counts, f"{storage.scratch_folder(spark, 'describe_text')}/counts")
     # One summary row per column: as long as the table is wide, a proven-small broadcast.
     summary = F.broadcast(counts.groupBy("column_name").agg(

@@ -93,3 +93,14 @@ def test_most_frequent_text_breaks_ties_by_the_whole_value(spark):
     df = spark.createDataFrame([(v, str(i), None) for i, v in enumerate(values)], "t string, every_one_differs string, empty string")
     got = {r.column_name: tuple(r)[1:] for r in profile.describe_text(df).collect()}
     assert got == {"t": (9, 6, same + "a", 2), "every_one_differs": (10, 10, "0", 1), "empty": (0, 0, None, None)}
+
+
+def test_text_summary_tasks_hold_one_column(spark, monkeypatch):
+    # Made-up rows in one task: what its largest count of values holds must not grow with the number of columns.
+    staged = []
+    stage = profile.storage.stage
+    monkeypatch.setattr(profile.storage, "stage", lambda df, path: staged.append(df) or stage(df, path))
+    df = spark.range(0, 100, 1, 1).selectExpr("cast(id as string) as a", "cast(id as string) as b", "cast(id as string) as c")
+    assert [r["distinct"] for r in profile.describe_text(df).collect()] == [100, 100, 100]
+    plan = staged[0]._jdf.queryExecution().executedPlan().toString()
+    assert "Union" in plan and "SortAggregate" not in plan and "Generate" not in plan
