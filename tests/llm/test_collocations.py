@@ -56,3 +56,13 @@ def test_matches_count_of_all_phrases(spark, monkeypatch, max_words, covered, to
 
 def test_empty_table(spark):
     assert collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
+
+
+def test_stored_rows_stay_short(spark):
+    # Made-up text of 20,000 different words: thousands of stored rows are decoded at once, whatever a text's length.
+    text = ". ".join(" ".join(f"w{i}x{j}" for j in range(10)) for i in range(2000))
+    rows = module.occurrences(spark.createDataFrame([("en", text)], "lang string, text string")).collect()
+    assert max(len(r.ids) for r in rows if r.ids is not None) <= 200
+    assert max(len(r.words) for r in rows if r.words is not None) <= 200
+    assert sum(len(r.words) for r in rows if r.words is not None) == 20_000
+    assert sum(r.n_words or 0 for r in rows) == 20_000
