@@ -15,9 +15,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number: digits, optionally a dot and more digits.
-PLAIN_NUMBER = r"^[0-9]+(\.[0-9]+)?$"
+PLAIN_NUMBER = r"[0-9]+(?:\.[0-9]+)?"
 # Digits only (counts and years).
-DIGITS_ONLY = r"^[0-9]+$"
+DIGITS_ONLY = r"[0-9]+"
 # Characters the money rule deletes before reading the number.
 MONEY_STRIP = r"[$,-]"
 # Unit suffixes and separators the area rule deletes.
@@ -29,8 +29,8 @@ SQFT_PER_ACRE = 43560.0
 _BLANK = r"(?U)^\s*$"
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
 # Accepted sale-date shapes: month/day/two-digit year, or ISO.
-US_SHORT_DATE = r"^[0-9]{2}/[0-9]{2}/[0-9]{2}$"
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+US_SHORT_DATE = r"[0-9]{2}/[0-9]{2}/[0-9]{2}"
+ISO_DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
 def _col(c) -> Column:
@@ -52,10 +52,21 @@ def blank_to_null(c) -> Column:
     return F.when(~c.rlike(_BLANK), c)
 
 
+def in_shape(c, shape: str) -> Column:
+    """The text without Unicode white space at its ends if all of it has this shape, else NULL.
+
+    The column is read once, however often it is nested, so long chains of rules stay cheap.
+    """
+    return F.get(F.regexp_extract_all(_col(c), F.lit(rf"(?U)^\s*({shape})\s*$"), F.lit(1)), F.lit(0))
+
+
 def plain_number(c) -> Column:
     """Read trimmed text as a double when it is a plain decimal number, else NULL."""
-    t = utrim(c)
-    return F.when(t.rlike(PLAIN_NUMBER), t.cast("double"))
+    return in_shape(c, PLAIN_NUMBER).try_cast("double")
+
+
+def _strip_money(c, strip: str) -> Column:
+    return F.translate(_col(c), "$,-", "") if strip == MONEY_STRIP else F.regexp_replace(_col(c), strip, "")
 
 
 def money(c, strip: str = MONEY_STRIP) -> Column:
@@ -64,12 +75,12 @@ def money(c, strip: str = MONEY_STRIP) -> Column:
     `-$500` reads as 500 and `$100-$200` as 100200, as the scraped-data jobs
     always did; `--`, blanks, `$1.2M` and ranges with spaces become NULL.
     """
-    return plain_number(F.regexp_replace(_col(c), strip, ""))
+    return plain_number(_strip_money(c, strip))
 
 
 def money_is_blank(c, strip: str = MONEY_STRIP) -> Column:
     """Present money text with nothing left after deleting `$ , -` and trimming."""
-    return is_blank(F.regexp_replace(_col(c), strip, ""))
+    return is_blank(_strip_money(c, strip))
 
 
 def area_sqft(c) -> Column:
@@ -80,9 +91,8 @@ def area_sqft(c) -> Column:
     plain number. `1 Acre` and `2 acres` are unreadable and give NULL.
     """
     c = _col(c)
-    acres = F.coalesce(c.contains(ACRE_MARKER), F.lit(False))
-    value = plain_number(F.regexp_replace(c, AREA_STRIP, ""))
-    return F.when(acres, value * F.lit(SQFT_PER_ACRE)).otherwise(value)
+    factor = F.when(c.contains(ACRE_MARKER), F.lit(SQFT_PER_ACRE)).otherwise(F.lit(1.0))
+    return plain_number(F.regexp_replace(c, AREA_STRIP, "")) * factor
 
 
 def area_by_units(c, units: dict[str, float]) -> Column:
@@ -108,27 +118,22 @@ def sale_date(c, pivot: int = 2000) -> Column:
     checked first, so only real calendar days of those exact forms parse;
     everything else (`unknown`, `02/30/21`) is NULL.
     """
-    t = utrim(c)
-    iso = F.when(t.rlike(ISO_DATE), t)
-    year = F.pmod(F.substring(t, 7, 2).try_cast("int") - F.lit(pivot), F.lit(100)) + F.lit(pivot)
-    us = F.when(
-        t.rlike(US_SHORT_DATE),
-        F.concat(F.lpad(year.cast("string"), 4, "0"), F.lit("-"),
-                 F.substring(t, 1, 2), F.lit("-"), F.substring(t, 4, 2)),
-    )
-    return F.coalesce(iso, us).try_cast("date")
+    century, turn = divmod(pivot, 100)
+    date = in_shape(c, f"{ISO_DATE}|{US_SHORT_DATE}")
+    if turn:  # the years before the pivot's belong to the next century
+        early = "|".join(f"{year:02d}" for year in range(turn))
+        date = F.regexp_replace(date, f"^(..)/(..)/({early})$", f"{century + 1:02d}$3-$1-$2")
+    return F.regexp_replace(date, "^(..)/(..)/(..)$", f"{century:02d}$3-$1-$2").try_cast("date")
 
 
 def iso_date(c) -> Column:
     """`yyyy-MM-dd` text to a date; any other text is NULL."""
-    t = utrim(c)
-    return F.when(t.rlike(ISO_DATE), t).try_cast("date")
+    return in_shape(c, ISO_DATE).try_cast("date")
 
 
 def whole_number(c) -> Column:
     """Trimmed digits-only text to bigint (`No Data`, `3.5`, feature text: NULL)."""
-    t = utrim(c)
-    return F.when(t.rlike(DIGITS_ONLY), t).try_cast("bigint")
+    return in_shape(c, DIGITS_ONLY).try_cast("bigint")
 
 
 def nan_to_null(c) -> Column:

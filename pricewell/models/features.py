@@ -65,10 +65,6 @@ class FeatureSpec:
         return cls(dict(d["kinds"]))
 
 
-def _log10_positive(x: Column) -> Column:
-    return F.when(x > 0, F.log10(x))
-
-
 def _long(train: DataFrame, inputs: list[str]) -> DataFrame:
     """(column_name, v) pairs: every input cell as text, so each rule is compiled once."""
     cells = [F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("string").alias("v")) for c in inputs]
@@ -128,9 +124,9 @@ def prepare(df: DataFrame, spec: FeatureSpec, keep: list[str]) -> DataFrame:
     for c, kind in spec.kinds.items():
         x = F.col(f"`{c}`").cast("string") if c in df.columns else F.lit(None).cast("string")
         if kind == "money":
-            cols.append(_log10_positive(text.money(x)).alias(f"f_{c}_log10"))
+            cols.append(F.log10(text.money(x)).alias(f"f_{c}_log10"))
         elif kind == "area":
-            cols.append(_log10_positive(text.area_sqft(x)).alias(f"f_{c}_log10"))
+            cols.append(F.log10(text.area_sqft(x)).alias(f"f_{c}_log10"))
         elif kind == "number":
             cols.append(text.plain_number(x).alias(f"f_{c}"))
         elif kind == "date":

@@ -216,13 +216,13 @@ def fit_predictor(train: DataFrame, inputs: list[str], id_col: str = "id", group
                         *([group_key] if group_key not in inputs else []))
     held = split_ids(rows, id_col, seed, holdout_share)
     rows = rows.withColumn("_holdout", F.lit(False) if held is None else F.coalesce(held, F.lit(False)))
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    counts = rows.agg(F.count_if(~F.col("_holdout")).alias("fit"), F.count_if("_holdout").alias("hold")).first()
+    spec = learn_spec(rows.where(~F.col("_holdout")), inputs)
+    # Raw text is read once: every later step uses the typed columns.
+    prepared = prepare(rows, spec, [id_col, LABEL, group_key, "_holdout"]).persist(StorageLevel.MEMORY_AND_DISK)
+    counts = prepared.agg(F.count_if(~F.col("_holdout")).alias("fit"), F.count_if("_holdout").alias("hold")).first()
     fit_rows, holdout_rows = int(counts["fit"]), int(counts["hold"])
-    fit = rows.where(~F.col("_holdout"))
-    spec = learn_spec(fit, inputs)
-    prepared = prepare(rows, spec, [id_col, LABEL, group_key, "_holdout"])
-    feature_model = feature_stages(spec).fit(prepared.where(~F.col("_holdout")))
+    fit = prepared.where(~F.col("_holdout"))
+    feature_model = feature_stages(spec).fit(fit)
     assembled = feature_model.transform(prepared).select(id_col, LABEL, group_key, "_holdout", "features")
     assembled = assembled.persist(StorageLevel.MEMORY_AND_DISK)
     fit_vec = assembled.where(~F.col("_holdout"))
@@ -244,7 +244,7 @@ def fit_predictor(train: DataFrame, inputs: list[str], id_col: str = "id", group
                           id_col, kept_columns)
     names = predictor.candidate_names()
     # With a single id there is no holdout and nothing to choose by: the group mean stays.
-    scored = predictor.predict_all(rows.where("_holdout").drop("_holdout"), keep=[LABEL])
+    scored = predictor.score(prepared.where("_holdout").drop("_holdout"), keep=[LABEL])
     n, e = blend.residual_products(scored, {m: F.col(f"pred_{m}") for m in names}, F.col(LABEL))
     rmse = {m: (math.sqrt(e[i][i]) if n and not math.isnan(e[i][i]) else None) for i, m in enumerate(names)}
     selection = blend.greedy_selection(names, e, rounds) if n else {"weights": {GROUP_MEAN: 1.0},
@@ -256,7 +256,7 @@ def fit_predictor(train: DataFrame, inputs: list[str], id_col: str = "id", group
     predictor.holdout = {"rows": holdout_rows, "rmse": rmse}
     # The group-mean yardstick is exact and cheap: after selection it is refitted on
     # every training row, so its test error is the plain per-group training mean's.
-    predictor.group_mean = GroupMean.fit(rows.select(group_key, LABEL), group_key)
+    predictor.group_mean = GroupMean.fit(prepared.select(group_key, LABEL), group_key)
     assembled.unpersist()
-    rows.unpersist()
+    prepared.unpersist()
     return FitReport(predictor, fit_rows, holdout_rows, rmse, selection, fit_seconds)

@@ -53,6 +53,16 @@ def replace_columns(df: DataFrame, exprs: dict[str, Column]) -> DataFrame:
     return df.withColumns(exprs)
 
 
+def computed_once(df: DataFrame, **values: Column) -> DataFrame:
+    """The rows with new columns, each computed once per row however many later filters and columns use it.
+
+    A plain new column would be computed again inside every filter on it, which costs
+    most of a job's time when it reads text.
+    """
+    cells = F.struct(*[value.alias(name) for name, value in values.items()])
+    return df.select(*[F.col(f"`{c}`") for c in df.columns if c not in values], F.inline(F.array(cells)))
+
+
 def filter_range(df: DataFrame, col: str | Column, lo: float, hi: float) -> DataFrame:
     """Rows whose value lies in [lo, hi], both ends included; NULL and NaN are dropped."""
     return df.where(text.nan_to_null(_value(col)).between(lo, hi))

@@ -156,13 +156,13 @@ def lot_outlier(lot_sqft: Column, bounds=config.LOT_RANGE) -> Column:
 def with_price_label(df: DataFrame, offset: float, price_col: str = "sold_price",
                      label_range=config.LABEL_RANGE) -> DataFrame:
     """Add `price` (money rule) and `label` = log10(price + offset); keep labels in range."""
-    price = text.money(price_col)
-    out = df.withColumns({"price": price, "label": F.log10(price + F.lit(float(offset)))})
+    out = columns.computed_once(df, price=text.money(price_col)).withColumn("label", F.log10(F.col("price") + F.lit(float(offset))))
     return columns.filter_range(out, "label", *label_range)
 
 
 def drop_lot_outliers(df: DataFrame) -> DataFrame:
-    return columns.drop_outside(df, text.area_sqft("lot_size"), *config.LOT_RANGE)
+    lots = columns.computed_once(df, _lot_sqft=text.area_sqft("lot_size"))
+    return columns.drop_outside(lots, F.col("_lot_sqft"), *config.LOT_RANGE).drop("_lot_sqft")
 
 
 def job_rows(df: DataFrame, job: config.PriceJob, sizes: columns.StageSizes | None = None) -> DataFrame:
@@ -178,7 +178,7 @@ def job_rows(df: DataFrame, job: config.PriceJob, sizes: columns.StageSizes | No
     if job.drop_lot_outliers:
         df = watch(drop_lot_outliers(df), "outliers_removed")
     df = watch(with_price_label(df, job.label_offset), "price_filtered")
-    df = df.withColumn("sold_date", text.sale_date("sold_on"))
+    df = columns.computed_once(df, sold_date=text.sale_date("sold_on"))
     return watch(columns.time_split(df, "sold_date", job.train_start, job.test_start, job.test_end), "split")
 
 

@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from pricewell import config
 from pricewell.functions import text
 from pricewell.models import stats
 from pricewell.operators import listings, profile
@@ -104,3 +105,13 @@ def test_text_summary_tasks_hold_one_column(spark, monkeypatch):
     assert [r["distinct"] for r in profile.describe_text(df).collect()] == [100, 100, 100]
     plan = staged[0]._jdf.queryExecution().executedPlan().toString()
     assert "Union" in plan and "SortAggregate" not in plan and "Generate" not in plan
+
+
+def test_job_reads_each_text_column_once(spark):
+    # Made-up listings: the second has a lot outside the allowed sizes, the third no readable date.
+    df = spark.createDataFrame([(1, "$300,000", "5,000 sqft", "02/20/21"), (2, "$300,000", "9 Acres", "02/20/21"),
+                                (3, "$300,000", None, "unknown")], "id long, sold_price string, lot_size string, sold_on string")
+    rows = listings.job_rows(df, config.ENRICHED)
+    assert [(r.id, r.split) for r in rows.collect()] == [(1, "test")]
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("as double)") == 2 and plan.count("as date)") == 1
