@@ -16,6 +16,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.feature import IDF, CountVectorizer, Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from pricewell import config
 from pricewell.functions import calendar, text
@@ -109,9 +110,20 @@ def known_kind(column: str) -> str | None:
     return "number" if column in config.COUNT_COLUMNS else "category" if column == "type" else None
 
 
+def _is_numeric(df: DataFrame, column: str) -> bool:
+    return isinstance(df.schema[column].dataType, NumericType)
+
+
 def learn_spec(train: DataFrame, inputs: list[str]) -> FeatureSpec:
-    """Kinds of the inputs: the settled ones of known columns, and those `infer_kinds` finds for the others."""
+    """Kinds of the inputs: the settled ones of known columns, and those `infer_kinds` finds for other text.
+
+    Other numeric columns are numbers, unless they are empty or constant.
+    """
     kinds = {c: known_kind(c) for c in inputs}
+    numeric = [c for c, k in kinds.items() if k is None and _is_numeric(train, c)]
+    if numeric:
+        varied = train.agg(*[(F.min(f"`{c}`") < F.max(f"`{c}`")).alias(c) for c in numeric]).first()
+        kinds |= {c: "number" if varied[c] else "drop" for c in numeric}
     unknown = [c for c, k in kinds.items() if k is None]
     if unknown:
         kinds |= {r.column_name: r.kind for r in infer_kinds(train, unknown).collect()}
@@ -128,7 +140,8 @@ def prepare(df: DataFrame, spec: FeatureSpec, keep: list[str]) -> DataFrame:
         elif kind == "area":
             cols.append(F.log10(text.area_sqft(x)).alias(f"f_{c}_log10"))
         elif kind == "number":
-            cols.append(text.plain_number(x).alias(f"f_{c}"))
+            typed = c in df.columns and known_kind(c) is None and _is_numeric(df, c)
+            cols.append((F.col(f"`{c}`").cast("double") if typed else text.plain_number(x)).alias(f"f_{c}"))
         elif kind == "date":
             d = text.sale_date(x)
             cols += [calendar.days_since_epoch(d).cast("double").alias(f"f_{c}_days"),

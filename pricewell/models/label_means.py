@@ -61,11 +61,13 @@ class LabelMeans:
     def encode(self, rows: DataFrame, training: bool, folder: str) -> DataFrame:
         """The rows with a mean label per column's value and words; null values get the overall mean."""
         rows = storage.stage(rows.withColumn("_row", F.monotonically_increasing_id()), folder)
-        own = F.get("rows", F.col("_fold")), F.get("labels", F.col("_fold"))
-        total = [F.aggregate(c, F.lit(0).cast(kind), lambda a, x: a + x) for c, kind in (("rows", "long"), ("labels", "double"))]
-        n, s = (total[0] - own[0], total[1] - own[1]) if training else total
-        mean = F.coalesce((s + WEIGHT * self.overall) / (n + WEIGHT), F.lit(self.overall))
+        n, s = (F.aggregate(c, F.lit(0).cast(kind), lambda a, x: a + x) for c, kind in (("rows", "long"), ("labels", "double")))
+        # Worked out once per value and fold, as a frequent word meets its means in most rows.
+        folds = [(n - F.get("rows", F.lit(k)), s - F.get("labels", F.lit(k))) if training else (n, s) for k in range(FOLDS)]
+        table = self.sums.select("feature", "level", F.array(*[(b + WEIGHT * self.overall) / (a + WEIGHT) for a, b in folds]).alias("means"))
+        mean = F.coalesce(F.get("means", F.col("_fold")), F.lit(self.overall))
         levels = _levels(rows.withColumn("_fold", _fold()), self.columns, ["_row", "_fold"])
-        means = (levels.join(self.sums, ["feature", "level"], "left").select("_row", "feature", mean.alias("mean"))
+        means = (levels.join(table, ["feature", "level"], "left").select("_row", "feature", mean.alias("mean"))
+                 .repartition("_row")  # moves one mean per word, not the sums of every feature
                  .groupBy("_row").agg(*[F.avg(F.when(F.col("feature") == f, F.col("mean"))).alias(f) for f in self.features()]))
         return rows.join(means, "_row", "left").drop("_row").fillna(self.overall, self.features())

@@ -8,6 +8,7 @@ import tempfile
 import pytest
 
 from pricewell import config
+from pricewell.models import features
 from pricewell.models.label_means import LabelMeans
 from pricewell.plans import model_studies as S
 from pricewell.plans import price_jobs
@@ -65,3 +66,11 @@ def test_monitor_adds_up_to_the_test_error_across_restarts(spark, data_dir):
     assert n == run.test_rows
     assert (sum(r.sales * r.rmse ** 2 for r in first) / n) ** 0.5 == pytest.approx(run.test_rmse[run.chosen])
     assert (sum(r.sales * r.type_mean_rmse ** 2 for r in first) / n) ** 0.5 == pytest.approx(run.test_rmse["type_mean"])
+
+
+def test_numeric_features_are_read_as_numbers(spark):
+    # Made-up mean labels, too small or large for plain decimal text.
+    rows = spark.createDataFrame([(1, 2.5e-5, 4.0), (2, 3.0e9, 4.0)], "id long, words double, same double")
+    spec = features.learn_spec(rows, ["words", "same"])
+    assert spec.kinds == {"words": "number"}
+    assert [r.f_words for r in features.prepare(rows, spec, ["id"]).orderBy("id").collect()] == [2.5e-5, 3.0e9]
