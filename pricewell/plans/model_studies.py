@@ -10,12 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewell import config, storage
+from pricewell.functions import text
 from pricewell.models.features import known_kind
 from pricewell.models.label_means import LabelMeans
 from pricewell.models.predictor import ENSEMBLE, LABEL, fit_predictor, rmse_by_model
 from pricewell.models.tuning import tune_predictor
 from pricewell.operators import listings, profile
 from pricewell.operators.bootstrap import redrawn_sums
+from pricewell.operators.columns import flag_outside
 from pricewell.plans.price_jobs import LEADERBOARD_SCHEMA, ranked, run_job, scored_test, split_job_rows
 from pricewell.sources import tables
 
@@ -61,13 +63,15 @@ def price_improvement_study_table(spark: SparkSession, data_dir: str) -> DataFra
     folder = storage.scratch_folder(spark, "price_improvement_study")
     columns = dict.fromkeys(["id", "sold_price", "lot_size", *BASELINE.inputs, *ENRICHED.inputs])
     raw = tables.listings(spark, data_dir).select(*columns)
-    rows = storage.stage(listings.job_rows(raw, replace(BASELINE, train_start=ENRICHED.train_start)).select(*columns),
-                         f"{folder}/rows")
-    test = storage.stage(listings.job_rows(rows, BASELINE).where("split = 'test'"), f"{folder}/test")
+    longest = listings.job_rows(raw, replace(BASELINE, train_start=ENRICHED.train_start))
+    rows = flag_outside(longest, text.area_sqft("lot_size"), *config.LOT_RANGE)
+    rows = storage.stage(rows.select(*columns, LABEL, "sold_date", "split", "is_outlier"), f"{folder}/rows")
+    test = rows.where("split = 'test'")  # the same rows in every variant
 
     def study(name: str) -> tuple[str, int, int, float | None]:
         job = VARIANTS[name]
-        fitted = fit_predictor(listings.job_rows(rows, job).where("split = 'train'"), list(job.inputs))
+        train = rows.where((F.col("split") == "train") & (F.col("sold_date") >= F.lit(job.train_start)))
+        fitted = fit_predictor(train.where("not is_outlier") if job.drop_lot_outliers else train, list(job.inputs))
         model = fitted.predictor
         test_rows, rmse = rmse_by_model(model.predict_all(test, keep=[LABEL]), [model.chosen])
         return name, fitted.fit_rows + fitted.holdout_rows, test_rows, rmse[model.chosen]

@@ -22,9 +22,12 @@ def data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
-def test_each_improvement_is_scored_on_the_same_rows(spark, data_dir):
+def test_each_improvement_is_scored_on_the_same_rows(spark, data_dir, monkeypatch):
+    read, job_rows = [], S.listings.job_rows
+    monkeypatch.setattr(S.listings, "job_rows", lambda *args: read.append(args) or job_rows(*args))
     got = {r.variant: r for r in S.price_improvement_study_table(spark, data_dir).collect()}
     assert list(got) == list(S.VARIANTS)
+    assert len(read) == 1  # the raw text is read once for all variants
     assert len({r.test_rows for r in got.values()}) == 1
     assert got["outliers_removed"].train_rows < got["baseline"].train_rows < got["more_history"].train_rows
     assert got["all"].test_rmse < got["baseline"].test_rmse
